@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calendula.functions import dates as D
+from calendula.jobs import sql_common as Q
 from calendula.jobs.common import (
     AS_OF, FISCAL_START, REPORT_SPEC, RegionalCalendar, posting_day, read, region_of,
 )
@@ -193,3 +194,110 @@ __all__ = ["civil_attributes", "iso_week_attributes", "workday_flags",
            "relative_period_labels", "fiscal_attributes", "period_keys", "enrich_postings",
            "enrich_lineitem", "enrich_events", "fiscal_quarter_orders",
            "lineitem_business_day_shipments", "with_workday_flags", "enrich", "in_range"]
+
+
+# --- reference SQL (DuckDB) over the input tables registered as views ----------
+
+_PD = "CAST(posted_at AS DATE)"
+
+CIVIL_ATTRIBUTES_SQL = f"""
+SELECT posting_id, ingested_at, d AS posting_date, CAST(year(d) AS INTEGER) AS year_num,
+       CAST(day(d) AS INTEGER) AS day_of_month, CAST(month(d) AS INTEGER) AS month_num,
+       {Q.MONTHS}[month(d)] AS month_name, {Q.month_abbr('d')} AS month_abbr,
+       {Q.ym_label('d')} AS year_month_label, CAST(year(d) * 100 + month(d) AS INTEGER) AS year_month_key,
+       CAST(quarter(d) AS INTEGER) AS quarter_num,
+       CAST(year(d) * 100 + quarter(d) AS INTEGER) AS year_quarter_key,
+       'T' || quarter(d) || '-' || year(d) AS year_quarter_label
+FROM (SELECT posting_id, ingested_at, {_PD} AS d FROM postings)
+"""
+
+ISO_WEEK_ATTRIBUTES_SQL = f"""
+SELECT posting_id, ingested_at, d AS posting_date, CAST(isodow(d) AS INTEGER) AS weekday_num,
+       {Q.WEEKDAYS}[isodow(d)] AS weekday_name, substr({Q.WEEKDAYS}[isodow(d)], 1, 3) AS weekday_abbr,
+       CAST(week(d) AS INTEGER) AS iso_week, CAST(isoyear(d) AS INTEGER) AS iso_year,
+       CAST(isoyear(d) * 100 + week(d) AS INTEGER) AS iso_week_key, {Q.iso_label('d')} AS iso_week_label
+FROM (SELECT posting_id, ingested_at, {_PD} AS d FROM postings)
+"""
+
+RELATIVE_PERIOD_LABELS_SQL = f"""
+SELECT posting_id, ingested_at, d AS posting_date,
+       CASE WHEN d = DATE '2026-08-31' THEN 'Data atual' ELSE CAST(d AS VARCHAR) END AS rel_day,
+       CASE WHEN isoyear(d) * 100 + week(d) = isoyear(DATE '2026-08-31') * 100 + week(DATE '2026-08-31')
+            THEN 'Semana atual' ELSE {Q.iso_label('d')} END AS rel_week,
+       CASE WHEN year(d) = 2026 AND month(d) = 8 THEN 'Mês atual' ELSE {Q.ym_label('d')} END AS rel_month,
+       CASE WHEN year(d) = 2026 AND quarter(d) = 3 THEN 'Trimestre atual'
+            ELSE 'T' || quarter(d) || '-' || year(d) END AS rel_quarter,
+       CASE WHEN year(d) = 2026 THEN 'Ano atual' ELSE CAST(year(d) AS VARCHAR) END AS rel_year
+FROM (SELECT posting_id, ingested_at, {_PD} AS d FROM postings)
+"""
+
+FISCAL_ATTRIBUTES_SQL = f"""
+SELECT posting_id, ingested_at, d AS posting_date, {Q.fiscal_label('d')} AS fiscal_year_label,
+       {Q.fiscal_month('d')} AS fiscal_month_num, {Q.MONTHS}[month(d)] AS fiscal_month_name,
+       {Q.month_abbr('d')} AS fiscal_month_abbr, {Q.fiscal_quarter('d')} AS fiscal_quarter_label
+FROM (SELECT posting_id, ingested_at, {_PD} AS d FROM postings)
+"""
+
+PERIOD_KEYS_SQL = f"""
+SELECT d AS posting_date, CAST(month(d) AS INTEGER) AS month_num, CAST(year(d) AS INTEGER) AS year_num,
+       CAST(year(d) * 100 + month(d) AS INTEGER) AS year_month_key,
+       CAST(year(d) * 100 + quarter(d) AS INTEGER) AS year_quarter_key,
+       CAST(week(d) AS INTEGER) AS iso_week, CAST(isoyear(d) AS INTEGER) AS iso_year,
+       CAST(isoyear(d) * 100 + week(d) AS INTEGER) AS iso_week_key
+FROM (SELECT DISTINCT {_PD} AS d FROM postings WHERE posted_at IS NOT NULL)
+"""
+
+WORKDAY_FLAGS_SQL = Q.with_ctes(Q.rule_ctes()) + f"""
+SELECT p.posting_id, p.ingested_at, p.d AS posting_date, p.region, l.holiday_name,
+       CASE WHEN p.d IS NULL THEN NULL WHEN l.holiday_name IS NULL THEN 0 ELSE 1 END AS is_holiday,
+       CASE WHEN p.d IS NULL THEN NULL WHEN isodow(p.d) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+       CASE WHEN p.d IS NULL THEN NULL
+            WHEN l.holiday_name IS NULL AND isodow(p.d) < 6 THEN 1 ELSE 0 END AS is_business_day
+FROM (SELECT *, {_PD} AS d, {Q.code('region_code')} AS region FROM postings) p
+LEFT JOIN lookup l
+  ON l.cal_date = p.d
+ AND l.region_code IS NOT DISTINCT FROM (CASE WHEN p.region IN (SELECT region FROM regions)
+                                              THEN p.region END)
+"""
+
+
+def _national_orders_sql(fact: str, date_expr: str, first: int, last: int,
+                         start: str, end: str) -> str:
+    years = f"SELECT CAST(range AS INTEGER) AS y FROM range({first}, {last + 1})"
+    return Q.with_ctes(Q.default_lookup_ctes(years)) + f"""
+, f AS (SELECT *, {date_expr} AS d, d BETWEEN DATE '{start}' AND DATE '{end}' AS inr FROM {fact})
+SELECT f.*, CASE WHEN inr THEN l.holiday_name END AS holiday_name,
+       CASE WHEN inr THEN {Q.fiscal_label('f.d')} END AS fiscal_year_label,
+       CASE WHEN inr THEN {Q.fiscal_quarter('f.d')} END AS fiscal_quarter_label,
+       CASE WHEN inr THEN (CASE WHEN l.holiday_name IS NULL AND isodow(f.d) < 6 THEN 1 ELSE 0 END)
+            END AS is_business_day,
+       CASE WHEN inr THEN CAST(isoyear(f.d) * 100 + week(f.d) AS INTEGER) END AS iso_week_key
+FROM f LEFT JOIN dlookup l ON l.cal_date = f.d"""
+
+
+FISCAL_QUARTER_ORDERS_SQL = f"""
+SELECT fiscal_year_label, fiscal_quarter_label, count(*) AS n_orders,
+       count(*) FILTER (WHERE is_business_day = 1) AS n_business_day_orders,
+       sum(o_totalprice) AS revenue
+FROM ({_national_orders_sql('orders', 'CAST(o_orderdate AS DATE)', 1995, 2001,
+                            '1995-01-01', '2001-12-31')})
+GROUP BY ALL
+"""
+
+LINEITEM_BUSINESS_DAY_SHIPMENTS_SQL = f"""
+SELECT fiscal_year_label, fiscal_quarter_label, count(*) AS n_lines,
+       count(*) FILTER (WHERE is_business_day = 1) AS n_business_day,
+       sum(l_extendedprice * (1 - l_discount)) AS net_revenue
+FROM ({_national_orders_sql('lineitem', 'CAST(l_shipdate AS DATE)', 1995, 2003,
+                            '1995-01-01', '2003-12-31')})
+GROUP BY ALL
+"""
+
+ENRICH_LINEITEM_SQL = f"""
+SELECT l_orderkey, l_linenumber, l_extendedprice, d AS ship_date, holiday_name, is_business_day,
+       iso_week_key, fiscal_year_label, fiscal_quarter_label,
+       CASE WHEN inr THEN (CASE WHEN year(d) = 1998 AND quarter(d) = 2 THEN 'Trimestre atual'
+                                ELSE 'T' || quarter(d) || '-' || year(d) END) END AS rel_quarter
+FROM ({_national_orders_sql('lineitem', 'CAST(l_shipdate AS DATE)', 1995, 2003,
+                            '1995-01-01', '2003-12-31')})
+"""

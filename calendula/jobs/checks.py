@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from calendula.jobs import sql_common as Q
 from calendula.jobs.common import RUN_DATE, read
 from calendula.operators import checks as C
 from calendula.operators.business_days import RANGE_END, RANGE_START
@@ -69,3 +70,79 @@ def quarantine_postings(spark: SparkSession, root: str, out: str | None = None)
     stored = spark.read.parquet(folder)
     return stored.select("posting_id", "ingested_at", "currency_norm", "reasons",
                          "is_quarantined")
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+CHECK_DATE_KEY_SQL = """
+WITH c AS (SELECT cal_date, count(*) AS n FROM legacy_calendar GROUP BY cal_date),
+span AS (SELECT CAST(unnest(generate_series(min(cal_date), max(cal_date), INTERVAL 1 DAY)) AS DATE)
+           AS cal_date FROM legacy_calendar)
+SELECT 'null' AS issue, cal_date, n FROM c WHERE cal_date IS NULL
+UNION ALL SELECT 'duplicate', cal_date, n FROM c WHERE cal_date IS NOT NULL AND n > 1
+UNION ALL SELECT 'missing', s.cal_date, 0 FROM span s
+  WHERE s.cal_date NOT IN (SELECT cal_date FROM c WHERE cal_date IS NOT NULL)"""
+
+CHECK_SORT_KEYS_SQL = """
+WITH p AS (
+  SELECT 'year_month_label' AS column_name, year_month_label AS label,
+         CAST(year_month_key AS VARCHAR) AS k FROM legacy_calendar
+  UNION ALL SELECT 'weekday_name', weekday_name, CAST(weekday_num AS VARCHAR) FROM legacy_calendar
+  UNION ALL SELECT 'iso_week_label', iso_week_label, CAST(iso_week_key AS VARCHAR) FROM legacy_calendar)
+SELECT column_name, label, count(DISTINCT k) AS n_keys FROM p WHERE label IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT k) > 1"""
+
+CHECK_FACT_DATE_COVERAGE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}.{c}' AS source_column, count(*) AS n_rows,
+       count(*) FILTER (WHERE {c} IS NULL) AS n_null,
+       count(*) FILTER (WHERE CAST({c} AS DATE) < DATE '2015-01-01') AS n_before,
+       count(*) FILTER (WHERE CAST({c} AS DATE) > DATE '2030-12-31') AS n_after,
+       min(CAST({c} AS DATE)) AS min_date, max(CAST({c} AS DATE)) AS max_date FROM {t}"""
+    for t, c in (("postings", "posted_at"), ("postings", "value_date"),
+                 ("work_tickets", "opened_at"), ("work_tickets", "closed_at")))
+
+QUARANTINE_POSTINGS_SQL = f"""
+SELECT posting_id, ingested_at, {Q.code('currency')} AS currency_norm,
+       list_sort(list_filter([
+         CASE WHEN posted_at IS NULL THEN 'no_posted_at' END,
+         CASE WHEN CAST(posted_at AS DATE) < DATE '2015-01-01'
+                OR CAST(posted_at AS DATE) > DATE '2030-12-31' THEN 'date_out_of_range' END,
+         CASE WHEN amount IS NULL THEN 'no_amount' END,
+         CASE WHEN currency IS NULL OR {Q.code('currency')} NOT IN ('BRL', 'USD', 'EUR')
+              THEN 'bad_currency' END,
+         CASE WHEN value_date < CAST(posted_at AS DATE) THEN 'value_before_posting' END
+       ], lambda x: x IS NOT NULL)) AS reasons
+FROM postings"""
+
+_COMPARED = ["holiday_name", "is_holiday", "weekday_num", "weekday_name", "iso_week_key",
+             "iso_week_label", "is_business_day", "fiscal_year_label", "fiscal_month_num",
+             "year_month_key", "year_month_label"]
+
+DIFF_LEGACY_CALENDAR_SQL = Q.with_ctes(Q.rule_ctes()) + f"""
+, nat AS (SELECT cal_date, holiday_name FROM lookup WHERE region_code IS NULL),
+fresh AS (
+  SELECT s.cal_date, n.holiday_name,
+         CASE WHEN n.holiday_name IS NULL THEN 0 ELSE 1 END AS is_holiday,
+         CAST(isodow(s.cal_date) AS INTEGER) AS weekday_num,
+         {Q.WEEKDAYS}[isodow(s.cal_date)] AS weekday_name,
+         CAST(isoyear(s.cal_date) * 100 + week(s.cal_date) AS INTEGER) AS iso_week_key,
+         {Q.iso_label('s.cal_date')} AS iso_week_label,
+         CASE WHEN n.holiday_name IS NULL AND isodow(s.cal_date) < 6 THEN 1 ELSE 0 END AS is_business_day,
+         {Q.fiscal_label('s.cal_date')} AS fiscal_year_label,
+         {Q.fiscal_month('s.cal_date')} AS fiscal_month_num,
+         CAST(year(s.cal_date) * 100 + month(s.cal_date) AS INTEGER) AS year_month_key,
+         {Q.ym_label('s.cal_date')} AS year_month_label
+  FROM (SELECT CAST(range AS DATE) AS cal_date
+        FROM range(DATE '2015-01-01', DATE '2031-01-01', INTERVAL 1 DAY)) s
+  LEFT JOIN nat n USING (cal_date)),
+fl AS ({" UNION ALL ".join(
+    f"SELECT cal_date, '{c}' AS column_name, coalesce(CAST({c} AS VARCHAR), 'NULL') AS new_value "
+    f"FROM fresh" for c in _COMPARED)}),
+lg AS (SELECT cal_date, column_name, list_sort(list(DISTINCT v)) AS legacy_values FROM ({" UNION ALL ".join(
+    f"SELECT cal_date, '{c}' AS column_name, coalesce(CAST({c} AS VARCHAR), 'NULL') AS v "
+    f"FROM legacy_calendar WHERE cal_date IS NOT NULL" for c in _COMPARED)}) GROUP BY ALL)
+SELECT f.cal_date, f.column_name, l.legacy_values, f.new_value
+FROM fl f JOIN lg l USING (cal_date, column_name) WHERE l.legacy_values <> [f.new_value]
+UNION ALL
+SELECT cal_date, 'row', CAST([] AS VARCHAR[]), 'present' FROM fresh
+WHERE cal_date NOT IN (SELECT cal_date FROM legacy_calendar WHERE cal_date IS NOT NULL)"""

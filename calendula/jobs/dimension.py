@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from calendula.functions import dates as D
 from calendula.functions.text import strip, upper_code
+from calendula.jobs import sql_common as Q
 from calendula.jobs.common import RUN_DATE, read
 from calendula.operators.attach import broadcast_bounded
 from calendula.operators.business_days import count_calendar_regions
@@ -221,3 +222,73 @@ def yearly_calendar_totals(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.coalesce(F.col("n_holidays"), F.lit(0))).cast("int").alias("n_holidays"),
         F.sum(wkd).cast("int").alias("n_weekend_days"),
         F.sum(D.is_business_day(hol, wkd)).cast("int").alias("n_business_days"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+_REQ = f"""
+req AS (
+  SELECT *, CASE WHEN regexp_matches(start_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+                 THEN try_strptime(start_date, '%Y-%m-%d')::DATE END AS s,
+         coalesce(as_of_date, DATE '2027-01-10') AS a,
+         CASE WHEN years_ahead IS NOT NULL
+              THEN make_date(CAST(year(coalesce(as_of_date, DATE '2027-01-10')) + years_ahead AS INTEGER), 12, 31)
+              END AS e
+  FROM calendar_requests)"""
+
+VALIDATE_CALENDAR_REQUESTS_SQL = f"""
+WITH {_REQ.strip()}
+SELECT request_id, s AS start_date_parsed, e AS end_date,
+       list_sort(list_filter([
+         CASE WHEN s IS NULL THEN 'bad_start' END,
+         CASE WHEN years_ahead IS NULL THEN 'no_years_ahead' END,
+         CASE WHEN years_ahead < 0 THEN 'negative_years_ahead' END,
+         CASE WHEN fiscal_start_month IS NULL OR fiscal_start_month NOT BETWEEN 1 AND 12
+              THEN 'bad_fiscal_start' END,
+         CASE WHEN s > e THEN 'start_after_end' END,
+         CASE WHEN {Q.strip('locale')} NOT IN (SELECT locale FROM locale_labels)
+              THEN 'unknown_locale' END,
+         CASE WHEN target_table IS NULL OR {Q.strip('target_table')} = '' THEN 'no_target' END
+       ], lambda x: x IS NOT NULL)) AS issues
+FROM req"""
+
+ROLLING_SPINE_SQL = f"""
+WITH {_REQ.strip()}
+SELECT request_id, CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS cal_date
+FROM req WHERE s IS NOT NULL AND years_ahead >= 0 AND s <= e"""
+
+DATE_SPINE_SQL = """
+SELECT CAST(unnest(generate_series(min(cal_date), max(cal_date), INTERVAL 1 DAY)) AS DATE) AS cal_date
+FROM legacy_calendar"""
+
+READ_CALENDAR_SORTED_SQL = """
+SELECT row_number() OVER (ORDER BY cal_date ASC NULLS LAST, holiday_name ASC NULLS FIRST) AS position,
+       cal_date, holiday_name, is_business_day
+FROM legacy_calendar"""
+
+LOCALIZED_CALENDAR_NAMES_SQL = f"""
+WITH lab AS (
+  SELECT locale, label_kind, num, min({Q.strip('label')}) AS label FROM locale_labels
+  WHERE (label_kind = 'month' AND num BETWEEN 1 AND 12)
+     OR (label_kind = 'weekday' AND num BETWEEN 1 AND 7)
+  GROUP BY ALL),
+days AS (SELECT CAST(range AS DATE) AS cal_date
+         FROM range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 DAY)),
+loc AS (SELECT DISTINCT locale FROM locale_labels)
+SELECT d.cal_date, loc.locale, m.label AS month_name, substr(m.label, 1, 3) AS month_abbr,
+       w.label AS weekday_name, substr(w.label, 1, 3) AS weekday_abbr
+FROM days d CROSS JOIN loc
+LEFT JOIN lab m ON m.locale = loc.locale AND m.label_kind = 'month' AND m.num = month(d.cal_date)
+LEFT JOIN lab w ON w.locale = loc.locale AND w.label_kind = 'weekday' AND w.num = isodow(d.cal_date)"""
+
+YEARLY_CALENDAR_TOTALS_SQL = Q.with_ctes(Q.default_lookup_ctes(
+    "SELECT DISTINCT CAST(year_num AS INTEGER) AS y FROM legacy_calendar WHERE year_num >= 1583")) + """
+, days AS (SELECT y, CAST(unnest(generate_series(make_date(y, 1, 1), make_date(y, 12, 31),
+                                               INTERVAL 1 DAY)) AS DATE) AS cal_date FROM dyrs)
+SELECT y AS year_num, CAST(count(*) AS INTEGER) AS n_days,
+       CAST(count(l.cal_date) AS INTEGER) AS n_holiday_dates,
+       CAST(coalesce(sum(l.n_holidays), 0) AS INTEGER) AS n_holidays,
+       CAST(count(*) FILTER (WHERE isodow(d.cal_date) >= 6) AS INTEGER) AS n_weekend_days,
+       CAST(count(*) FILTER (WHERE isodow(d.cal_date) < 6 AND l.cal_date IS NULL) AS INTEGER)
+         AS n_business_days
+FROM days d LEFT JOIN dlookup l ON l.cal_date = d.cal_date GROUP BY y"""

@@ -301,3 +301,43 @@ SELECT l_orderkey, l_linenumber, l_extendedprice, d AS ship_date, holiday_name,
 FROM ({_national_orders_sql('lineitem', 'CAST(l_shipdate AS DATE)', 1995, 2003,
                             '1995-01-01', '2003-12-31')})
 """
+
+
+def _regional_enrich_sql(source: str) -> str:
+    """Postings of ``source`` (a relation) with the regional calendar columns."""
+    return Q.with_ctes(Q.rule_ctes()) + f"""
+, p AS (SELECT *, {_PD} AS d, {_PD} BETWEEN DATE '2015-01-01' AND DATE '2030-12-31' AS inr,
+               CASE WHEN {Q.code('region_code')} IN (SELECT region FROM regions)
+                    THEN {Q.code('region_code')} END AS cr
+        FROM {source})
+SELECT p.* EXCLUDE (d, inr, cr), p.d AS posting_date,
+       CASE WHEN inr THEN l.holiday_name END AS holiday_name,
+       CASE WHEN inr THEN (CASE WHEN l.holiday_name IS NULL THEN 0 ELSE 1 END) END AS is_holiday,
+       CASE WHEN inr THEN (CASE WHEN l.holiday_name IS NULL AND isodow(p.d) < 6 THEN 1 ELSE 0 END)
+            END AS is_business_day,
+       CASE WHEN inr THEN CAST(year(p.d) * 100 + month(p.d) AS INTEGER) END AS year_month_key,
+       CASE WHEN inr THEN CAST(year(p.d) * 100 + quarter(p.d) AS INTEGER) END AS year_quarter_key,
+       CASE WHEN inr THEN CAST(isoyear(p.d) * 100 + week(p.d) AS INTEGER) END AS iso_week_key,
+       CASE WHEN inr THEN {Q.fiscal_label('p.d')} END AS fiscal_year_label,
+       CASE WHEN inr THEN {Q.fiscal_quarter('p.d')} END AS fiscal_quarter_label,
+       CASE WHEN inr THEN (CASE WHEN year(p.d) = 2026 AND month(p.d) = 8 THEN 'Mês atual'
+                                ELSE {Q.ym_label('p.d')} END) END AS rel_month
+FROM p LEFT JOIN lookup l ON l.region_code IS NOT DISTINCT FROM p.cr AND l.cal_date = p.d"""
+
+
+ENRICH_POSTINGS_SQL = _regional_enrich_sql("postings")
+
+ENRICH_EVENTS_SQL = Q.with_ctes(Q.default_lookup_ctes(
+    "SELECT CAST(range AS INTEGER) AS y FROM range(2024, 2025)")) + f"""
+, e AS (SELECT event_id, ts, CAST(ts AS DATE) AS d,
+               CAST(ts AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' AS inr FROM events)
+SELECT event_id, ts, d AS event_date,
+       CASE WHEN inr THEN {Q.WEEKDAYS}[isodow(d)] END AS weekday_name,
+       CASE WHEN inr THEN l.holiday_name END AS holiday_name,
+       CASE WHEN inr THEN (CASE WHEN l.holiday_name IS NULL AND isodow(d) < 6 THEN 1 ELSE 0 END)
+            END AS is_business_day,
+       CASE WHEN inr THEN (CASE WHEN d = DATE '2024-01-15' THEN 'Data atual' ELSE CAST(d AS VARCHAR) END)
+            END AS rel_day,
+       CASE WHEN inr THEN (CASE WHEN isoyear(d) = 2024 AND week(d) = 3 THEN 'Semana atual'
+                                ELSE {Q.iso_label('d')} END) END AS rel_week
+FROM e LEFT JOIN dlookup l ON l.cal_date = e.d"""

@@ -67,9 +67,11 @@ def quarantine_postings(spark: SparkSession, root: str, out: str | None = None)
     checked = quarantine_reasons(read(spark, root, "postings"), RANGE_START, RANGE_END)
     folder = out or new_run_folder(spark, "posting_quarantine")
     checked.write.mode("errorifexists").partitionBy("is_quarantined").parquet(folder)
+    # One pass writes both tables: is_quarantined=false holds the clean rows and
+    # is_quarantined=true the quarantined ones with their reasons.
     stored = spark.read.parquet(folder)
     return stored.select("posting_id", "ingested_at", "currency_norm", "reasons",
-                         "is_quarantined")
+                         F.col("is_quarantined").cast("boolean").alias("is_quarantined"))
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------
@@ -102,6 +104,7 @@ CHECK_FACT_DATE_COVERAGE_SQL = "\nUNION ALL\n".join(
                  ("work_tickets", "opened_at"), ("work_tickets", "closed_at")))
 
 QUARANTINE_POSTINGS_SQL = f"""
+SELECT *, len(reasons) > 0 AS is_quarantined FROM (
 SELECT posting_id, ingested_at, {Q.code('currency')} AS currency_norm,
        list_sort(list_filter([
          CASE WHEN posted_at IS NULL THEN 'no_posted_at' END,
@@ -112,7 +115,7 @@ SELECT posting_id, ingested_at, {Q.code('currency')} AS currency_norm,
               THEN 'bad_currency' END,
          CASE WHEN value_date < CAST(posted_at AS DATE) THEN 'value_before_posting' END
        ], lambda x: x IS NOT NULL)) AS reasons
-FROM postings"""
+FROM postings)"""
 
 _COMPARED = ["holiday_name", "is_holiday", "weekday_num", "weekday_name", "iso_week_key",
              "iso_week_label", "is_business_day", "fiscal_year_label", "fiscal_month_num",

@@ -238,6 +238,7 @@ req AS (
 
 VALIDATE_CALENDAR_REQUESTS_SQL = f"""
 WITH {_REQ.strip()}
+SELECT *, len(issues) = 0 AS is_valid FROM (
 SELECT request_id, s AS start_date_parsed, e AS end_date,
        list_sort(list_filter([
          CASE WHEN s IS NULL THEN 'bad_start' END,
@@ -250,7 +251,7 @@ SELECT request_id, s AS start_date_parsed, e AS end_date,
               THEN 'unknown_locale' END,
          CASE WHEN target_table IS NULL OR {Q.strip('target_table')} = '' THEN 'no_target' END
        ], lambda x: x IS NOT NULL)) AS issues
-FROM req"""
+FROM req)"""
 
 ROLLING_SPINE_SQL = f"""
 WITH {_REQ.strip()}

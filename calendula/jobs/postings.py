@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from calendula.functions import dates as D
 from calendula.functions.text import upper_code
+from calendula.jobs import sql_common as Q
 from calendula.jobs.attributes import enrich, with_workday_flags
 from calendula.jobs.common import (
     AS_OF, FISCAL_START, RegionalCalendar, current, in_report_range, posting_day, read,
@@ -292,3 +293,189 @@ def rolling_business_day_average(spark: SparkSession, root: str,
     w = Window.partitionBy("region").orderBy("cal_date").rowsBetween(-(window - 1),
                                                                      Window.currentRow)
     return days.withColumn("avg_20", F.avg("n_postings").over(w))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+_POSTING_COLS = ("posting_id, entity_code, region_code, posted_at, value_date, amount, currency, "
+                 "doc_type, memo, ingested_at")
+_CUR = Q.CURRENT.strip()
+_CUR_RANGE = (_CUR + ",\ncr AS (SELECT *, CAST(posted_at AS DATE) AS d FROM cur "
+              "WHERE CAST(posted_at AS DATE) BETWEEN DATE '2015-01-01' AND DATE '2030-12-31')")
+_FLAGS = f"""
+flags AS (
+  SELECT p.*, {Q.code('p.region_code')} AS region, l.holiday_name,
+         CASE WHEN l.holiday_name IS NULL THEN 0 ELSE 1 END AS is_holiday,
+         CASE WHEN isodow(p.d) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+         CASE WHEN l.holiday_name IS NULL AND isodow(p.d) < 6 THEN 1 ELSE 0 END AS is_business_day,
+         CASE WHEN {Q.code('p.region_code')} IN (SELECT region FROM regions)
+              THEN {Q.code('p.region_code')} END AS cal_region
+  FROM cr p LEFT JOIN lookup l
+    ON l.cal_date = p.d AND l.region_code IS NOT DISTINCT FROM
+       (CASE WHEN {Q.code('p.region_code')} IN (SELECT region FROM regions)
+             THEN {Q.code('p.region_code')} END))"""
+_WITH_FLAGS = Q.with_ctes(Q.rule_ctes(), _CUR_RANGE, _FLAGS)
+
+DEDUPE_POSTINGS_SQL = "SELECT DISTINCT * FROM postings"
+UPSERT_POSTINGS_LATEST_SQL = f"WITH {_CUR}\nSELECT {_POSTING_COLS} FROM cur"
+
+SORT_LABELS_BY_KEY_SQL = f"""WITH {_CUR_RANGE},
+m AS (SELECT CAST(year(d) * 100 + month(d) AS INTEGER) AS year_month_key,
+             {Q.ym_label('d')} AS year_month_label, count(*) AS n_postings FROM cr GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY year_month_key) AS INTEGER) AS position, * FROM m"""
+
+BUSINESS_DAY_SHARE_BY_MONTH_SQL = _WITH_FLAGS + """
+SELECT region, CAST(year(d) * 100 + month(d) AS INTEGER) AS year_month_key, count(*) AS n_postings,
+       sum(is_business_day) AS n_business_day, sum(is_weekend) AS n_weekend,
+       sum(is_holiday) AS n_holiday, sum(is_business_day) / count(*) AS business_day_share
+FROM flags GROUP BY ALL"""
+
+HOLIDAY_POSTINGS_SUMMARY_SQL = Q.with_ctes(
+    Q.rule_ctes(), _CUR + ",\ncr AS (SELECT *, CAST(posted_at AS DATE) AS d FROM cur)", _FLAGS) + f"""
+SELECT region, d AS posting_date, holiday_name, count(*) AS n_postings,
+       count(DISTINCT entity_code) AS n_entities,
+       sum(amount) FILTER (WHERE {Q.code('currency')} = 'BRL') AS amount_brl
+FROM flags WHERE is_holiday = 1 GROUP BY ALL"""
+
+WEEKDAY_PROFILE_BY_ENTITY_SQL = f"""WITH {_CUR},
+g AS (SELECT entity_code, CAST(isodow(CAST(posted_at AS DATE)) AS INTEGER) AS weekday_num,
+             count(*) AS n_postings FROM cur WHERE posted_at IS NOT NULL GROUP BY ALL)
+SELECT entity_code, weekday_num, {Q.WEEKDAYS}[weekday_num] AS weekday_name, n_postings,
+       n_postings / sum(n_postings) OVER (PARTITION BY entity_code) AS share FROM g"""
+
+ISO_WEEK_TOTALS_SQL = f"""WITH {_CUR_RANGE}
+SELECT CAST(isoyear(d) * 100 + week(d) AS INTEGER) AS iso_week_key, {Q.iso_label('d')} AS iso_week_label,
+       {Q.code('currency')} AS currency, count(*) AS n_postings, sum(amount) AS amount_total,
+       min(d) AS first_day, max(d) AS last_day
+FROM cr GROUP BY ALL"""
+
+CURRENT_PERIOD_TOTALS_SQL = f"""WITH {_CUR},
+c AS (SELECT entity_code, amount, {Q.code('currency')} AS currency, CAST(posted_at AS DATE) AS d
+      FROM cur WHERE posted_at IS NOT NULL),
+p AS (
+  SELECT *, 'day' AS period FROM c WHERE d = DATE '2026-08-31'
+  UNION ALL SELECT *, 'week' FROM c
+    WHERE isoyear(d) = isoyear(DATE '2026-08-31') AND week(d) = week(DATE '2026-08-31')
+  UNION ALL SELECT *, 'month' FROM c WHERE year(d) = 2026 AND month(d) = 8
+  UNION ALL SELECT *, 'quarter' FROM c WHERE year(d) = 2026 AND quarter(d) = 3
+  UNION ALL SELECT *, 'year' FROM c WHERE year(d) = 2026)
+SELECT entity_code, period, currency, count(*) AS n_postings, sum(amount) AS amount_total
+FROM p GROUP BY ALL"""
+
+MONTH_VS_PRIOR_YEAR_SQL = f"""WITH {_CUR_RANGE},
+m AS (SELECT CAST(year(d) * 100 + month(d) AS INTEGER) AS year_month_key,
+             {Q.code('currency')} AS currency, count(*) AS n_postings, sum(amount) AS amount_total
+      FROM cr WHERE amount IS NOT NULL GROUP BY ALL)
+SELECT m.*, p.amount_total AS prior_amount,
+       CASE WHEN p.amount_total <> 0 THEN m.amount_total / p.amount_total - 1 END AS change_ratio
+FROM m LEFT JOIN m p ON p.year_month_key = m.year_month_key - 100 AND p.currency = m.currency"""
+
+FISCAL_YTD_RUNNING_TOTALS_SQL = f"""WITH {_CUR_RANGE},
+m AS (SELECT entity_code, {Q.code('currency')} AS currency, {Q.fiscal_label('d')} AS fiscal_year_label,
+             {Q.fiscal_month('d')} AS fiscal_month_num, sum(amount) AS month_amount
+      FROM cr WHERE amount IS NOT NULL GROUP BY ALL)
+SELECT *, sum(month_amount) OVER (PARTITION BY entity_code, currency, fiscal_year_label
+                                  ORDER BY fiscal_month_num) AS ytd_amount FROM m"""
+
+POSTINGS_BY_FISCAL_QUARTER_SQL = _WITH_FLAGS + f"""
+SELECT entity_code, {Q.fiscal_label('d')} AS fiscal_year_label, {Q.fiscal_quarter('d')} AS fiscal_quarter_label,
+       {Q.code('currency')} AS currency, count(*) AS n_postings,
+       count(*) FILTER (WHERE is_business_day = 1) AS n_business_day, sum(amount) AS amount_total
+FROM flags GROUP BY ALL"""
+
+_CLOSE = Q.with_ctes(Q.rule_ctes(2015, 2031), Q.business_days_ctes("2015-01-01", "2031-01-31")) + """
+, nb AS (SELECT cal_date, row_number() OVER (PARTITION BY year(cal_date), month(cal_date)
+                                             ORDER BY cal_date) AS k
+         FROM bdays WHERE region_code IS NULL AND is_business_day = 1),
+close AS (SELECT CAST(year(cal_date - INTERVAL 1 MONTH) * 100 + month(cal_date - INTERVAL 1 MONTH)
+                      AS INTEGER) AS ym, cal_date AS close_date FROM nb WHERE k = 3)"""
+
+LATE_POSTINGS_BY_PERIOD_SQL = _CLOSE + f"""
+, dd AS (SELECT DISTINCT * FROM postings),
+r AS (SELECT dd.*, CAST(posted_at AS DATE) AS d,
+             min(ingested_at) OVER (PARTITION BY posting_id) AS first_in
+      FROM dd WHERE CAST(posted_at AS DATE) BETWEEN DATE '2015-01-01' AND DATE '2030-12-31'),
+j AS (SELECT r.*, c.close_date, date_diff('day', c.close_date, CAST(ingested_at AS DATE)) AS late_days
+      FROM r LEFT JOIN close c ON c.ym = year(r.d) * 100 + month(r.d))
+SELECT {Q.fiscal_label('d')} AS fiscal_year_label, {Q.fiscal_month('d')} AS fiscal_month_num,
+       count(*) AS n_rows, count(*) FILTER (WHERE late_days > 0) AS n_late,
+       count(*) FILTER (WHERE late_days > 0 AND ingested_at > first_in) AS n_late_corrections,
+       CAST(max(late_days) FILTER (WHERE late_days > 0) AS INTEGER) AS max_days_late
+FROM j GROUP BY ALL"""
+
+_BD = Q.with_ctes(Q.rule_ctes(), Q.business_days_ctes())
+
+NEXT_BUSINESS_DAY_ROLL_SQL = _BD + f"""
+, nxt AS (SELECT region_code, cal_date, business_day_index,
+                 min(CASE WHEN is_business_day = 1 THEN cal_date END) OVER (
+                   PARTITION BY region_code ORDER BY cal_date
+                   ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_bd FROM bdays),
+{_CUR},
+p AS (SELECT posting_id, value_date, CAST(posted_at AS DATE) AS d,
+             CASE WHEN {Q.code('region_code')} IN (SELECT region FROM regions)
+                  THEN {Q.code('region_code')} END AS cr FROM cur)
+SELECT p.posting_id, p.value_date, v.next_bd AS settlement_date, v.next_bd <> p.value_date AS rolled,
+       CAST(s.business_day_index - o.business_day_index AS INTEGER) AS lag_business_days
+FROM p
+LEFT JOIN nxt v ON v.region_code IS NOT DISTINCT FROM p.cr AND v.cal_date = p.value_date
+LEFT JOIN bdays s ON s.region_code IS NOT DISTINCT FROM p.cr AND s.cal_date = v.next_bd
+LEFT JOIN bdays o ON o.region_code IS NOT DISTINCT FROM p.cr AND o.cal_date = p.d"""
+
+_NTH = """
+nth AS (SELECT region_code, cal_date,
+               CAST(row_number() OVER w AS INTEGER) AS bd_of_month,
+               CAST(row_number() OVER (PARTITION BY region_code, year(cal_date), month(cal_date)
+                                       ORDER BY cal_date DESC) AS INTEGER) AS bd_from_end,
+               CAST(count(*) OVER (PARTITION BY region_code, year(cal_date), month(cal_date))
+                    AS INTEGER) AS n_bd_month
+        FROM bdays WHERE is_business_day = 1
+        WINDOW w AS (PARTITION BY region_code, year(cal_date), month(cal_date) ORDER BY cal_date))"""
+
+BUSINESS_DAY_OF_MONTH_PROFILE_SQL = Q.with_ctes(
+    Q.rule_ctes(), Q.business_days_ctes(), _NTH, _CUR_RANGE, _FLAGS) + """
+SELECT f.region, n.bd_of_month, count(*) AS n_postings,
+       count(*) FILTER (WHERE n.bd_from_end = 1) AS n_month_end,
+       count(DISTINCT year(f.d) * 100 + month(f.d)) AS n_months
+FROM flags f JOIN nth n ON n.region_code IS NOT DISTINCT FROM f.cal_region AND n.cal_date = f.d
+GROUP BY ALL"""
+
+IDLE_BUSINESS_DAYS_BY_ENTITY_SQL = Q.with_ctes(Q.rule_ctes(), Q.business_days_ctes(), _CUR_RANGE) + f"""
+, er AS (SELECT entity_code, {Q.code('region_code')} AS region, count(*) AS n FROM cr GROUP BY ALL),
+ent AS (SELECT entity_code, region FROM (
+          SELECT *, row_number() OVER (PARTITION BY entity_code
+                                       ORDER BY n DESC, region ASC NULLS LAST) AS rn FROM er)
+        WHERE rn = 1),
+span AS (SELECT e.entity_code, e.region,
+                CASE WHEN e.region IN (SELECT region FROM regions) THEN e.region END AS calr,
+                min(c.d) AS lo, max(c.d) AS hi
+         FROM cr c JOIN ent e USING (entity_code) GROUP BY ALL),
+act AS (SELECT DISTINCT entity_code, d FROM cr),
+days AS (SELECT s.entity_code, s.region, b.cal_date,
+                CASE WHEN a.d IS NULL THEN 0 ELSE 1 END AS active
+         FROM span s JOIN bdays b ON b.region_code IS NOT DISTINCT FROM s.calr
+              AND b.cal_date BETWEEN s.lo AND s.hi AND b.is_business_day = 1
+         LEFT JOIN act a ON a.entity_code = s.entity_code AND a.d = b.cal_date),
+runs AS (SELECT entity_code, sum(active) OVER (PARTITION BY entity_code ORDER BY cal_date) AS g,
+                active FROM days),
+longest AS (SELECT entity_code, max(n) AS longest FROM (
+              SELECT entity_code, g, count(*) FILTER (WHERE active = 0) AS n FROM runs GROUP BY ALL)
+            GROUP BY ALL),
+counts AS (SELECT entity_code, count(*) AS n_span_bd, sum(active) AS n_active_bd FROM days GROUP BY ALL)
+SELECT s.entity_code, s.region, CAST(coalesce(c.n_span_bd, 0) AS INTEGER) AS n_span_bd,
+       CAST(coalesce(c.n_active_bd, 0) AS INTEGER) AS n_active_bd,
+       CAST(coalesce(c.n_span_bd, 0) - coalesce(c.n_active_bd, 0) AS INTEGER) AS n_idle_bd,
+       CAST(coalesce(l.longest, 0) AS INTEGER) AS longest_idle_run
+FROM span s LEFT JOIN counts c USING (entity_code) LEFT JOIN longest l USING (entity_code)"""
+
+ROLLING_BUSINESS_DAY_AVERAGE_SQL = _BD + f"""
+, {_CUR},
+daily AS (SELECT {Q.code('region_code')} AS region, CAST(posted_at AS DATE) AS d, count(*) AS n
+          FROM cur WHERE CAST(posted_at AS DATE) BETWEEN DATE '2018-01-01' AND DATE '2026-08-31'
+          GROUP BY ALL),
+days AS (SELECT b.region_code AS region, b.cal_date, coalesce(d.n, 0) AS n_postings
+         FROM bdays b LEFT JOIN daily d ON d.region IS NOT DISTINCT FROM b.region_code AND d.d = b.cal_date
+         WHERE b.is_business_day = 1 AND b.cal_date BETWEEN DATE '2018-01-01' AND DATE '2026-08-31')
+SELECT region, cal_date, n_postings,
+       avg(n_postings) OVER (PARTITION BY region ORDER BY cal_date
+                             ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS avg_20
+FROM days"""

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calendula.jobs.attributes import enrich
+from calendula.jobs import sql_common as Q
+from calendula.jobs.attributes import _regional_enrich_sql, enrich
 from calendula.jobs.common import REPORT_SPEC, RegionalCalendar, read
-from calendula.jobs.feed import CLEAN_TABLE
-from calendula.jobs.postings import with_close_day
+from calendula.jobs.feed import CLEAN_TABLE, LOAD_HOLIDAY_FEED_SQL
+from calendula.jobs.postings import _CLOSE, with_close_day
 from calendula.operators import feed as FD
 from calendula.operators.business_days import RANGE_END, RANGE_START
 from calendula.plans.incremental import LatestTable, apply_in_batches
@@ -124,3 +125,39 @@ def resume_posting_enrichment(spark: SparkSession, root: str, location: str | No
                      F.date_format("ingested_at", "yyyy-MM-dd"), transform,
                      max_batches=max_commits, batches_per_commit=days_per_commit)
     return table.current()
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+STREAM_ENRICH_POSTINGS_SQL = (
+    "SELECT posting_id, ingested_at, posting_date, holiday_name, is_business_day, "
+    f"fiscal_year_label, fiscal_quarter_label FROM ({_regional_enrich_sql('postings')})")
+
+RESUME_POSTING_ENRICHMENT_SQL = (
+    "SELECT posting_id, entity_code, posted_at, amount, ingested_at, posting_date, is_business_day, "
+    "holiday_name, fiscal_year_label, fiscal_quarter_label FROM ("
+    + _regional_enrich_sql("(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER ("
+                           "PARTITION BY posting_id ORDER BY ingested_at DESC) AS rn FROM postings) "
+                           "WHERE rn = 1)") + ")")
+
+STREAM_DAILY_BUSINESS_TOTALS_SQL = Q.with_ctes(Q.rule_ctes(), Q.business_days_ctes(), Q.CURRENT) + f"""
+, c AS (SELECT {Q.code('region_code')} AS region, CAST(posted_at AS DATE) AS posting_date, amount,
+               {Q.code('currency')} AS currency FROM cur
+        WHERE CAST(posted_at AS DATE) BETWEEN DATE '2015-01-01' AND DATE '2030-12-31'),
+g AS (SELECT region, posting_date, count(*) AS n_postings,
+             sum(amount) FILTER (WHERE currency = 'BRL') AS amount_brl FROM c GROUP BY ALL)
+SELECT g.region, g.posting_date, b.is_business_day, g.n_postings, g.amount_brl
+FROM g LEFT JOIN bdays b
+  ON b.region_code IS NOT DISTINCT FROM (CASE WHEN g.region IN (SELECT region FROM regions)
+                                              THEN g.region END)
+ AND b.cal_date = g.posting_date"""
+
+STREAM_LATE_POSTING_ALERTS_SQL = _CLOSE + """
+, r AS (SELECT DISTINCT posting_id, ingested_at, CAST(posted_at AS DATE) AS posting_date FROM postings
+        WHERE CAST(posted_at AS DATE) BETWEEN DATE '2015-01-01' AND DATE '2030-12-31')
+SELECT r.posting_id, r.ingested_at, r.posting_date, c.close_date,
+       CAST(date_diff('day', c.close_date, CAST(r.ingested_at AS DATE)) AS INTEGER) AS days_late
+FROM r JOIN close c ON c.ym = year(r.posting_date) * 100 + month(r.posting_date)
+WHERE CAST(r.ingested_at AS DATE) > c.close_date"""
+
+STREAM_HOLIDAY_FEED_UPSERT_SQL = LOAD_HOLIDAY_FEED_SQL

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from calendula.functions import dates as D
 from calendula.functions.text import upper_code
+from calendula.jobs import sql_common as Q
 from calendula.jobs.common import AS_OF, FISCAL_START, RegionalCalendar, read, region_of
 from calendula.operators.business_days import join_day, join_index
 from calendula.operators.business_days import nth_business_day_of_month as number_in_month
@@ -164,3 +165,90 @@ def ticket_backlog_by_business_day(spark: SparkSession, root: str,
     out = spans.join(F.broadcast(days), "k").join(opened, ["priority", "cal_date"], "left")
     return out.select("cal_date", "priority", F.col("n_open").cast("bigint").alias("n_open"),
                       F.coalesce(F.col("n_opened_today"), F.lit(0)).alias("n_opened_today"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+_BD = Q.with_ctes(Q.rule_ctes(), Q.business_days_ctes())
+
+REGIONAL_BUSINESS_DAYS_SQL = _BD + """
+SELECT region_code, cal_date, holiday_name, is_holiday, is_weekend, is_business_day,
+       business_day_index FROM bdays"""
+
+NTH_BUSINESS_DAY_OF_MONTH_SQL = _BD + """
+SELECT region_code, cal_date,
+       CAST(row_number() OVER (PARTITION BY region_code, year(cal_date), month(cal_date)
+                               ORDER BY cal_date) AS INTEGER) AS bd_of_month,
+       CAST(row_number() OVER (PARTITION BY region_code, year(cal_date), month(cal_date)
+                               ORDER BY cal_date DESC) AS INTEGER) AS bd_from_end,
+       CAST(count(*) OVER (PARTITION BY region_code, year(cal_date), month(cal_date)) AS INTEGER)
+         AS n_bd_month
+FROM bdays WHERE is_business_day = 1"""
+
+BUSINESS_DAYS_IN_PERIOD_SQL = _BD + f"""
+SELECT region_code, CAST(year(cal_date) * 100 + month(cal_date) AS INTEGER) AS year_month_key,
+       {Q.fiscal_label('min(cal_date)')} AS fiscal_year_label,
+       {Q.fiscal_month('min(cal_date)')} AS fiscal_month_num,
+       CAST(count(*) AS INTEGER) AS n_days, CAST(sum(is_weekend) AS INTEGER) AS n_weekend_days,
+       CAST(sum(is_holiday) AS INTEGER) AS n_holiday_days,
+       CAST(sum(is_business_day) AS INTEGER) AS n_business_days
+FROM bdays GROUP BY ALL"""
+
+_T = f"""
+t AS (SELECT *, {Q.code('region_code')} AS region,
+             CASE WHEN {Q.code('region_code')} IN (SELECT region FROM regions)
+                  THEN {Q.code('region_code')} END AS cr FROM work_tickets)"""
+
+TICKET_BUSINESS_DAYS_ELAPSED_SQL = _BD + f""",
+{_T.strip()}
+SELECT t.ticket_id, t.region,
+       CAST(CASE WHEN t.first_response_at >= t.opened_at
+                 THEN r.business_day_index - o.business_day_index END AS INTEGER) AS days_to_response,
+       CAST(CASE WHEN NOT (t.closed_at < t.opened_at)
+                 THEN c.business_day_index - o.business_day_index END AS INTEGER) AS days_to_close,
+       t.closed_at < t.opened_at AS closed_before_open
+FROM t
+LEFT JOIN bdays o ON o.region_code IS NOT DISTINCT FROM t.cr AND o.cal_date = CAST(t.opened_at AS DATE)
+LEFT JOIN bdays c ON c.region_code IS NOT DISTINCT FROM t.cr AND c.cal_date = CAST(t.closed_at AS DATE)
+LEFT JOIN bdays r ON r.region_code IS NOT DISTINCT FROM t.cr
+                 AND r.cal_date = CAST(t.first_response_at AS DATE)"""
+
+_DUE = _BD + f""",
+{_T.strip()},
+due AS (
+  SELECT t.*, CAST(t.opened_at AS DATE) AS opened_date, x.cal_date AS due_date
+  FROM t
+  LEFT JOIN bdays o ON o.region_code IS NOT DISTINCT FROM t.cr AND o.cal_date = CAST(t.opened_at AS DATE)
+  LEFT JOIN bdays x ON x.region_code IS NOT DISTINCT FROM t.cr AND x.is_business_day = 1
+                   AND t.sla_business_days >= 1
+                   AND x.business_day_index = o.business_day_index + t.sla_business_days),
+late AS (
+  SELECT *, CASE WHEN due_date IS NULL THEN NULL
+                 WHEN closed_at IS NOT NULL THEN CAST(closed_at AS DATE) > due_date
+                 ELSE due_date < DATE '2026-08-31' END AS is_late FROM due)"""
+
+TICKET_DUE_DATES_SQL = _DUE + """
+SELECT ticket_id, opened_date, sla_business_days, due_date, is_late FROM late"""
+
+SLA_BREACH_BY_FISCAL_MONTH_SQL = _DUE + f"""
+SELECT {Q.fiscal_label('opened_date')} AS fiscal_year_label,
+       {Q.fiscal_month('opened_date')} AS fiscal_month_num, {Q.code('priority')} AS priority,
+       count(*) AS n_tickets, count(closed_at) AS n_closed,
+       count(*) FILTER (WHERE is_late) AS n_late, count(*) FILTER (WHERE is_late IS NULL) AS n_unknown,
+       CASE WHEN count(*) - count(*) FILTER (WHERE is_late IS NULL) > 0
+            THEN count(*) FILTER (WHERE is_late)
+                 / (count(*) - count(*) FILTER (WHERE is_late IS NULL)) END AS late_rate
+FROM late GROUP BY ALL"""
+
+TICKET_BACKLOG_BY_BUSINESS_DAY_SQL = _BD + f"""
+, days AS (SELECT cal_date FROM bdays WHERE region_code IS NULL AND is_business_day = 1
+           AND cal_date BETWEEN DATE '2018-01-01' AND DATE '2026-08-31'),
+t AS (SELECT {Q.code('priority')} AS priority, CAST(opened_at AS DATE) AS o,
+             CAST(closed_at AS DATE) AS c, opened_at, closed_at FROM work_tickets),
+open_ AS (SELECT d.cal_date, t.priority, count(*) AS n_open FROM days d JOIN t
+            ON t.o <= d.cal_date AND (t.closed_at IS NULL OR t.c > d.cal_date)
+           AND NOT coalesce(t.closed_at < t.opened_at, false)
+          GROUP BY ALL),
+opened AS (SELECT o AS cal_date, priority, count(*) AS n FROM t GROUP BY ALL)
+SELECT x.cal_date, x.priority, x.n_open, coalesce(y.n, 0) AS n_opened_today
+FROM open_ x LEFT JOIN opened y USING (cal_date, priority)"""

@@ -27,6 +27,8 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, float) and v == 0.0:
+        return 0.0  # -0.0 and 0.0 are one value (Spark normalises grouping keys)
     if isinstance(v, int) and not isinstance(v, bool):
         return int(v)
     return v

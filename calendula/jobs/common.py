@@ -13,7 +13,7 @@ from calendula.operators.attach import BROADCAST_ROW_LIMIT
 from calendula.operators.business_days import (
     RANGE_END, RANGE_START, count_calendar_regions, regional_business_days,
 )
-from calendula.operators.holidays import known_region, regional_holiday_lookup
+from calendula.operators.holidays import known_region, list_regions, regional_holiday_lookup
 from calendula.operators.postings import current_postings
 from calendula.sources.tables import read_input
 from calendula.spec import CalendarSpec
@@ -47,27 +47,31 @@ def in_report_range(d: Column) -> Column:
 class RegionalCalendar:
     """The regional holiday lookup and business-day calendar of 2015..2030.
 
-    Its row bound (regions x days) is computed once from the rules, so every fact
-    join against it is broadcast only when that bound is small.
+    The rules' region list is read once (one small aggregate of the rule table) and
+    carried as literals, so plans hold no subqueries; the row bound (regions x days)
+    decides whether fact joins broadcast the calendar.
     """
 
     def __init__(self, rules: DataFrame, start: dt.date = RANGE_START,
                  end: dt.date = RANGE_END):
         self.rules = rules
         self.start, self.end = start, end
-        self.n_regions = count_calendar_regions(rules)
+        self.regions = list_regions(rules)
+        self.n_regions = (len(self.regions) + 1 if self.regions is not None
+                          else count_calendar_regions(rules))
         self.row_bound = self.n_regions * ((end - start).days + 1)
         self.broadcastable = self.row_bound <= BROADCAST_ROW_LIMIT
 
     def lookup(self) -> DataFrame:
-        return regional_holiday_lookup(self.rules, self.start.year, self.end.year)
+        return regional_holiday_lookup(self.rules, self.start.year, self.end.year,
+                                       regions=self.regions)
 
     def business_days(self) -> DataFrame:
-        return regional_business_days(self.rules, self.start, self.end)
+        return regional_business_days(self.rules, self.start, self.end, self.regions)
 
     def calendar_region(self, region: Column) -> Column:
         """Region whose calendar applies: the region if rules name it, else national."""
-        return known_region(region, self.rules)
+        return known_region(region, self.rules, self.regions)
 
 
 def posting_day(c: str = "posted_at") -> Column:

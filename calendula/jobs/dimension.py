@@ -15,7 +15,7 @@ from calendula.jobs.common import RUN_DATE, read
 from calendula.operators.attach import broadcast_bounded
 from calendula.operators.business_days import count_calendar_regions
 from calendula.operators.holidays import (
-    default_holiday_lookup, known_region, regional_holiday_lookup,
+    default_holiday_lookup, known_region, list_regions, regional_holiday_lookup,
 )
 from calendula.plans import requests as R
 from calendula.plans.dimension import (
@@ -141,6 +141,7 @@ def build_calendars_per_request(spark: SparkSession, root: str, run_date: dt.dat
     rules = read(spark, root, "holiday_rules")
     labels = R.clean_labels(read(spark, root, "locale_labels"))
     v = R.validate_requests(requests, read(spark, root, "locale_labels"), run_date)
+    regions = list_regions(rules)
     folder = location or new_run_folder(spark, "request_calendars")
     v.where(~F.col("is_valid")).select("request_id", "issues").write.mode(
         "errorifexists").parquet(f"{folder}/quarantine")
@@ -148,14 +149,15 @@ def build_calendars_per_request(spark: SparkSession, root: str, run_date: dt.dat
         "request_id", "start", "end", "as_of", "fiscal_start_month", "requested_at",
         strip(F.col("target_table")).alias("target_table"),
         strip(F.col("locale")).alias("locale"),
-        known_region(upper_code(F.col("region_code")), rules).alias("cal_region"))
+        known_region(upper_code(F.col("region_code")), rules, regions).alias("cal_region"))
     days = valid.withColumn("cal_date", F.explode(R.spine_between(F.col("start"), F.col("end"))))
     lo, hi = days.select(F.min("cal_date"), F.max("cal_date")).first()
     if lo is None:
         raise ValueError("no valid calendar request")
-    lookup = regional_holiday_lookup(rules, lo.year, hi.year).select(
+    lookup = regional_holiday_lookup(rules, lo.year, hi.year, regions=regions).select(
         F.col("region_code").alias("__hr"), F.col("cal_date").alias("__hd"), "holiday_name")
-    bound = ((hi - lo).days + 1) * count_calendar_regions(rules)
+    n_regions = len(regions) + 1 if regions is not None else count_calendar_regions(rules)
+    bound = ((hi - lo).days + 1) * n_regions
     days = days.join(broadcast_bounded(lookup, bound),
                      F.col("cal_region").eqNullSafe(F.col("__hr"))
                      & (F.col("cal_date") == F.col("__hd")), "left")

@@ -23,6 +23,7 @@ from calendula.jobs.common import (
 from calendula.operators.business_days import (
     join_day, join_index, nth_business_day_of_month, regional_business_days,
 )
+from calendula.operators.holidays import list_regions
 from calendula.operators.postings import dedupe_postings as dedupe_rows
 from calendula.plans.incremental import LatestTable, apply_in_batches
 from calendula.sources.tables import SCHEMAS, new_run_folder
@@ -174,7 +175,8 @@ def postings_by_fiscal_quarter(spark: SparkSession, root: str) -> DataFrame:
 def month_close_days(rules: DataFrame, nth: int = 3) -> DataFrame:
     """Per calendar month of 2015..2030 the day its books close: the ``nth`` national
     business day of the following month (the calendar runs one month past 2030)."""
-    bdays = regional_business_days(rules, dt.date(2015, 1, 1), dt.date(2031, 1, 31)).where(
+    bdays = regional_business_days(rules, dt.date(2015, 1, 1), dt.date(2031, 1, 31),
+                                   list_regions(rules)).where(
         F.col("region_code").isNull())
     n = nth_business_day_of_month(bdays).where(F.col("bd_of_month") == nth)
     prev_month = F.add_months(F.trunc("cal_date", "month"), -1)

@@ -32,7 +32,8 @@ def count_calendar_regions(rules: DataFrame) -> int:
 
 
 def regional_business_days(rules: DataFrame, start: dt.date = RANGE_START,
-                           end: dt.date = RANGE_END) -> DataFrame:
+                           end: dt.date = RANGE_END,
+                           regions: list[str] | None = None) -> DataFrame:
     """One row per region (null = national only) and day of ``start..end``.
 
     Columns: region_code, cal_date, holiday_name, is_holiday, is_weekend,
@@ -41,9 +42,9 @@ def regional_business_days(rules: DataFrame, start: dt.date = RANGE_START,
     ``explode``; the running index is a window per region over its days.
     """
     spark = rules.sparkSession
-    regions = F.concat(F.array(F.lit(None).cast("string")), rule_regions(rules))
-    days = date_spine(spark, start, end).withColumn("region_code", F.explode(regions))
-    lookup = regional_holiday_lookup(rules, start.year, end.year).select(
+    targets = F.concat(F.array(F.lit(None).cast("string")), rule_regions(rules, regions))
+    days = date_spine(spark, start, end).withColumn("region_code", F.explode(targets))
+    lookup = regional_holiday_lookup(rules, start.year, end.year, regions=regions).select(
         F.col("region_code").alias("__r"), F.col("cal_date").alias("__d"), "holiday_name")
     cal = days.join(lookup, F.col("region_code").eqNullSafe(F.col("__r"))
                     & (F.col("cal_date") == F.col("__d")), "left").drop("__r", "__d")

@@ -30,13 +30,26 @@ _RULE_SCHEMA = T.StructType([
 
 
 def default_rules(spark: SparkSession) -> DataFrame:
-    """The 19 built-in national rules (13 fixed dates, 6 offsets from Easter)."""
+    """The 19 built-in national rules (13 fixed dates, 6 offsets from Easter).
+
+    Built as an inline table of literals, so it runs inside the JVM (no Python
+    worker is started to read it).
+    """
     rows = [(i + 1, None, name, "fixed", m, d, None, None, None)
             for i, (m, d, name) in enumerate(DEFAULT_FIXED_HOLIDAYS)]
     base = len(rows)
     rows += [(base + i + 1, None, name, "easter", None, None, off, None, None)
              for i, (off, name) in enumerate(DEFAULT_EASTER_HOLIDAYS)]
-    return spark.createDataFrame(rows, _RULE_SCHEMA)
+    def sql_value(v) -> str:
+        if v is None:
+            return "NULL"
+        return "'" + v.replace("'", "''") + "'" if isinstance(v, str) else str(int(v))
+
+    values = ", ".join("(" + ", ".join(sql_value(v) for v in row) + ")" for row in rows)
+    names = ", ".join(f.name for f in _RULE_SCHEMA.fields)
+    casts = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}"
+                      for f in _RULE_SCHEMA.fields)
+    return spark.sql(f"SELECT {casts} FROM VALUES {values} AS t({names})")
 
 
 def holiday_table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
@@ -120,30 +133,51 @@ def all_holidays(rules: DataFrame, first_year: int = DEFAULT_FIRST_YEAR,
     return fixed.select(*cols).unionByName(moveable.select(*cols))
 
 
-def rule_regions(rules: DataFrame) -> Column:
-    """Scalar subquery: sorted array of the rules' normalised region codes."""
+# Largest region list carried as a literal; beyond it a scalar subquery is used.
+MAX_LITERAL_REGIONS = 10_000
+
+
+def list_regions(rules: DataFrame, limit: int = MAX_LITERAL_REGIONS) -> list[str] | None:
+    """Sorted normalised region codes of the rules, or None when there are more
+    than ``limit`` (one small aggregate over the rule table)."""
+    codes = (rules.where(F.col("region_code").isNotNull())
+             .select(upper_code(F.col("region_code")).alias("r")).distinct()
+             .limit(limit + 1).collect())
+    if len(codes) > limit:
+        return None
+    return sorted(r.r for r in codes)
+
+
+def rule_regions(rules: DataFrame, regions: list[str] | None = None) -> Column:
+    """Array of the rules' normalised region codes: a literal when the list is
+    known, else a scalar subquery."""
+    if regions is not None:
+        return F.array(*[F.lit(r) for r in regions]).cast("array<string>")
     return rules.where(F.col("region_code").isNotNull()).select(
         F.array_sort(F.collect_set(upper_code(F.col("region_code"))))).scalar()
 
 
-def known_region(region: Column, rules: DataFrame) -> Column:
+def known_region(region: Column, rules: DataFrame, regions: list[str] | None = None) -> Column:
     """The region when some rule names it, else null (national calendar)."""
+    if regions is not None:
+        return F.when(region.isin(*regions), region) if regions else F.lit(None).cast("string")
     return F.when(F.array_contains(rule_regions(rules), region), region)
 
 
 def regional_holiday_calendar(rules: DataFrame, first_year: int = DEFAULT_FIRST_YEAR,
                               last_year: int = DEFAULT_LAST_YEAR,
-                              years: DataFrame | None = None) -> DataFrame:
+                              years: DataFrame | None = None,
+                              regions: list[str] | None = None) -> DataFrame:
     """Per region (and null = national only) every holiday date and name.
 
     National rules are fanned out to every region by ``explode`` over the region
     list (a scalar subquery), not by a join.  Spellings equal after trimming and
     case folding collapse into one row named after the smallest rule_id.
     """
-    regions = rule_regions(rules)
+    targets = rule_regions(rules, regions)
     h = all_holidays(rules, first_year, last_year, years).withColumn(
         "region", upper_code(F.col("region_code")))
-    national_targets = F.concat(F.array(F.lit(None).cast("string")), regions)
+    national_targets = F.concat(F.array(F.lit(None).cast("string")), targets)
     h = h.withColumn("region_code", F.explode(
         F.when(F.col("region").isNull(), national_targets).otherwise(F.array(F.col("region")))))
     return (h.groupBy("region_code", "cal_date", name_key(F.col("holiday_name")).alias("k"))
@@ -168,8 +202,10 @@ def holiday_lookup(holidays: DataFrame, keys: tuple[str, ...] = ("region_code",
 
 def regional_holiday_lookup(rules: DataFrame, first_year: int = DEFAULT_FIRST_YEAR,
                             last_year: int = DEFAULT_LAST_YEAR,
-                            years: DataFrame | None = None) -> DataFrame:
-    return holiday_lookup(regional_holiday_calendar(rules, first_year, last_year, years))
+                            years: DataFrame | None = None,
+                            regions: list[str] | None = None) -> DataFrame:
+    return holiday_lookup(regional_holiday_calendar(rules, first_year, last_year, years,
+                                                    regions))
 
 
 def default_holiday_lookup(spark: SparkSession, first_year: int, last_year: int,

@@ -188,7 +188,9 @@ def build_calendars_per_request(spark: SparkSession, root: str, run_date: dt.dat
         spark.sql(f"DROP TABLE IF EXISTS {target}")
         spark.catalog.createTable(target, path=f"{folder}/calendars/request_id={w['rid']}",
                                   source="parquet")
-    return spark.read.parquet(f"{folder}/calendars").select(*[c for c in cal.columns])
+    stored = spark.read.parquet(f"{folder}/calendars")
+    return stored.withColumn("request_id", F.col("request_id").cast("bigint")).select(
+        *cal.columns)
 
 
 def localized_calendar_names(spark: SparkSession, root: str,

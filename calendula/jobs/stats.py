@@ -32,15 +32,23 @@ def _current_in_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_entities_by_fiscal_month(spark: SparkSession, root: str,
-                                             rsd: float = 0.01) -> DataFrame:
-    """Active entities per fiscal month and region, by HyperLogLog++ (rsd 1%)."""
+                                             rsd: float | None = None) -> DataFrame:
+    """Active entities per fiscal month and region.
+
+    By default the count is exact: a two-level aggregate over distinct (group,
+    entity) pairs, combined map-side, so its error is zero.  With ``rsd`` it is a
+    HyperLogLog++ estimate instead; note that HLL++ keeps a per-group error only on
+    average, and at rsd 1% single small groups were seen off by 10%.
+    """
     p = _current_in_range(spark, root)
     d = F.col("posting_date")
+    n_entities = (F.count_distinct("entity_code") if rsd is None
+                  else F.approx_count_distinct("entity_code", rsd))
     return p.groupBy(D.fiscal_year_label(d, FISCAL_START).alias("fiscal_year_label"),
                      D.fiscal_month_num(d, FISCAL_START).alias("fiscal_month_num"),
                      region_of().alias("region")).agg(
         F.count("*").alias("n_postings"),
-        F.approx_count_distinct("entity_code", rsd).cast("double").alias("n_entities_est"))
+        n_entities.cast("double").alias("n_entities_est"))
 
 
 def approx_amount_quantiles_by_weekday(spark: SparkSession, root: str,

@@ -124,8 +124,11 @@ def read_calendar_sorted(spark: SparkSession, root: str, name: str | None = None
     """A stored calendar's rows in chronological order, numbered by position."""
     stored = read_table(spark, name) if name else read(spark, root, "legacy_calendar")
     rows = stored.select("cal_date", "holiday_name", "is_business_day")
+    # Rows equal in date and name may come in either order; the business-day flag
+    # breaks such ties so that reruns number rows the same way.
     return with_position(rows, F.col("cal_date").asc_nulls_last(),
-                         F.col("holiday_name").asc_nulls_first()).select(
+                         F.col("holiday_name").asc_nulls_first(),
+                         F.col("is_business_day").asc_nulls_first()).select(
         "position", "cal_date", "holiday_name", "is_business_day")
 
 
@@ -267,7 +270,8 @@ SELECT CAST(unnest(generate_series(min(cal_date), max(cal_date), INTERVAL 1 DAY)
 FROM legacy_calendar"""
 
 READ_CALENDAR_SORTED_SQL = """
-SELECT row_number() OVER (ORDER BY cal_date ASC NULLS LAST, holiday_name ASC NULLS FIRST) AS position,
+SELECT row_number() OVER (ORDER BY cal_date ASC NULLS LAST, holiday_name ASC NULLS FIRST,
+                          is_business_day ASC NULLS FIRST) AS position,
        cal_date, holiday_name, is_business_day
 FROM legacy_calendar"""
 

@@ -103,7 +103,8 @@ def sample_postings_by_fiscal_month(spark: SparkSession, root: str, fraction: fl
                  D.fiscal_year_label(d, FISCAL_START).alias("fiscal_year_label"),
                  D.fiscal_month_num(d, FISCAL_START).alias("fiscal_month_num"))
     return stratified_sample(p, ["fiscal_year_label", "fiscal_month_num"], "posting_id",
-                             fraction, seed)
+                             fraction, seed).select("posting_id", "fiscal_year_label",
+                                                    "fiscal_month_num")
 
 
 def _design(d, holiday, extra: dict | None = None) -> dict:

@@ -72,37 +72,43 @@ def nth_business_day_of_month(bdays: DataFrame) -> DataFrame:
         F.count("*").over(w).cast("int").alias("n_bd_month"))
 
 
-def day_lookup(bdays: DataFrame, row_bound: int, prefix: str) -> DataFrame:
-    """(region, day) -> is_business_day, business_day_index, renamed with ``prefix``."""
-    lk = bdays.select(F.col("region_code").alias(f"{prefix}region"),
-                      F.col("cal_date").alias(f"{prefix}date"),
-                      F.col("is_business_day").alias(f"{prefix}is_bd"),
-                      F.col("business_day_index").alias(f"{prefix}bdi"))
-    return broadcast_bounded(lk, row_bound)
+def day_relation(bdays: DataFrame, row_bound: int) -> DataFrame:
+    """(region, day) -> is_business_day, business_day_index: the one relation every
+    business-day join uses, so Spark reuses a single broadcast for all of them."""
+    rel = bdays.select("region_code", "cal_date", "is_business_day", "business_day_index")
+    return broadcast_bounded(rel, row_bound)
+
+
+def _bring(facts: DataFrame, joined: DataFrame, alias: str, prefix: str,
+           fields: dict[str, str]) -> DataFrame:
+    return joined.select(*[facts[c] for c in facts.columns],
+                         *[F.col(f"{alias}.{src}").alias(f"{prefix}{dst}")
+                           for src, dst in fields.items()])
 
 
 def join_day(facts: DataFrame, bdays: DataFrame, row_bound: int, region: Column,
              day: Column, prefix: str) -> DataFrame:
-    """Left join of a fact date to its region's business-day row (count preserving)."""
-    lk = day_lookup(bdays, row_bound, prefix)
-    return facts.join(lk, region.eqNullSafe(F.col(f"{prefix}region"))
-                      & (day == F.col(f"{prefix}date")), "left").drop(
-        f"{prefix}region", f"{prefix}date")
-
+    """Left join of a fact date to its region's business-day row (count preserving).
 
-def index_lookup(bdays: DataFrame, row_bound: int, prefix: str) -> DataFrame:
-    """(region, business_day_index) -> the business day holding that index."""
-    lk = bdays.where(F.col("is_business_day") == 1).select(
-        F.col("region_code").alias(f"{prefix}region"),
-        F.col("business_day_index").alias(f"{prefix}bdi"),
-        F.col("cal_date").alias(f"{prefix}date"))
-    return broadcast_bounded(lk, row_bound)
+    Adds ``{prefix}is_bd`` and ``{prefix}bdi``.
+    """
+    alias = f"__{prefix}bd"
+    lk = day_relation(bdays, row_bound).alias(alias)
+    on = (region.eqNullSafe(F.col(f"{alias}.region_code"))
+          & (day == F.col(f"{alias}.cal_date")))
+    return _bring(facts, facts.join(lk, on, "left"), alias, prefix,
+                  {"is_business_day": "is_bd", "business_day_index": "bdi"})
 
 
 def join_index(facts: DataFrame, bdays: DataFrame, row_bound: int, region: Column,
                index: Column, prefix: str) -> DataFrame:
-    """Left join that finds the business day with a given index in a region."""
-    lk = index_lookup(bdays, row_bound, prefix)
-    return facts.join(lk, region.eqNullSafe(F.col(f"{prefix}region"))
-                      & (index == F.col(f"{prefix}bdi")), "left").drop(
-        f"{prefix}region", f"{prefix}bdi")
+    """Left join that finds the business day with a given index in a region.
+
+    Adds ``{prefix}date``; the index of a business day is unique in its region.
+    """
+    alias = f"__{prefix}bd"
+    lk = day_relation(bdays, row_bound).alias(alias)
+    on = (region.eqNullSafe(F.col(f"{alias}.region_code"))
+          & (index == F.col(f"{alias}.business_day_index"))
+          & (F.col(f"{alias}.is_business_day") == 1))
+    return _bring(facts, facts.join(lk, on, "left"), alias, prefix, {"cal_date": "date"})

@@ -48,6 +48,29 @@ def business_days_in_period(spark: SparkSession, root: str, fs: int = FISCAL_STA
                     "n_days", "n_weekend_days", "n_holiday_days", "n_business_days")
 
 
+def holiday_bridge_days(spark: SparkSession, root: str) -> DataFrame:
+    """Single business days squeezed between non-business days, one side a holiday.
+
+    These are the usual candidates for a collective day off ("bridge" days) in each
+    region's calendar of 2015..2030.  A window over each region's days (bounded by
+    the range) compares every day with its neighbours.
+    """
+    bd = build_bdays(read(spark, root, "holiday_rules"))
+    w = Window.partitionBy("region_code").orderBy("cal_date")
+
+    prev_h, prev_b = F.lag("holiday_name").over(w), F.lag("is_business_day").over(w)
+    next_h, next_b = F.lead("holiday_name").over(w), F.lead("is_business_day").over(w)
+    b = bd.select("region_code", "cal_date", "is_business_day",
+                  prev_h.alias("__ph"), prev_b.alias("__pb"),
+                  next_h.alias("__nh"), next_b.alias("__nb"))
+    bridge = ((F.col("is_business_day") == 1) & (F.col("__pb") == 0) & (F.col("__nb") == 0)
+              & (F.col("__ph").isNotNull() | F.col("__nh").isNotNull()))
+    return b.where(bridge).select(
+        "region_code", "cal_date", D.weekday_num(F.col("cal_date")).alias("weekday_num"),
+        F.coalesce(F.col("__ph"), F.lit("weekend")).alias("day_before"),
+        F.coalesce(F.col("__nh"), F.lit("weekend")).alias("day_after"))
+
+
 def _tickets(spark: SparkSession, root: str, cal: RegionalCalendar) -> DataFrame:
     t = read(spark, root, "work_tickets").withColumn("region", region_of())
     return t.withColumn("__reg", cal.calendar_region(F.col("region")))
@@ -252,3 +275,12 @@ open_ AS (SELECT d.cal_date, t.priority, count(*) AS n_open FROM days d JOIN t
 opened AS (SELECT o AS cal_date, priority, count(*) AS n FROM t GROUP BY ALL)
 SELECT x.cal_date, x.priority, x.n_open, coalesce(y.n, 0) AS n_opened_today
 FROM open_ x LEFT JOIN opened y USING (cal_date, priority)"""
+
+HOLIDAY_BRIDGE_DAYS_SQL = _BD + """
+, n AS (SELECT region_code, cal_date, is_business_day,
+               lag(holiday_name) OVER w AS ph, lag(is_business_day) OVER w AS pb,
+               lead(holiday_name) OVER w AS nh, lead(is_business_day) OVER w AS nb
+        FROM bdays WINDOW w AS (PARTITION BY region_code ORDER BY cal_date))
+SELECT region_code, cal_date, CAST(isodow(cal_date) AS INTEGER) AS weekday_num,
+       coalesce(ph, 'weekend') AS day_before, coalesce(nh, 'weekend') AS day_after
+FROM n WHERE is_business_day = 1 AND pb = 0 AND nb = 0 AND (ph IS NOT NULL OR nh IS NOT NULL)"""

@@ -215,6 +215,14 @@ def default_holiday_lookup(spark: SparkSession, first_year: int, last_year: int,
     return holiday_lookup(h, keys=("cal_date",))
 
 
+def holiday_calendar(spark: SparkSession, first_year: int, last_year: int,
+                     rules: DataFrame | None = None) -> DataFrame:
+    """Holidays of whole years ``first_year..last_year`` as (cal_date, holiday_name),
+    one row per occurrence; the built-in national rules unless ``rules`` is given."""
+    rules = default_rules(spark) if rules is None else rules
+    return all_holidays(rules, first_year, last_year).select("cal_date", "holiday_name")
+
+
 def holiday_collisions(regional: DataFrame) -> DataFrame:
     """Region and date pairs that carry two or more distinct holidays."""
     return (regional.groupBy("region_code", "cal_date")

@@ -104,6 +104,20 @@ def chronological(df: DataFrame, date_col: str = "cal_date") -> DataFrame:
     return df.orderBy(*keys)
 
 
+def order_by_label(df: DataFrame, *labels: str) -> DataFrame:
+    """Order by label columns through the key each one is annotated to sort by.
+
+    A label without a ``sort_by`` annotation (or not in the published schema)
+    sorts by itself.  Month names thus come in calendar order, not alphabetically.
+    """
+    keys = []
+    for label in labels:
+        meta = df.schema[label].metadata or {}
+        key = meta.get("sort_by") or SORT_BY.get(label)
+        keys.append(F.col(key) if key and key in df.columns else F.col(label))
+    return df.orderBy(*keys)
+
+
 def with_position(df: DataFrame, *order, name: str = "position") -> DataFrame:
     """Number rows 1..n in the given order, without a single-partition window.
 

@@ -301,3 +301,50 @@ SELECT y AS year_num, CAST(count(*) AS INTEGER) AS n_days,
        CAST(count(*) FILTER (WHERE isodow(d.cal_date) < 6 AND l.cal_date IS NULL) AS INTEGER)
          AS n_business_days
 FROM days d LEFT JOIN dlookup l ON l.cal_date = d.cal_date GROUP BY y"""
+
+
+_REFRESH_PARAMS = """
+p AS (
+  SELECT * FROM (
+    SELECT request_id,
+           CASE WHEN start_date IS NULL THEN DATE '2020-01-01'
+                WHEN regexp_matches(start_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                THEN try_strptime(start_date, '%Y-%m-%d')::DATE END AS s,
+           coalesce(as_of_date, DATE '2027-01-10') AS a,
+           coalesce(years_ahead, 5) AS n, coalesce(fiscal_start_month, 4) AS fs,
+           make_date(CAST(year(coalesce(as_of_date, DATE '2027-01-10')) + coalesce(years_ahead, 5)
+                     AS INTEGER), 12, 31) AS e,
+           target_table
+    FROM calendar_requests)
+  WHERE s IS NOT NULL AND target_table IS NOT NULL AND trim(target_table) <> '' AND n >= 0
+    AND fs BETWEEN 1 AND 12 AND s <= e
+  ORDER BY request_id LIMIT 1)"""
+
+REFRESH_CALENDAR_TABLE_SQL = "WITH " + _REFRESH_PARAMS.strip() + "," + Q.default_lookup_ctes(
+    "SELECT CAST(unnest(generate_series(year(s), year(e))) AS INTEGER) AS y FROM p") + f"""
+, days AS (SELECT CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS d FROM p)
+SELECT d AS cal_date, l.holiday_name, CASE WHEN l.holiday_name IS NULL THEN 0 ELSE 1 END AS is_holiday,
+       CAST(year(d) AS INTEGER) AS year_num, CAST(day(d) AS INTEGER) AS day_of_month,
+       CAST(month(d) AS INTEGER) AS month_num, {Q.MONTHS}[month(d)] AS month_name,
+       {Q.month_abbr('d')} AS month_abbr, {Q.ym_label('d')} AS year_month_label,
+       CAST(year(d) * 100 + month(d) AS INTEGER) AS year_month_key,
+       CAST(quarter(d) AS INTEGER) AS quarter_num, CAST(year(d) * 100 + quarter(d) AS INTEGER)
+         AS year_quarter_key, 'T' || quarter(d) || '-' || year(d) AS year_quarter_label,
+       CAST(isodow(d) AS INTEGER) AS weekday_num, {Q.WEEKDAYS}[isodow(d)] AS weekday_name,
+       substr({Q.WEEKDAYS}[isodow(d)], 1, 3) AS weekday_abbr, CAST(week(d) AS INTEGER) AS iso_week,
+       CAST(isoyear(d) AS INTEGER) AS iso_year, CAST(isoyear(d) * 100 + week(d) AS INTEGER) AS iso_week_key,
+       {Q.iso_label('d')} AS iso_week_label,
+       CASE WHEN isodow(d) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+       CASE WHEN l.holiday_name IS NULL AND isodow(d) < 6 THEN 1 ELSE 0 END AS is_business_day,
+       CASE WHEN d = p.a THEN 'Data atual' ELSE CAST(d AS VARCHAR) END AS rel_day,
+       CASE WHEN isoyear(d) * 100 + week(d) = isoyear(p.a) * 100 + week(p.a) THEN 'Semana atual'
+            ELSE {Q.iso_label('d')} END AS rel_week,
+       CASE WHEN year(d) = year(p.a) AND month(d) = month(p.a) THEN 'Mês atual'
+            ELSE {Q.ym_label('d')} END AS rel_month,
+       CASE WHEN year(d) = year(p.a) AND quarter(d) = quarter(p.a) THEN 'Trimestre atual'
+            ELSE 'T' || quarter(d) || '-' || year(d) END AS rel_quarter,
+       CASE WHEN year(d) = year(p.a) THEN 'Ano atual' ELSE CAST(year(d) AS VARCHAR) END AS rel_year,
+       {Q.fiscal_label('d', 'p.fs')} AS fiscal_year_label, {Q.fiscal_month('d', 'p.fs')} AS fiscal_month_num,
+       {Q.MONTHS}[month(d)] AS fiscal_month_name, {Q.month_abbr('d')} AS fiscal_month_abbr,
+       {Q.fiscal_quarter('d', 'p.fs')} AS fiscal_quarter_label
+FROM days CROSS JOIN p LEFT JOIN dlookup l ON l.cal_date = days.d"""

@@ -36,16 +36,16 @@ def iso_label(d: str) -> str:
     return f"'S' || lpad(CAST(week({d}) AS VARCHAR), 2, '0') || '-' || CAST(isoyear({d}) AS VARCHAR)"
 
 
-def fiscal_label(d: str, fs: int = 4) -> str:
+def fiscal_label(d: str, fs: int | str = 4) -> str:
     return (f"CASE WHEN month({d}) >= {fs} THEN year({d}) || '-' || (year({d}) + 1) "
             f"ELSE (year({d}) - 1) || '-' || year({d}) END")
 
 
-def fiscal_month(d: str, fs: int = 4) -> str:
+def fiscal_month(d: str, fs: int | str = 4) -> str:
     return f"CAST(((month({d}) - {fs} + 12) % 12) + 1 AS INTEGER)"
 
 
-def fiscal_quarter(d: str, fs: int = 4) -> str:
+def fiscal_quarter(d: str, fs: int | str = 4) -> str:
     return f"'T' || CAST((((month({d}) - {fs} + 12) % 12) + 3) // 3 AS VARCHAR)"
 
 

@@ -348,3 +348,47 @@ SELECT d AS cal_date, l.holiday_name, CASE WHEN l.holiday_name IS NULL THEN 0 EL
        {Q.MONTHS}[month(d)] AS fiscal_month_name, {Q.month_abbr('d')} AS fiscal_month_abbr,
        {Q.fiscal_quarter('d', 'p.fs')} AS fiscal_quarter_label
 FROM days CROSS JOIN p LEFT JOIN dlookup l ON l.cal_date = days.d"""
+
+_COMPAT_HOLIDAYS = """
+cyrs AS (SELECT CAST(unnest(generate_series(year(s), year(e))) AS INTEGER) AS y FROM p),
+ceaster AS (
+  SELECT y, CAST(DATE '1899-12-30' + CAST(7 * ceil(date_diff('day', DATE '1899-12-30', make_date(y, 4, 1))
+         / 7.0 + 0.14 * (((19 * (y % 19) - 7) % 30 + 30) % 30)) - 6 AS INTEGER) AS DATE) AS e
+  FROM cyrs),""" + Q.DEFAULT_RULES.strip() + """,
+ch AS (
+  SELECT make_date(y, month, day) AS cal_date, name FROM default_rules, cyrs WHERE month IS NOT NULL
+  UNION ALL
+  SELECT CAST(e + offset_days AS DATE), name FROM default_rules, ceaster WHERE offset_days IS NOT NULL)"""
+
+REFRESH_CALENDAR_COMPAT_SQL = "WITH " + _REFRESH_PARAMS.strip() + "," + _COMPAT_HOLIDAYS + f"""
+, days AS (SELECT CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS d FROM p),
+x AS (SELECT d, h.name AS holiday_name, CAST(dayofweek(d) + 1 AS INTEGER) AS wn FROM days
+      LEFT JOIN ch h ON h.cal_date = days.d)
+SELECT d AS cal_date, holiday_name, CASE WHEN holiday_name IS NULL THEN 0 ELSE 1 END AS is_holiday,
+       CAST(year(d) AS INTEGER) AS year_num, CAST(day(d) AS INTEGER) AS day_of_month,
+       CAST(month(d) AS INTEGER) AS month_num, {Q.MONTHS}[month(d)] AS month_name,
+       {Q.month_abbr('d')} AS month_abbr, {Q.ym_label('d')} AS year_month_label,
+       CAST(year(d) * 100 + month(d) AS INTEGER) AS year_month_key,
+       CAST(quarter(d) AS INTEGER) AS quarter_num, CAST(year(d) * 100 + quarter(d) AS INTEGER)
+         AS year_quarter_key, 'T' || quarter(d) || '-' || year(d) AS year_quarter_label,
+       wn AS weekday_num, {Q.WEEKDAYS}[wn] AS weekday_name, substr({Q.WEEKDAYS}[wn], 1, 3) AS weekday_abbr,
+       CAST(week(d) AS INTEGER) AS iso_week, CAST(isoyear(d) AS INTEGER) AS iso_year,
+       CAST(isoyear(d) * 100 + week(d) AS INTEGER) AS iso_week_key,
+       'S' || lpad(CAST(week(d) AS VARCHAR), 2, '0') || '-' || CAST(year(d) AS VARCHAR) AS iso_week_label,
+       CASE WHEN wn > 5 THEN 1 ELSE 0 END AS is_weekend,
+       CASE WHEN holiday_name IS NULL AND wn <= 5 THEN 1 ELSE 0 END AS is_business_day,
+       CASE WHEN d = p.a THEN 'Data atual' ELSE CAST(d AS VARCHAR) END AS rel_day,
+       CASE WHEN isoyear(d) * 100 + week(d) = isoyear(p.a) * 100 + week(p.a) THEN 'Semana atual'
+            ELSE 'S' || lpad(CAST(week(d) AS VARCHAR), 2, '0') || '-' || CAST(year(d) AS VARCHAR)
+            END AS rel_week,
+       CASE WHEN year(d) = year(p.a) AND month(d) = month(p.a) THEN 'Mês atual'
+            ELSE {Q.ym_label('d')} END AS rel_month,
+       CASE WHEN year(d) = year(p.a) AND quarter(d) = quarter(p.a) THEN 'Trimestre atual'
+            ELSE 'T' || quarter(d) || '-' || year(d) END AS rel_quarter,
+       CASE WHEN year(d) = year(p.a) THEN 'Ano atual' ELSE CAST(year(d) AS VARCHAR) END AS rel_year,
+       CASE WHEN month(d) >= p.fs THEN year(d) || '-' || (year(d) + 1)
+            ELSE (year(d) - 1) || '/' || year(d) END AS fiscal_year_label,
+       {Q.fiscal_month('d', 'p.fs')} AS fiscal_month_num,
+       {Q.MONTHS}[month(d)] AS fiscal_month_name, {Q.month_abbr('d')} AS fiscal_month_abbr,
+       {Q.fiscal_quarter('d', 'p.fs')} AS fiscal_quarter_label
+FROM x CROSS JOIN p"""

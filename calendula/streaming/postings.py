@@ -83,8 +83,9 @@ STATE_SCHEMA = T.StructType([
 def _contribution_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
                          ) -> Iterator[pd.DataFrame]:
     """Per posting: replace the counted version by the latest delivery, as deltas."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    latest = pdf.sort_values("ingested_at").iloc[-1]
+    parts = list(batches)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    latest = pdf.iloc[int(pdf["ingested_at"].to_numpy().argmax())]
     rows = []
     if state.exists:
         ing, region, day, counted, amount, brl = state.get

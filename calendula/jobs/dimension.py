@@ -22,7 +22,9 @@ from calendula.plans.dimension import (
     annotate, annotations_of, build_calendar, chronological, check_schema, with_position,
 )
 from calendula.sources.spine import date_spine as make_spine, spine_of
-from calendula.sources.tables import new_run_folder, read_table, table_path, write_table
+from calendula.sources.tables import (
+    new_run_folder, read_table, register_table, table_path, write_table,
+)
 from calendula.spec import CalendarSpec
 
 
@@ -187,10 +189,7 @@ def build_calendars_per_request(spark: SparkSession, root: str, run_date: dt.dat
                .agg(F.max_by("request_id", F.struct("requested_at", "request_id")).alias("rid"))
                .collect())
     for w in winners:
-        target = w["target_table"]
-        spark.sql(f"DROP TABLE IF EXISTS {target}")
-        spark.catalog.createTable(target, path=f"{folder}/calendars/request_id={w['rid']}",
-                                  source="parquet")
+        register_table(spark, w["target_table"], f"{folder}/calendars/request_id={w['rid']}")
     stored = spark.read.parquet(f"{folder}/calendars")
     return stored.withColumn("request_id", F.col("request_id").cast("bigint")).select(
         *cal.columns)

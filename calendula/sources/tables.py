@@ -99,6 +99,22 @@ def check_table_name(name: str | None) -> str:
     return name
 
 
+def _guard_replace(spark: SparkSession, name: str) -> None:
+    """Only external tables are replaced: dropping one removes the catalog entry and
+    leaves every file in place.  A managed table would lose its data, so it is left
+    alone and the write fails."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; refusing to replace it")
+
+
+def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
+    """Point catalog table ``name`` at existing files (an external table)."""
+    name = check_table_name(name)
+    _guard_replace(spark, name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source=fmt)
+
+
 def write_table(df: DataFrame, name: str, location: str, fmt: str = "parquet") -> None:
     """Replace catalog table ``name``, data and schema, with ``df``.
 
@@ -109,6 +125,7 @@ def write_table(df: DataFrame, name: str, location: str, fmt: str = "parquet") -
     same effect transactionally.
     """
     name = check_table_name(name)
+    _guard_replace(df.sparkSession, name)
     version = f"{location.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
     (df.write.format(fmt).mode("overwrite")
        .option("path", version)

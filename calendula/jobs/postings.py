@@ -198,8 +198,12 @@ def late_postings_by_period(spark: SparkSession, root: str, fs: int = FISCAL_STA
     """Deliveries that arrived after their fiscal month had closed, per fiscal month."""
     rules = read(spark, root, "holiday_rules")
     p = with_close_day(dedupe_rows(read(spark, root, "postings")), rules)
-    first = F.min("ingested_at").over(Window.partitionBy("posting_id"))
-    p = p.withColumn("is_correction", F.col("ingested_at") > first)
+    # First delivery per posting: a partial aggregate, joined back on the key (AQE
+    # splits the join if one posting holds a large share of the deliveries).
+    first = dedupe_rows(read(spark, root, "postings")).groupBy("posting_id").agg(
+        F.min("ingested_at").alias("__first"))
+    p = p.join(first, "posting_id").withColumn("is_correction",
+                                               F.col("ingested_at") > F.col("__first"))
     late = F.col("days_late") > 0
     d = F.col("posting_date")
     return p.groupBy(D.fiscal_year_label(d, fs).alias("fiscal_year_label"),
@@ -394,9 +398,10 @@ close AS (SELECT CAST(year(cal_date - INTERVAL 1 MONTH) * 100 + month(cal_date -
 
 LATE_POSTINGS_BY_PERIOD_SQL = _CLOSE + f"""
 , dd AS (SELECT DISTINCT * FROM postings),
-r AS (SELECT dd.*, CAST(posted_at AS DATE) AS d,
-             min(ingested_at) OVER (PARTITION BY posting_id) AS first_in
-      FROM dd WHERE CAST(posted_at AS DATE) BETWEEN DATE '2015-01-01' AND DATE '2030-12-31'),
+fi AS (SELECT posting_id, min(ingested_at) AS first_in FROM dd GROUP BY posting_id),
+r AS (SELECT dd.*, CAST(posted_at AS DATE) AS d, fi.first_in
+      FROM dd JOIN fi USING (posting_id)
+      WHERE CAST(posted_at AS DATE) BETWEEN DATE '2015-01-01' AND DATE '2030-12-31'),
 j AS (SELECT r.*, c.close_date, date_diff('day', c.close_date, CAST(ingested_at AS DATE)) AS late_days
       FROM r LEFT JOIN close c ON c.ym = year(r.d) * 100 + month(r.d))
 SELECT {Q.fiscal_label('d')} AS fiscal_year_label, {Q.fiscal_month('d')} AS fiscal_month_num,

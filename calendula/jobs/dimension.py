@@ -95,18 +95,21 @@ def check_calendar_schema(spark: SparkSession, root: str, name: str | None = Non
     return spark.createDataFrame(check_schema(stored.schema), schema)
 
 
+REQUEST_QUARANTINE_TABLE = "calendar_request_quarantine"
+
+
 def validate_calendar_requests(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
                                quarantine: str | None = None) -> DataFrame:
     """Per request whether it can be built and which issues prevent it.
 
-    Invalid requests are written with their issues to a quarantine folder.
+    Invalid requests are written with their issues to a quarantine table.
     """
     v = R.validate_requests(read(spark, root, "calendar_requests"),
                             read(spark, root, "locale_labels"), run_date)
     out = v.select("request_id", F.col("start").alias("start_date_parsed"),
                    F.col("end").alias("end_date"), "issues", "is_valid")
-    path = quarantine or new_run_folder(spark, "request_quarantine")
-    v.where(~F.col("is_valid")).write.mode("errorifexists").parquet(path)
+    write_table(v.where(~F.col("is_valid")).drop("start", "as_of", "end", "is_valid"),
+                quarantine or REQUEST_QUARANTINE_TABLE, new_run_folder(spark, "request_quarantine"))
     return out
 
 

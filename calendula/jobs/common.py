@@ -62,13 +62,27 @@ class RegionalCalendar:
         self.row_bound = self.n_regions * ((end - start).days + 1)
         self.broadcastable = self.row_bound <= BROADCAST_ROW_LIMIT
 
+        self._lookup: DataFrame | None = None
+        self._business_days: DataFrame | None = None
+
     def lookup(self) -> DataFrame:
+        if self._lookup is not None:
+            return self._lookup
         return regional_holiday_lookup(self.rules, self.start.year, self.end.year,
                                        regions=self.regions)
 
     def business_days(self) -> DataFrame:
+        if self._business_days is not None:
+            return self._business_days
         return regional_business_days(self.rules, self.start, self.end, self.regions)
 
+    def materialized(self) -> "RegionalCalendar":
+        """Compute the lookup and business days once and keep them in the shared
+        checkpoint folder, for jobs that join them in many separate Spark jobs."""
+        self._lookup = self.lookup().checkpoint()
+        self._business_days = self.business_days().checkpoint()
+        return self
+
     def calendar_region(self, region: Column) -> Column:
         """Region whose calendar applies: the region if rules name it, else national."""
         return known_region(region, self.rules, self.regions)

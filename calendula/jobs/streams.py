@@ -113,7 +113,7 @@ def resume_posting_enrichment(spark: SparkSession, root: str, location: str | No
     """
     table = LatestTable(spark, location or new_run_folder(spark, "resume_enrich"))
     rules = read(spark, root, "holiday_rules")
-    cal = RegionalCalendar(rules)
+    cal = RegionalCalendar(rules).materialized()
     cols = ("is_business_day", "holiday_name", "fiscal_year_label", "fiscal_quarter_label")
 
     def transform(batch: DataFrame) -> DataFrame:

@@ -53,9 +53,14 @@ class LatestTable:
             return None
 
     def _commit(self, kind: str, batch: str, path: str) -> None:
-        row = [(kind, batch, path, dt.datetime.now())]
-        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._log)
+        def q(v: str) -> str:
+            return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+        now = dt.datetime.now().isoformat(sep=" ")
+        row = self.spark.sql(
+            f"SELECT {q(kind)} AS kind, {q(batch)} AS batch, {q(path)} AS path, "
+            f"TIMESTAMP_NTZ {q(now)} AS committed_at")
+        row.write.mode("append").parquet(self._log)
 
     def last_batch(self) -> str | None:
         """Greatest committed batch key (batch keys sort in application order)."""

@@ -55,3 +55,30 @@ def test_fact_join_is_a_broadcast_and_keeps_rows(spark):
     assert out.count() == 1000
     assert out.where(F.col("d") < dt.date(2024, 1, 1)).where(
         F.col("is_business_day").isNotNull()).count() == 0
+
+
+def test_null_and_late_evening_facts(spark):
+    rows = [(None,), (dt.datetime(2024, 3, 29, 23, 59, 59),), (dt.datetime(2024, 3, 30, 0, 0),)]
+    facts = spark.createDataFrame(rows, "t timestamp_ntz")
+    lookup = default_holiday_lookup(spark, 2024, 2024)
+    out = attach_calendar(facts, "t", SPEC, lookup, ["holiday_name", "is_holiday",
+                                                     "is_business_day", "rel_day"]).collect()
+    by_t = {r.t: r for r in out}
+    assert len(out) == 3
+    assert (by_t[None].holiday_name, by_t[None].is_holiday, by_t[None].is_business_day) == (
+        None, None, None)
+    good_friday = by_t[dt.datetime(2024, 3, 29, 23, 59, 59)]
+    assert good_friday.cal_date == dt.date(2024, 3, 29)
+    assert good_friday.holiday_name == "Sexta-feira Santa" and good_friday.is_business_day == 0
+    assert by_t[dt.datetime(2024, 3, 30, 0, 0)].holiday_name is None
+
+
+def test_regional_lookup_matches_null_regions_to_national_rows(spark):
+    from calendula.operators.attach import with_holidays
+    lookup = spark.createDataFrame(
+        [(None, dt.date(2024, 1, 1), "Nacional"), ("R01", dt.date(2024, 1, 1), "Regional")],
+        "region_code string, cal_date date, holiday_name string")
+    facts = spark.createDataFrame([(None, dt.date(2024, 1, 1)), ("R01", dt.date(2024, 1, 1)),
+                                   ("R02", dt.date(2024, 1, 1))], "r string, d date")
+    got = {r.r: r.holiday_name for r in with_holidays(facts, "d", lookup, 10, "r").collect()}
+    assert got == {None: "Nacional", "R01": "Regional", "R02": None}

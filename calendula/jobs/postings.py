@@ -184,6 +184,20 @@ def month_close_days(rules: DataFrame, nth: int = 3) -> DataFrame:
         "close_date"))
 
 
+def month_close_calendar(spark: SparkSession, root: str, fs: int = FISCAL_START) -> DataFrame:
+    """The closing calendar of 2015..2030: per month its fiscal position, last day and
+    the day its books close (third national business day of the next month)."""
+    close = month_close_days(read(spark, root, "holiday_rules"))
+    first = F.to_date(F.concat(F.col("__ym").cast("string"), F.lit("01")), "yyyyMMdd")
+    return close.select(
+        F.col("__ym").cast("int").alias("year_month_key"),
+        D.fiscal_year_label(first, fs).alias("fiscal_year_label"),
+        D.fiscal_month_num(first, fs).alias("fiscal_month_num"),
+        F.last_day(first).alias("month_end"), "close_date",
+        F.datediff("close_date", F.last_day(first)).cast("int").alias("days_to_close")).where(
+        F.col("year_month_key") <= 203012)
+
+
 def with_close_day(postings: DataFrame, rules: DataFrame) -> DataFrame:
     """Add posting_date, close_date and days_late (ingested day minus close day)."""
     close = F.broadcast(month_close_days(rules))  # one row per month of the range
@@ -486,3 +500,11 @@ SELECT region, cal_date, n_postings,
        avg(n_postings) OVER (PARTITION BY region ORDER BY cal_date
                              ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS avg_20
 FROM days"""
+
+MONTH_CLOSE_CALENDAR_SQL = _CLOSE + f"""
+, m AS (SELECT ym, make_date(ym // 100, ym % 100, 1) AS first_day, close_date FROM close
+        WHERE ym <= 203012)
+SELECT ym AS year_month_key, {Q.fiscal_label('first_day')} AS fiscal_year_label,
+       {Q.fiscal_month('first_day')} AS fiscal_month_num, last_day(first_day) AS month_end,
+       close_date, CAST(date_diff('day', last_day(first_day), close_date) AS INTEGER) AS days_to_close
+FROM m"""

@@ -15,7 +15,7 @@ from calendula.operators.business_days import (
 )
 from calendula.operators.holidays import known_region, list_regions, regional_holiday_lookup
 from calendula.operators.postings import current_postings
-from calendula.sources.tables import read_input
+from calendula.sources.tables import checkpointed, read_input
 from calendula.spec import CalendarSpec
 
 # Reporting parameters shared by the posting and ticket jobs.
@@ -79,8 +79,8 @@ class RegionalCalendar:
     def materialized(self) -> "RegionalCalendar":
         """Compute the lookup and business days once and keep them in the shared
         checkpoint folder, for jobs that join them in many separate Spark jobs."""
-        self._lookup = self.lookup().checkpoint()
-        self._business_days = self.business_days().checkpoint()
+        self._lookup = checkpointed(self.lookup())
+        self._business_days = checkpointed(self.business_days())
         return self
 
     def calendar_region(self, region: Column) -> Column:

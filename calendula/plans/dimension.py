@@ -17,7 +17,7 @@ from calendula.operators.holidays import (
     all_holidays, default_holiday_lookup, default_rules,
 )
 from calendula.sources.spine import date_spine
-from calendula.sources.tables import read_table, write_table
+from calendula.sources.tables import checkpointed, read_table, write_table
 from calendula.spec import CALENDAR_COLUMNS, CALENDAR_SCHEMA, FOLDERS, SORT_BY, CalendarSpec
 
 
@@ -127,7 +127,7 @@ def with_position(df: DataFrame, *order, name: str = "position") -> DataFrame:
     count of the partitions before it: a window over one row per partition.
     """
     ordered = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint()
+    ordered = checkpointed(ordered)
     part = F.shiftright(F.col("__mid"), 33)
     counts = ordered.groupBy(part.alias("__p")).agg(F.count("*").alias("__n"))
     before = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)

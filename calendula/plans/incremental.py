@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,10 +48,13 @@ class LatestTable:
         return f"{self.location}/_commits"
 
     def commits(self) -> DataFrame | None:
+        """The commit log, or None before the first commit."""
         try:
             return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log)
-        except Exception:
-            return None
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
 
     def _commit(self, kind: str, batch: str, path: str) -> None:
         def q(v: str) -> str:

@@ -82,6 +82,18 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the session's shared checkpoint folder.
+
+    The folder is read from ``spark.checkpoint.dir``; when it was set on the session
+    after the context started, the context is pointed at it first.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(work_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing that exists is reused."""
     return f"{work_root(spark)}/calendula/{job}/run-{uuid.uuid4().hex}"

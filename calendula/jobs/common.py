@@ -30,9 +30,19 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_input(spark, root, name)
 
 
-def current(spark: SparkSession, root: str) -> DataFrame:
-    """Current postings: the latest delivery of each posting_id."""
-    return current_postings(read(spark, root, "postings"))
+def current(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Current postings: the latest delivery of each posting_id.
+
+    With ``columns`` only those (plus the key and arrival time) are carried through
+    the aggregate; the winning delivery is the same, and wide columns such as the
+    multi-kilobyte memo are not shuffled when a report does not use them.
+    """
+    p = read(spark, root, "postings")
+    if columns:
+        keep = ["posting_id", "ingested_at"] + [c for c in columns
+                                                if c not in ("posting_id", "ingested_at")]
+        p = p.select(*keep)
+    return current_postings(p)
 
 
 def region_of(c: str = "region_code") -> Column:

@@ -30,8 +30,8 @@ from calendula.sources.tables import SCHEMAS, new_run_folder
 from calendula.spec import CURRENT_DAY, CURRENT_MONTH, CURRENT_QUARTER, CURRENT_WEEK, CURRENT_YEAR
 
 
-def _current_in_range(spark: SparkSession, root: str) -> DataFrame:
-    p = current(spark, root).withColumn("posting_date", posting_day())
+def _current_in_range(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    p = current(spark, root, "posted_at", *columns).withColumn("posting_date", posting_day())
     return p.where(in_report_range(F.col("posting_date")))
 
 
@@ -70,7 +70,7 @@ def sort_labels_by_key(spark: SparkSession, root: str) -> DataFrame:
 def business_day_share_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Per region and month the postings on business days, weekends and holidays."""
     cal = RegionalCalendar(read(spark, root, "holiday_rules"))
-    p = with_workday_flags(_current_in_range(spark, root), cal)
+    p = with_workday_flags(_current_in_range(spark, root, "region_code"), cal)
     g = p.groupBy("region", D.year_month_key(F.col("posting_date")).alias("year_month_key")).agg(
         F.count("*").alias("n_postings"),
         F.sum("is_business_day").cast("bigint").alias("n_business_day"),
@@ -82,7 +82,8 @@ def business_day_share_by_month(spark: SparkSession, root: str) -> DataFrame:
 def holiday_postings_summary(spark: SparkSession, root: str) -> DataFrame:
     """Current postings and active entities on each regional holiday."""
     cal = RegionalCalendar(read(spark, root, "holiday_rules"))
-    p = current(spark, root).withColumn("posting_date", posting_day())
+    p = current(spark, root, "posted_at", "region_code", "entity_code", "currency",
+                "amount").withColumn("posting_date", posting_day())
     p = with_workday_flags(p, cal).where(F.col("is_holiday") == 1)
     return p.groupBy("region", "posting_date", "holiday_name").agg(
         F.count("*").alias("n_postings"),
@@ -92,7 +93,7 @@ def holiday_postings_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def weekday_profile_by_entity(spark: SparkSession, root: str) -> DataFrame:
     """Count and share of each entity's current postings per weekday."""
-    p = current(spark, root).where(F.col("posted_at").isNotNull())
+    p = current(spark, root, "posted_at", "entity_code").where(F.col("posted_at").isNotNull())
     d = posting_day()
     g = p.groupBy("entity_code", D.weekday_num(d).alias("weekday_num")).agg(
         F.count("*").alias("n_postings"))
@@ -104,7 +105,7 @@ def weekday_profile_by_entity(spark: SparkSession, root: str) -> DataFrame:
 
 def iso_week_totals(spark: SparkSession, root: str) -> DataFrame:
     """Current postings and amounts per ISO week and currency."""
-    p = _current_in_range(spark, root)
+    p = _current_in_range(spark, root, "currency", "amount")
     d = F.col("posting_date")
     return p.groupBy(D.iso_week_key(d).alias("iso_week_key"),
                      D.iso_week_label(d).alias("iso_week_label"),
@@ -116,7 +117,8 @@ def iso_week_totals(spark: SparkSession, root: str) -> DataFrame:
 def current_period_totals(spark: SparkSession, root: str, as_of: dt.date = AS_OF
                           ) -> DataFrame:
     """Each entity's totals for the current day, week, month, quarter and year."""
-    p = current(spark, root).where(F.col("posted_at").isNotNull())
+    p = current(spark, root, "posted_at", "entity_code", "amount", "currency").where(
+        F.col("posted_at").isNotNull())
     d = posting_day()
     periods = F.array(
         F.when(D.rel_day(d, as_of) == CURRENT_DAY, F.lit("day")),
@@ -132,7 +134,7 @@ def current_period_totals(spark: SparkSession, root: str, as_of: dt.date = AS_OF
 
 def month_vs_prior_year(spark: SparkSession, root: str) -> DataFrame:
     """Monthly totals per currency against the same month a year earlier."""
-    p = _current_in_range(spark, root).where(F.col("amount").isNotNull())
+    p = _current_in_range(spark, root, "amount", "currency").where(F.col("amount").isNotNull())
     m = p.groupBy(D.year_month_key(F.col("posting_date")).alias("year_month_key"),
                   _cur().alias("currency")).agg(
         F.count("*").alias("n_postings"), F.sum("amount").alias("amount_total"))
@@ -148,7 +150,8 @@ def month_vs_prior_year(spark: SparkSession, root: str) -> DataFrame:
 def fiscal_ytd_running_totals(spark: SparkSession, root: str, fs: int = FISCAL_START
                               ) -> DataFrame:
     """Fiscal year-to-date running totals per entity and currency."""
-    p = _current_in_range(spark, root).where(F.col("amount").isNotNull())
+    p = _current_in_range(spark, root, "entity_code", "amount", "currency").where(
+        F.col("amount").isNotNull())
     d = F.col("posting_date")
     m = p.groupBy("entity_code", _cur().alias("currency"),
                   D.fiscal_year_label(d, fs).alias("fiscal_year_label"),
@@ -162,7 +165,7 @@ def fiscal_ytd_running_totals(spark: SparkSession, root: str, fs: int = FISCAL_S
 def postings_by_fiscal_quarter(spark: SparkSession, root: str) -> DataFrame:
     """Current postings per entity, fiscal quarter and currency, with business-day counts."""
     cal = RegionalCalendar(read(spark, root, "holiday_rules"))
-    p = current(spark, root)
+    p = current(spark, root, "posted_at", "region_code", "entity_code", "currency", "amount")
     p = enrich(p, cal, columns=("fiscal_year_label", "fiscal_quarter_label", "is_business_day"))
     p = p.where(in_report_range(F.col("posting_date")))
     return p.groupBy("entity_code", "fiscal_year_label", "fiscal_quarter_label",
@@ -232,7 +235,8 @@ def next_business_day_roll(spark: SparkSession, root: str) -> DataFrame:
     """Value dates rolled forward to the region's next business day, with the lag."""
     cal = RegionalCalendar(read(spark, root, "holiday_rules"))
     bd = cal.business_days()
-    p = current(spark, root).select("posting_id", "region_code", "posted_at", "value_date")
+    p = current(spark, root, "region_code", "posted_at", "value_date").select(
+        "posting_id", "region_code", "posted_at", "value_date")
     p = p.withColumn("__reg", cal.calendar_region(region_of()))
     p = join_day(p, bd, cal.row_bound, F.col("__reg"), F.col("value_date"), "v_")
     p = join_day(p, bd, cal.row_bound, F.col("__reg"), posting_day(), "p_")
@@ -251,7 +255,7 @@ def business_day_of_month_profile(spark: SparkSession, root: str) -> DataFrame:
     nth = nth_business_day_of_month(cal.business_days()).select(
         F.col("region_code").alias("__r"), F.col("cal_date").alias("__d"), "bd_of_month",
         "bd_from_end")
-    p = _current_in_range(spark, root).withColumn("region", region_of())
+    p = _current_in_range(spark, root, "region_code").withColumn("region", region_of())
     p = p.withColumn("__reg", cal.calendar_region(F.col("region")))
     nth = F.broadcast(nth) if cal.broadcastable else nth
     p = p.join(nth, F.col("__reg").eqNullSafe(F.col("__r"))
@@ -266,7 +270,8 @@ def idle_business_days_by_entity(spark: SparkSession, root: str) -> DataFrame:
     """Business days without postings inside each entity's active span."""
     cal = RegionalCalendar(read(spark, root, "holiday_rules"))
     bd = cal.business_days()
-    p = _current_in_range(spark, root).withColumn("region", region_of())
+    p = _current_in_range(spark, root, "region_code", "entity_code").withColumn(
+        "region", region_of())
     # Entity region: its most frequent region, ties to the smallest code, null last.
     counts = p.groupBy("entity_code", "region").agg(F.count("*").alias("n"))
     order = F.struct(-F.col("n"), F.col("region").isNull(), F.col("region"))
@@ -302,7 +307,7 @@ def rolling_business_day_average(spark: SparkSession, root: str,
     cal = RegionalCalendar(read(spark, root, "holiday_rules"))
     bd = cal.business_days().where((F.col("is_business_day") == 1)
                                    & F.col("cal_date").between(F.lit(start), F.lit(end)))
-    p = current(spark, root).withColumn("posting_date", posting_day()).where(
+    p = current(spark, root, "posted_at", "region_code").withColumn("posting_date", posting_day()).where(
         F.col("posting_date").between(F.lit(start), F.lit(end)))
     daily = p.groupBy(region_of().alias("__r"), F.col("posting_date").alias("__d")).agg(
         F.count("*").alias("n_postings"))

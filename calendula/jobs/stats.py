@@ -26,8 +26,8 @@ from calendula.operators.business_days import nth_business_day_of_month
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _current_in_range(spark: SparkSession, root: str) -> DataFrame:
-    p = current(spark, root).withColumn("posting_date", posting_day())
+def _current_in_range(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    p = current(spark, root, "posted_at", *columns).withColumn("posting_date", posting_day())
     return p.where(in_report_range(F.col("posting_date")))
 
 
@@ -40,7 +40,7 @@ def approx_distinct_entities_by_fiscal_month(spark: SparkSession, root: str,
     HyperLogLog++ estimate instead; note that HLL++ keeps a per-group error only on
     average, and at rsd 1% single small groups were seen off by 10%.
     """
-    p = _current_in_range(spark, root)
+    p = _current_in_range(spark, root, "region_code", "entity_code")
     d = F.col("posting_date")
     n_entities = (F.count_distinct("entity_code") if rsd is None
                   else F.approx_count_distinct("entity_code", rsd))
@@ -54,8 +54,9 @@ def approx_distinct_entities_by_fiscal_month(spark: SparkSession, root: str,
 def approx_amount_quantiles_by_weekday(spark: SparkSession, root: str,
                                        accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile BRL amounts per weekday (rank error <= n/accuracy)."""
-    p = current(spark, root).where(F.col("amount").isNotNull() & F.col("posted_at").isNotNull()
-                                   & (upper_code(F.col("currency")) == "BRL"))
+    p = current(spark, root, "posted_at", "amount", "currency").where(
+        F.col("amount").isNotNull() & F.col("posted_at").isNotNull()
+        & (upper_code(F.col("currency")) == "BRL"))
     q = p.groupBy(D.weekday_num(posting_day()).alias("weekday_num")).agg(
         F.count("*").alias("n"),
         F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy).alias("q"))
@@ -139,8 +140,8 @@ def _solve(row: dict, terms: list[str]) -> np.ndarray:
 
 def _daily_counts(spark: SparkSession, root: str, start: dt.date, end: dt.date,
                   by_region: bool) -> DataFrame:
-    p = current(spark, root).withColumn("posting_date", posting_day()).where(
-        F.col("posting_date").between(F.lit(start), F.lit(end)))
+    p = current(spark, root, "posted_at", "region_code").withColumn(
+        "posting_date", posting_day()).where(F.col("posting_date").between(F.lit(start), F.lit(end)))
     keys = [region_of().alias("region")] if by_region else []
     return p.groupBy(*keys, F.col("posting_date").alias("cal_date")).agg(
         F.count("*").alias("y"))

@@ -214,11 +214,15 @@ def late_postings_by_period(spark: SparkSession, root: str, fs: int = FISCAL_STA
                             ) -> DataFrame:
     """Deliveries that arrived after their fiscal month had closed, per fiscal month."""
     rules = read(spark, root, "holiday_rules")
-    p = with_close_day(dedupe_rows(read(spark, root, "postings")), rules)
+    # Deliveries equal in (posting_id, ingested_at) are copies of one row, so
+    # distinct narrow rows are exactly the distinct deliveries; the wide memo column
+    # never enters the shuffle.
+    deliveries = dedupe_rows(read(spark, root, "postings").select(
+        "posting_id", "ingested_at", "posted_at"))
+    p = with_close_day(deliveries, rules)
     # First delivery per posting: a partial aggregate, joined back on the key (AQE
     # splits the join if one posting holds a large share of the deliveries).
-    first = dedupe_rows(read(spark, root, "postings")).groupBy("posting_id").agg(
-        F.min("ingested_at").alias("__first"))
+    first = deliveries.groupBy("posting_id").agg(F.min("ingested_at").alias("__first"))
     p = p.join(first, "posting_id").withColumn("is_correction",
                                                F.col("ingested_at") > F.col("__first"))
     late = F.col("days_late") > 0

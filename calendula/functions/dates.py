@@ -261,7 +261,7 @@ _COMPAT_EPOCH = dt.date(1899, 12, 30)
 
 
 def compat_easter_sunday(y: Column) -> Column:
-    """Easter as the older job computed it: ``epoch + 7*ceil(s/7 + 0.14k) - 6``.
+    """Easter by the legacy rule: ``epoch + 7*ceil(s/7 + 0.14k) - 6``.
 
     ``s`` is the day number of 1 April counted from 1899-12-30 and
     ``k = (19 * (y mod 19) - 7) mod 30``.  The ceiling is done in integers:

@@ -68,7 +68,8 @@ def refresh_calendar_table(spark: SparkSession, root: str, request_id: int | Non
 
 def refresh_calendar_compat(spark: SparkSession, root: str, request_id: int | None = None,
                             run_date: dt.date = RUN_DATE) -> DataFrame:
-    """The same dimension as the older job built it, faults included."""
+    """The same dimension with the legacy rules, faults included, to rebuild and compare
+    an existing table."""
     return refresh_calendar_table(spark, root, request_id, run_date, compat=True)
 
 

@@ -148,7 +148,7 @@ class CalendarSpec:
     """Parameters of one calendar build.
 
     ``end`` is 31 December of ``as_of.year + years_ahead`` unless given explicitly.
-    ``compat`` reproduces the older job's output, faults included (weekday numbers
+    ``compat`` reproduces legacy calendar tables, faults included (weekday numbers
     with Sunday = 1, its Easter rule, one row per holiday, week labels with the
     calendar year, fiscal labels with '/' before the fiscal start month).
     """

@@ -13,7 +13,7 @@ from calendula.plans.dimension import build_calendar
 from calendula.sources.tables import SCHEMAS
 from calendula.spec import CalendarSpec
 
-# Compat Easter dates worked by hand from the older job's rule.
+# Legacy-rule Easter dates worked out by hand from the formula.
 COMPAT_EASTER = {1995: "04-23", 1996: "04-07", 1997: "03-30", 1998: "04-19", 1999: "04-04",
                  2000: "04-23", 2001: "04-15", 2020: "04-12", 2021: "04-04", 2022: "04-24",
                  2023: "04-09", 2024: "03-31", 2025: "04-20", 2026: "04-12", 2027: "03-28",

@@ -138,29 +138,26 @@ def read_calendar_sorted(spark: SparkSession, root: str, name: str | None = None
         "position", "cal_date", "holiday_name", "is_business_day")
 
 
-def build_calendars_per_request(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
-                                location: str | None = None) -> DataFrame:
-    """One dimension per valid request, with its region, locale and fiscal start.
+def request_calendars(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE
+                      ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(validated requests, valid requests, calendar rows of every valid request).
 
-    All calendars are computed by one job and written once, partitioned by
-    request; each target table then points at its request's folder.  A rerun
-    writes a fresh folder and repoints every target to equal content.
+    Each valid request explodes into its own days; holidays of its region come by
+    one broadcast join (bounded by regions x days of the requests' span) and month
+    and weekday names of its locale by a join with the label table.
     """
     requests = read(spark, root, "calendar_requests")
     rules = read(spark, root, "holiday_rules")
     labels = R.clean_labels(read(spark, root, "locale_labels"))
     v = R.validate_requests(requests, read(spark, root, "locale_labels"), run_date)
     regions = list_regions(rules)
-    folder = location or new_run_folder(spark, "request_calendars")
-    v.where(~F.col("is_valid")).select("request_id", "issues").write.mode(
-        "errorifexists").parquet(f"{folder}/quarantine")
     valid = v.where("is_valid").select(
         "request_id", "start", "end", "as_of", "fiscal_start_month", "requested_at",
         strip(F.col("target_table")).alias("target_table"),
         strip(F.col("locale")).alias("locale"),
         known_region(upper_code(F.col("region_code")), rules, regions).alias("cal_region"))
     days = valid.withColumn("cal_date", F.explode(R.spine_between(F.col("start"), F.col("end"))))
-    lo, hi = days.select(F.min("cal_date"), F.max("cal_date")).first()
+    lo, hi = valid.select(F.min("start"), F.max("end")).first()
     if lo is None:
         raise ValueError("no valid calendar request")
     lookup = regional_holiday_lookup(rules, lo.year, hi.year, regions=regions).select(
@@ -187,6 +184,21 @@ def build_calendars_per_request(spark: SparkSession, root: str, run_date: dt.dat
         D.rel_day(d, F.col("as_of")).alias("rel_day"),
         D.rel_month(d, F.col("as_of"), label=F.concat(month_abbr, F.lit("/"),
                                                       F.date_format(d, "yy"))).alias("rel_month"))
+    return v, valid, cal
+
+
+def build_calendars_per_request(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
+                                location: str | None = None) -> DataFrame:
+    """One dimension per valid request, with its region, locale and fiscal start.
+
+    All calendars are computed by one job and written once, partitioned by
+    request; each target table then points at its request's folder.  A rerun
+    writes a fresh folder and repoints every target to equal content.
+    """
+    v, valid, cal = request_calendars(spark, root, run_date)
+    folder = location or new_run_folder(spark, "request_calendars")
+    v.where(~F.col("is_valid")).select("request_id", "issues").write.mode(
+        "errorifexists").parquet(f"{folder}/quarantine")
     cal.write.mode("errorifexists").partitionBy("request_id").parquet(f"{folder}/calendars")
     # The latest request for a target wins; every target gets one folder.
     winners = (valid.groupBy("target_table")
@@ -199,6 +211,18 @@ def build_calendars_per_request(spark: SparkSession, root: str, run_date: dt.dat
         *cal.columns)
 
 
+def fiscal_periods_by_request(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE
+                              ) -> DataFrame:
+    """The fiscal months each valid calendar request covers, with their span and
+    business days in the request's region: one row per request and fiscal month."""
+    _, _, cal = request_calendars(spark, root, run_date)
+    return cal.groupBy("request_id", "fiscal_year_label", "fiscal_month_num").agg(
+        F.min("cal_date").alias("first_day"), F.max("cal_date").alias("last_day"),
+        F.count("*").cast("int").alias("n_days"),
+        F.sum("is_business_day").cast("int").alias("n_business_days"),
+        F.sum("is_holiday").cast("int").alias("n_holidays"))
+
+
 def localized_calendar_names(spark: SparkSession, root: str,
                              start: dt.date = dt.date(2024, 1, 1),
                              end: dt.date = dt.date(2024, 12, 31)) -> DataFrame:

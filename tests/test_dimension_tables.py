@@ -113,3 +113,15 @@ def test_checks_on_the_legacy_table(spark, sf001):
     assert key == {"null", "duplicate", "missing"}
     labels = {(r.column_name, r.label) for r in checks.check_sort_keys(spark, sf001).collect()}
     assert ("iso_week_label", "S01-2025") in labels
+
+
+def test_fiscal_periods_add_up_to_each_request(spark, sf001):
+    periods = dimension.fiscal_periods_by_request(spark, sf001)
+    per_request = {r.request_id: r.n for r in periods.groupBy("request_id").agg(
+        F.sum("n_days").alias("n")).collect()}
+    spine = {r.request_id: r["count"] for r in dimension.rolling_spine(spark, sf001)
+             .groupBy("request_id").count().collect()}
+    assert per_request and all(spine[k] == n for k, n in per_request.items())
+    assert periods.where(F.col("n_business_days") > F.col("n_days")).count() == 0
+    assert periods.groupBy("request_id", "fiscal_year_label", "fiscal_month_num").count().where(
+        "count > 1").count() == 0

@@ -10,7 +10,7 @@ The most used entry points are re-exported here::
 """
 
 from calendula.operators.attach import attach_calendar, calendar_attributes, with_holidays
-from calendula.operators.business_days import regional_business_days
+from calendula.operators.business_days import regional_business_days, with_business_days_between
 from calendula.operators.checks import check_date_key, check_sort_keys
 from calendula.operators.holidays import (
     all_holidays, default_holiday_lookup, fixed_holidays, holiday_lookup, moveable_holidays,
@@ -28,5 +28,6 @@ __all__ = [
     "with_civil", "with_week", "with_workdays", "with_relative", "with_fiscal",
     "fixed_holidays", "moveable_holidays", "all_holidays", "regional_holiday_calendar",
     "holiday_lookup", "regional_holiday_lookup", "default_holiday_lookup",
-    "regional_business_days", "check_date_key", "check_sort_keys",
+    "regional_business_days", "with_business_days_between", "check_date_key",
+    "check_sort_keys",
 ]

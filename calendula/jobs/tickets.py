@@ -11,7 +11,7 @@ from calendula.functions import dates as D
 from calendula.functions.text import upper_code
 from calendula.jobs import sql_common as Q
 from calendula.jobs.common import AS_OF, FISCAL_START, RegionalCalendar, read, region_of
-from calendula.operators.business_days import join_day, join_index
+from calendula.operators.business_days import join_day, join_index, with_business_days_between
 from calendula.operators.business_days import nth_business_day_of_month as number_in_month
 from calendula.operators.business_days import regional_business_days as build_bdays
 
@@ -82,13 +82,13 @@ def ticket_business_days_elapsed(spark: SparkSession, root: str) -> DataFrame:
     bd = cal.business_days()
     t = _tickets(spark, root, cal)
     reg = F.col("__reg")
-    t = join_day(t, bd, cal.row_bound, reg, F.to_date("opened_at"), "o_")
-    t = join_day(t, bd, cal.row_bound, reg, F.to_date("closed_at"), "c_")
-    t = join_day(t, bd, cal.row_bound, reg, F.to_date("first_response_at"), "r_")
+    t = with_business_days_between(t, bd, cal.row_bound, reg, F.col("opened_at"),
+                                   F.col("closed_at"), "__close", "__c")
+    t = with_business_days_between(t, bd, cal.row_bound, reg, F.col("opened_at"),
+                                   F.col("first_response_at"), "__resp", "__r")
     before = F.col("closed_at") < F.col("opened_at")
-    to_close = F.when(~before, F.col("c_bdi") - F.col("o_bdi"))
-    to_resp = F.when(F.col("first_response_at") >= F.col("opened_at"),
-                     F.col("r_bdi") - F.col("o_bdi"))
+    to_close = F.when(~before, F.col("__close"))
+    to_resp = F.when(F.col("first_response_at") >= F.col("opened_at"), F.col("__resp"))
     return t.select("ticket_id", "region", to_resp.cast("int").alias("days_to_response"),
                     to_close.cast("int").alias("days_to_close"),
                     before.alias("closed_before_open"))

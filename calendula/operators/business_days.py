@@ -112,3 +112,18 @@ def join_index(facts: DataFrame, bdays: DataFrame, row_bound: int, region: Colum
           & (index == F.col(f"{alias}.business_day_index"))
           & (F.col(f"{alias}.is_business_day") == 1))
     return _bring(facts, facts.join(lk, on, "left"), alias, prefix, {"cal_date": "date"})
+
+
+def with_business_days_between(facts: DataFrame, bdays: DataFrame, row_bound: int,
+                               region: Column, start: Column, end: Column, out: str,
+                               prefix: str = "__bb") -> DataFrame:
+    """Add ``out``: business days d of the region with start day < d <= end day.
+
+    Both days come from one shared broadcast of the region's business-day index, so
+    the count is a difference of two indices; it is null when either date is null
+    or outside the calendar, and negative when ``end`` is before ``start``.
+    """
+    f = join_day(facts, bdays, row_bound, region, F.to_date(start), f"{prefix}s_")
+    f = join_day(f, bdays, row_bound, region, F.to_date(end), f"{prefix}e_")
+    return f.withColumn(out, (F.col(f"{prefix}e_bdi") - F.col(f"{prefix}s_bdi")).cast("int")).drop(
+        f"{prefix}s_is_bd", f"{prefix}s_bdi", f"{prefix}e_is_bd", f"{prefix}e_bdi")

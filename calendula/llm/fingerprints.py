@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calendula.llm.shingles import shingle_hashes
+from calendula.llm.shingles import distinct, shingle_hashes
 
 SIZE = 128
 _SPACE = 2.0 ** 48
@@ -26,7 +26,7 @@ _SPACE = 2.0 ** 48
 
 def sketch(text: str | None, size: int = SIZE, width: int = 5) -> np.ndarray:
     """The ``size`` smallest distinct shingle hashes of a text; none for a text without words."""
-    return np.unique(shingle_hashes(text, width) >> np.uint64(16))[:size]
+    return distinct((shingle_hashes(text, width) >> np.uint64(16))[:2 * size])[:size]
 
 
 def to_text(hashes: np.ndarray) -> str:
@@ -41,7 +41,7 @@ def from_text(fingerprint: str) -> np.ndarray:
 
 def merge(sketches: list[np.ndarray], size: int = SIZE) -> np.ndarray:
     """The sketch of the union of the sketched sets."""
-    return np.unique(np.concatenate(sketches))[:size] if sketches else np.empty(0, np.uint64)
+    return distinct(np.concatenate(sketches))[:size] if sketches else np.empty(0, np.uint64)
 
 
 def resemblance(a: np.ndarray, b: np.ndarray, size: int = SIZE) -> float:

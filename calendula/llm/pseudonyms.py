@@ -30,7 +30,7 @@ PATTERNS = {
     "day_date": r"[0-9]{2}([./])[0-9]{2}\1[0-9]{4}" + _END,
     "social": r"[0-9]{3}-[0-9]{2}-[0-9]{4}" + _END,
     "phone": r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}" + _END,
-    "card": r"[0-9](?:[ -]?[0-9]){12,18}" + _END,
+    "card": r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{1,3})?|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})" + _END,
 }
 FOUND = r"(?<![\p{L}\p{N}])(?:" + "|".join(PATTERNS.values()) + ")"
 

@@ -9,13 +9,22 @@ machines, processes and runs.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 
 _SPACE = re.compile(rb"[\x20\x09-\x0d]")
 _SEGMENT = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C55)
-_POWERS = np.cumprod(np.concatenate([[np.uint64(1)], np.full((1 << 12) - 1, _BASE)]))
+_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C55, -1, 1 << 64))
+_IN_WORD = np.ones(258, bool)
+_IN_WORD[[9, 10, 11, 12, 13, 32]] = False
+
+
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse modulo 2 ** 64."""
+    return tuple(np.cumprod(np.concatenate([[np.uint64(1)], np.full(size, b)])) for b in (_BASE, _BASE_INVERSE))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -25,23 +34,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(n: int) -> np.ndarray:
-    if n <= len(_POWERS):
-        return _POWERS
-    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(n - 1, _BASE)]))
-
-
 def _segment_words(data: bytes) -> np.ndarray:
+    """Each word's bytes as digits of a number in the base, modulo 2 ** 64, from running sums."""
     raw = np.frombuffer(data, np.uint8)
-    in_word = (raw != 32) & ((raw - np.uint8(9)) > 4)
-    edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+    in_word = np.zeros(len(raw) + 2, bool)
+    np.take(_IN_WORD, raw, out=in_word[1:-1], mode="clip")
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     if not len(edges):
         return np.empty(0, np.uint64)
-    lengths = edges[1::2] - edges[::2]
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
-    values = (raw[in_word].astype(np.uint64) + np.uint64(1)) * _powers(int(lengths.max()))[place]
-    return mix(np.add.reduceat(values, first))
+    power, inverse = _powers(1 << max(16, len(raw).bit_length()))
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum((raw + np.uint64(1)) * power[:len(raw)], out=sums[1:])
+    ends = sums[edges]
+    return mix((ends[1::2] - ends[::2]) * inverse[edges[::2]])
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -65,4 +78,4 @@ def shingle_hashes(text: str | None, width: int = 5) -> np.ndarray:
     total = np.full(len(words) - span + 1, np.uint64(span))
     for k in range(span):
         total = total * _BASE + words[k:len(words) - span + 1 + k]
-    return np.unique(mix(total))
+    return distinct(mix(total))

@@ -31,7 +31,7 @@ from calendula.llm.storage import stored
 PERCENT = 80
 FREQUENT = 16
 MOST_FREQUENT = 2_000_000
-COUNTED = 0.4
+COUNTED = 0.3
 CLUSTER_SHINGLES = 2_000_000
 _FLUSH = 2_000_000
 
@@ -239,18 +239,19 @@ def set_links(docs: DataFrame, met: DataFrame, sets: DataFrame, width: int = 5,
     many = met.groupBy("cluster").agg(F.ceil(F.sum("size") / CLUSTER_SHINGLES).cast("int").alias("blocks"))
     rows = met.join(many, "cluster").withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id")
+    places = rows.groupBy("set_id").agg(F.collect_list(F.struct("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))).alias("places"))
     holders = sets.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id")).alias("holder")).select("set_id", "holder.doc_id")
-    wanted = met.select("set_id").distinct().join(holders, "set_id")
+    wanted = places.join(holders, "set_id")
 
     def again(batches):
+        """The sets of the documents that hold them, made anew; others of the same doc_id are passed over."""
         for batch in batches:
-            made = [shingle_hashes(t, width) for t in batch.column(1).to_pylist()]
-            same = np.array([_set_id(s) == w for s, w in zip(made, batch.column(0).to_pylist())], bool)
-            yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(same)), pa.array([s.tobytes() for s, k in zip(made, same) if k], pa.binary())], ["set_id", "shingles"])
+            made = [shingle_hashes(t, width) for t in batch.column(2).to_pylist()]
+            same = pa.array([_set_id(s) == w for s, w in zip(made, batch.column(0).to_pylist())], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([s.tobytes() for s in made], pa.binary())], ["set_id", "places", "shingles"]).filter(same)
 
-    texts = docs.select(F.col("doc_id").alias("d"), "text").join(wanted, F.col("d").eqNullSafe(F.col("doc_id"))).select("set_id", "text")
-    held = texts.mapInArrow(again, "set_id long, shingles binary").dropDuplicates(["set_id"])
+    texts = docs.select(F.col("doc_id").alias("d"), "text").join(wanted, F.col("d").eqNullSafe(F.col("doc_id"))).select("set_id", "places", "text")
+    held = texts.mapInArrow(again, texts.select("set_id", "places", F.lit(b"").alias("shingles")).schema)
 
     def compare(batches):
         for _, group in groupby(_texts(batches), key=lambda r: r[:3]):
@@ -260,7 +261,7 @@ def set_links(docs: DataFrame, met: DataFrame, sets: DataFrame, width: int = 5,
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
 
-    keyed = rows.join(held, "set_id").select("cluster", "i", "j", "set_id", "shingles")
+    keyed = held.select("set_id", "shingles", F.explode("places").alias("place")).select("place.*", "set_id", "shingles")
     return keyed.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j").mapInArrow(compare, "a long, b long")
 
 

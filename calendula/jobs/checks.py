@@ -14,7 +14,7 @@ from calendula.operators.business_days import RANGE_END, RANGE_START
 from calendula.operators.holidays import regional_holiday_lookup
 from calendula.operators.postings import quarantine_reasons
 from calendula.plans.dimension import build_calendar
-from calendula.sources.tables import new_run_folder
+from calendula.sources.tables import new_run_folder, register_table
 from calendula.spec import CalendarSpec
 
 # Label columns of a published table and the key each must sort by.
@@ -62,13 +62,17 @@ def check_fact_date_coverage(spark: SparkSession, root: str, start: dt.date = RA
     return out
 
 
-def quarantine_postings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Reasons per posting row; clean and quarantined rows go to separate tables."""
+def quarantine_postings(spark: SparkSession, root: str, out: str | None = None,
+                        clean: str = "postings_clean", quarantine: str = "postings_quarantine"
+                        ) -> DataFrame:
+    """Reasons per posting row; clean and quarantined rows go to the tables so named."""
     checked = quarantine_reasons(read(spark, root, "postings"), RANGE_START, RANGE_END)
     folder = out or new_run_folder(spark, "posting_quarantine")
     checked.write.mode("errorifexists").partitionBy("is_quarantined").parquet(folder)
     # One pass writes both tables: is_quarantined=false holds the clean rows and
     # is_quarantined=true the quarantined ones with their reasons.
+    register_table(spark, clean, f"{folder}/is_quarantined=false")
+    register_table(spark, quarantine, f"{folder}/is_quarantined=true")
     stored = spark.read.parquet(folder)
     return stored.select("posting_id", "ingested_at", "currency_norm", "reasons",
                          F.col("is_quarantined").cast("boolean").alias("is_quarantined"))

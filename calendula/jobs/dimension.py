@@ -23,7 +23,7 @@ from calendula.plans.dimension import (
 )
 from calendula.sources.spine import date_spine as make_spine, spine_of
 from calendula.sources.tables import (
-    new_run_folder, read_table, register_table, table_path, write_table,
+    check_table_name, new_run_folder, read_table, register_table, table_path, write_table,
 )
 from calendula.spec import CalendarSpec
 
@@ -204,6 +204,8 @@ def build_calendars_per_request(spark: SparkSession, root: str, run_date: dt.dat
     winners = (valid.groupBy("target_table")
                .agg(F.max_by("request_id", F.struct("requested_at", "request_id")).alias("rid"))
                .collect())
+    for w in winners:  # all names first: one bad name must not leave half the targets changed
+        check_table_name(w["target_table"])
     for w in winners:
         register_table(spark, w["target_table"], f"{folder}/calendars/request_id={w['rid']}")
     stored = spark.read.parquet(f"{folder}/calendars")

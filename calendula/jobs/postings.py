@@ -45,12 +45,12 @@ def dedupe_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_postings_latest(spark: SparkSession, root: str, location: str | None = None,
-                           grain: str = "yyyy") -> DataFrame:
-    """Merge postings batch by batch (by arrival period) into a keyed table and
+                           days_per_commit: int = 366) -> DataFrame:
+    """Merge postings batch by batch (by days of arrival) into a keyed table and
     return its current rows: one per posting_id, the latest delivery."""
     table = LatestTable(spark, location or new_run_folder(spark, "postings_latest"))
     postings = read(spark, root, "postings")
-    apply_in_batches(table, postings, F.date_format("ingested_at", grain))
+    apply_in_batches(table, postings, days_per_commit=days_per_commit)
     return table.current(SCHEMAS["postings"])
 
 
@@ -198,7 +198,7 @@ def month_close_calendar(spark: SparkSession, root: str, fs: int = FISCAL_START)
         D.fiscal_month_num(first, fs).alias("fiscal_month_num"),
         F.last_day(first).alias("month_end"), "close_date",
         F.datediff("close_date", F.last_day(first)).cast("int").alias("days_to_close")).where(
-        F.col("year_month_key") <= 203012)
+        F.col("year_month_key").between(201501, 203012))
 
 
 def with_close_day(postings: DataFrame, rules: DataFrame) -> DataFrame:
@@ -249,7 +249,7 @@ def next_business_day_roll(spark: SparkSession, root: str) -> DataFrame:
     settle = F.col("s_date")
     return p.select("posting_id", "value_date", settle.alias("settlement_date"),
                     (settle != F.col("value_date")).alias("rolled"),
-                    F.when(settle.isNotNull(), target - F.col("p_bdi")).cast("int").alias(
+                    F.when(settle.isNotNull(), F.greatest(target - F.col("p_bdi"), F.lit(0))).cast("int").alias(
                         "lag_business_days"))
 
 
@@ -512,7 +512,7 @@ FROM days"""
 
 MONTH_CLOSE_CALENDAR_SQL = _CLOSE + f"""
 , m AS (SELECT ym, make_date(ym // 100, ym % 100, 1) AS first_day, close_date FROM close
-        WHERE ym <= 203012)
+        WHERE ym BETWEEN 201501 AND 203012)
 SELECT ym AS year_month_key, {Q.fiscal_label('first_day')} AS fiscal_year_label,
        {Q.fiscal_month('first_day')} AS fiscal_month_num, last_day(first_day) AS month_end,
        close_date, CAST(date_diff('day', last_day(first_day), close_date) AS INTEGER) AS days_to_close

@@ -182,9 +182,11 @@ def forecast_daily_postings(spark: SparkSession, root: str,
     """
     cal = RegionalCalendar(read(spark, root, "holiday_rules"))
     bd = cal.business_days()
-    nth = nth_business_day_of_month(bd).select("region_code", "cal_date", "bd_of_month",
-                                               "bd_from_end")
-    feats = bd.join(nth, ["region_code", "cal_date"], "left")
+    nth = nth_business_day_of_month(bd).select(
+        F.col("region_code").alias("__r"), F.col("cal_date").alias("__d"), "bd_of_month",
+        "bd_from_end")
+    feats = bd.join(nth, F.col("region_code").eqNullSafe(F.col("__r"))
+                    & (F.col("cal_date") == F.col("__d")), "left").drop("__r", "__d")
     extra = {"month_start": (F.col("bd_of_month") == 1).cast("double"),
              "month_end": (F.col("bd_from_end") == 1).cast("double")}
     x = _design(F.col("cal_date"), F.col("is_holiday"), extra)
@@ -193,7 +195,9 @@ def forecast_daily_postings(spark: SparkSession, root: str,
     feats = feats.withColumns(x).withColumnRenamed("region_code", "region")
     counts = _daily_counts(spark, root, history[0], history[1], by_region=True)
     train = feats.where(F.col("cal_date").between(F.lit(history[0]), F.lit(history[1]))).join(
-        counts, ["region", "cal_date"], "left").withColumn(
+        counts.select(F.col("region").alias("__r"), F.col("cal_date").alias("__d"), "y"),
+        F.col("region").eqNullSafe(F.col("__r")) & (F.col("cal_date") == F.col("__d")),
+        "left").drop("__r", "__d").withColumn(
         "y", F.coalesce(F.col("y"), F.lit(0)).cast("double"))
     sums = _normal_equations(train, terms, "y", ["region"])
     coef_schema = T.StructType([T.StructField("region", T.StringType())]

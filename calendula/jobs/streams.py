@@ -55,21 +55,17 @@ def stream_daily_business_totals(spark: SparkSession, root: str, folder: str | N
     return SP.with_business_day(totals, cal.business_days(), rules, cal.row_bound)
 
 
-def stream_late_posting_alerts(spark: SparkSession, root: str, folder: str | None = None,
-                               max_disorder: str = "30 days") -> DataFrame:
+def stream_late_posting_alerts(spark: SparkSession, root: str, folder: str | None = None
+                               ) -> DataFrame:
     """One alert per posting delivery that arrives after its fiscal month closed.
 
-    Repeated deliveries are dropped by a streaming ``dropDuplicates`` whose state is
-    bounded by the watermark on ``ingested_at`` (arrival order may be off by up to
-    ``max_disorder``).
+    Repeated deliveries are dropped whenever they come, so there is no watermark; only
+    late deliveries enter that state.
     """
     folder = folder or new_run_folder(spark, "stream_late")
     rules = read(spark, root, "holiday_rules")
     s = with_close_day(_postings_stream(spark, root), rules).where(F.col("days_late") > 0)
-    # Watermarks need a zoned timestamp; the arrival time itself stays as stored.
-    s = s.withColumn("__arrival", F.col("ingested_at").cast("timestamp"))
-    alerts = (s.withWatermark("__arrival", max_disorder)
-              .dropDuplicates(["posting_id", "ingested_at", "__arrival"])
+    alerts = (s.dropDuplicates(["posting_id", "ingested_at"])
               .select("posting_id", "ingested_at", "posting_date", "close_date",
                       F.col("days_late").cast("int").alias("days_late")))
     SP.run_to_end(_sink(alerts, folder))
@@ -89,7 +85,8 @@ def stream_holiday_feed_upsert(spark: SparkSession, root: str, table: str = CLEA
     source = SP.stream_source(spark, root, "holiday_feed.parquet", SCHEMAS["holiday_feed"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        FD.feed_quarantine(batch).write.mode("append").parquet(f"{folder}/quarantine")
+        FD.feed_quarantine(batch).write.mode("overwrite").parquet(
+            f"{folder}/quarantine/batch={batch_id}")
         FD.usable_feed(batch).drop("__key").write.mode("append").parquet(f"{folder}/deliveries")
         log = spark.read.parquet(f"{folder}/deliveries")
         clean = FD.collapse_feed(log.withColumn("__key", FD.name_key(F.col("holiday_name"))))
@@ -103,13 +100,12 @@ def stream_holiday_feed_upsert(spark: SparkSession, root: str, table: str = CLEA
 
 
 def resume_posting_enrichment(spark: SparkSession, root: str, location: str | None = None,
-                              days_per_commit: int = 366, max_commits: int | None = None
-                              ) -> DataFrame:
+                              days_per_commit: int = 366) -> DataFrame:
     """Enrich postings batch by batch (days of arrival), resuming after a stop.
 
     Each group of ``days_per_commit`` arrival days is enriched, appended and
-    committed together with its last day; a rerun continues after the last
-    committed day.  ``max_commits`` stops early, as a crash would.
+    committed together with its last day; a rerun continues with the last committed
+    day, to which more rows may have come.
     """
     table = LatestTable(spark, location or new_run_folder(spark, "resume_enrich"))
     rules = read(spark, root, "holiday_rules")
@@ -121,9 +117,7 @@ def resume_posting_enrichment(spark: SparkSession, root: str, location: str | No
             "posting_id", "entity_code", "posted_at", "amount", "ingested_at",
             "posting_date", *cols)
 
-    apply_in_batches(table, read(spark, root, "postings"),
-                     F.date_format("ingested_at", "yyyy-MM-dd"), transform,
-                     max_batches=max_commits, batches_per_commit=days_per_commit)
+    apply_in_batches(table, read(spark, root, "postings"), transform, days_per_commit)
     return table.current()
 
 

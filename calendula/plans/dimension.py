@@ -17,7 +17,7 @@ from calendula.operators.holidays import (
     all_holidays, default_holiday_lookup, default_rules,
 )
 from calendula.sources.spine import date_spine
-from calendula.sources.tables import checkpointed, read_table, write_table
+from calendula.sources.tables import check_table_name, checkpointed, read_table, write_table
 from calendula.spec import CALENDAR_COLUMNS, CALENDAR_SCHEMA, FOLDERS, SORT_BY, CalendarSpec
 
 
@@ -84,7 +84,7 @@ def annotations_of(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def refresh(spark: SparkSession, spec: CalendarSpec, name: str, location: str,
-            holidays: DataFrame | None = None) -> DataFrame:
+            holidays: DataFrame | None = None, fmt: str = "parquet") -> DataFrame:
     """Validate, build, annotate and overwrite table ``name``; return it sorted.
 
     Parameters are checked before anything is written, so a bad request leaves an
@@ -92,7 +92,8 @@ def refresh(spark: SparkSession, spec: CalendarSpec, name: str, location: str,
     always replaces every row rather than appending.
     """
     spec.validate()
-    write_table(annotate(build_calendar(spark, spec, holidays)), name, location)
+    check_table_name(name)
+    write_table(annotate(build_calendar(spark, spec, holidays)), name, location, fmt)
     return chronological(read_table(spark, name))
 
 
@@ -108,13 +109,16 @@ def order_by_label(df: DataFrame, *labels: str) -> DataFrame:
     """Order by label columns through the key each one is annotated to sort by.
 
     A label without a ``sort_by`` annotation (or not in the published schema)
-    sorts by itself.  Month names thus come in calendar order, not alphabetically.
+    sorts by itself.  Month names thus come in calendar order, not alphabetically; a
+    missing key column is an error.
     """
     keys = []
     for label in labels:
         meta = df.schema[label].metadata or {}
         key = meta.get("sort_by") or SORT_BY.get(label)
-        keys.append(F.col(key) if key and key in df.columns else F.col(label))
+        if key and key not in df.columns:
+            raise ValueError(f"{label} sorts by {key}, which the table lacks")
+        keys.append(F.col(key or label))
     return df.orderBy(*keys)
 
 

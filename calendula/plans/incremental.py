@@ -9,9 +9,10 @@ column) of every key, a partial aggregate.  Consequences:
 * a stop before the commit leaves an orphan attempt that readers ignore, and a
   rerun of the batch writes a fresh attempt and commits it;
 * re-applying a batch changes nothing, because its rows are the same versions;
-* ``compact`` writes the current view as a new base that covers every batch so far.
+* several attempts of one batch add up, so rows that arrive late on a day are kept;
+* ``compact`` writes the current view as a new base that covers every attempt so far.
 
-Nothing is ever deleted; superseded attempts stay in place for audit.
+Nothing is ever deleted; covered attempts stay in place for audit.
 """
 
 from __future__ import annotations
@@ -56,11 +57,12 @@ class LatestTable:
                 return None
             raise
 
-    def _commit(self, kind: str, batch: str, path: str) -> None:
+    def _commit(self, kind: str, batch: str, path: str,
+                covered: dt.datetime | None = None) -> None:
         def q(v: str) -> str:
             return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-        now = dt.datetime.now().isoformat(sep=" ")
+        now = (covered or dt.datetime.now()).isoformat(sep=" ")
         row = self.spark.sql(
             f"SELECT {q(kind)} AS kind, {q(batch)} AS batch, {q(path)} AS path, "
             f"TIMESTAMP_NTZ {q(now)} AS committed_at")
@@ -80,20 +82,16 @@ class LatestTable:
         self._commit("batch", batch_key, path)
 
     def _paths(self) -> list[str]:
+        """The newest base and every attempt committed after what that base covers."""
         log = self.commits()
         if log is None:
             return []
         entries = log.collect()  # one row per commit: bounded by the number of batches
-        bases = [e for e in entries if e.kind == "base"]
-        covered = max((b.batch for b in bases), default=None)
-        latest_base = max(bases, key=lambda b: (b.batch, b.committed_at), default=None)
-        per_batch: dict[str, tuple] = {}
-        for e in entries:
-            if e.kind == "batch" and (covered is None or e.batch > covered):
-                if e.batch not in per_batch or e.committed_at > per_batch[e.batch][0]:
-                    per_batch[e.batch] = (e.committed_at, e.path)
-        paths = [p for _, p in per_batch.values()]
-        return ([latest_base.path] if latest_base else []) + paths
+        base = max((e for e in entries if e.kind == "base"), key=lambda b: b.committed_at,
+                   default=None)
+        attempts = [e.path for e in entries if e.kind == "batch"
+                    and (base is None or e.committed_at > base.committed_at)]
+        return ([base.path] if base else []) + attempts
 
     def read_versions(self, schema: T.StructType | None = None) -> DataFrame | None:
         paths = self._paths()
@@ -109,41 +107,45 @@ class LatestTable:
         return None if v is None else current_postings(v, self.key, self.order)
 
     def compact(self) -> None:
-        """Write the current view as a base covering every committed batch."""
-        last = self.last_batch()
-        cur = self.current()
-        if cur is None or last is None:
+        """Write the current view as a base covering every attempt committed so far.
+
+        The base is logged with the time of the last attempt it covers, so one that is
+        committed meanwhile still counts.
+        """
+        log = self.commits()
+        if log is None:
             return
+        last, covered = log.select(F.max("batch"), F.max("committed_at")).first()
         path = f"{self.location}/base/attempt={uuid.uuid4().hex}"
-        cur.write.mode("errorifexists").parquet(path)
-        self._commit("base", last, path)
+        self.current().write.mode("errorifexists").parquet(path)
+        self._commit("base", last, path, covered)
 
 
-def batch_keys(df: DataFrame, key: F.Column) -> list[str]:
-    """Distinct batch keys in ascending order (one row per batch, bounded)."""
-    return [r[0] for r in df.select(key.alias("k")).where(F.col("k").isNotNull())
-            .distinct().orderBy("k").collect()]
+def arrival_days(rows: DataFrame, arrived: str) -> list[dt.date]:
+    """Days on which rows arrived, in ascending order (one value per day, bounded)."""
+    return [r[0] for r in rows.select(F.to_date(arrived).alias("d")).where("d is not null")
+            .distinct().orderBy("d").collect()]
 
 
-def apply_in_batches(table: LatestTable, rows: DataFrame, key: F.Column,
-                     transform=None, max_batches: int | None = None,
-                     batches_per_commit: int = 1) -> int:
-    """Apply ``rows`` batch by batch (ascending ``key``), resuming after the last
-    committed batch.  Several consecutive batches may be committed together; a stop
-    loses at most the uncommitted group, which the next run redoes.
+def apply_in_batches(table: LatestTable, rows: DataFrame, transform=None,
+                     days_per_commit: int = 1) -> int:
+    """Apply ``rows`` by day of arrival (the table's order column), oldest first.
 
-    Returns the number of groups committed by this call.
+    A run resumes with the last committed day, that day included, since more rows may
+    have arrived on it since; rows applied twice are the same versions and change
+    nothing.  Each commit reads its range of arrival times only, a filter that reaches
+    the scan.  Returns the number of commits made by this call.
     """
+    at = F.col(table.order)
+
+    def start(day: dt.date):
+        return F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
+
     done = table.last_batch()
-    keys = [k for k in batch_keys(rows, key) if done is None or k > done]
-    groups = [keys[i:i + batches_per_commit] for i in range(0, len(keys), batches_per_commit)]
-    if max_batches is not None:
-        groups = groups[:max_batches]
-    k = key.alias("__batch")
-    for g in groups:
-        part = rows.withColumn("__batch", k).where(F.col("__batch").between(g[0], g[-1])).drop(
-            "__batch")
-        if transform is not None:
-            part = transform(part)
-        table.apply(g[-1], part)
+    todo = rows if done is None else rows.where(at >= start(dt.date.fromisoformat(done)))
+    days = arrival_days(todo, table.order)
+    groups = [days[i:i + days_per_commit] for i in range(0, len(days), days_per_commit)]
+    for group in groups:
+        part = rows.where((at >= start(group[0])) & (at < start(group[-1] + dt.timedelta(days=1))))
+        table.apply(group[-1].isoformat(), part if transform is None else transform(part))
     return len(groups)

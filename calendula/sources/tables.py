@@ -99,7 +99,7 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/calendula/{job}/run-{uuid.uuid4().hex}"
 
 
-_IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
+_IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*){0,2}$")
 
 
 def check_table_name(name: str | None) -> str:
@@ -111,19 +111,24 @@ def check_table_name(name: str | None) -> str:
     return name
 
 
-def _guard_replace(spark: SparkSession, name: str) -> None:
-    """Only external tables are replaced: dropping one removes the catalog entry and
-    leaves every file in place.  A managed table would lose its data, so it is left
-    alone and the write fails."""
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
-        raise ValueError(f"{name} is a managed table; refusing to replace it")
+def _set_aside(spark: SparkSession, name: str) -> None:
+    """Make room for a new table called ``name`` without losing data.
+
+    Dropping an external table leaves its files in place.  A managed table would lose
+    them, so it gets another name, ``<name>_replaced_<id>``, under which it stays.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    if spark.catalog.getTable(name).tableType == "MANAGED":
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_replaced_{uuid.uuid4().hex[:12]}")
+    else:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
     """Point catalog table ``name`` at existing files (an external table)."""
     name = check_table_name(name)
-    _guard_replace(spark, name)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _set_aside(spark, name)
     spark.catalog.createTable(name, path=path, source=fmt)
 
 
@@ -132,17 +137,12 @@ def write_table(df: DataFrame, name: str, location: str, fmt: str = "parquet") -
 
     Each write goes to a new version folder under ``location``; the catalog entry is
     then pointed at it.  Readers never see a half-written version and older versions
-    are left in place (a Parquet overwrite is not atomic, a catalog repoint is close
-    to it).  With Delta available, ``fmt='delta'`` plus ``overwriteSchema`` gives the
-    same effect transactionally.
+    are left in place.  ``fmt`` is any format the session can write, such as delta.
     """
     name = check_table_name(name)
-    _guard_replace(df.sparkSession, name)
     version = f"{location.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
-    (df.write.format(fmt).mode("overwrite")
-       .option("path", version)
-       .option("overwriteSchema", "true")
-       .saveAsTable(name))
+    df.write.format(fmt).save(version)
+    register_table(df.sparkSession, name, version, fmt)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

@@ -141,10 +141,14 @@ def with_business_day(totals: DataFrame, bdays: DataFrame, rules: DataFrame, row
     return t.select("region", "posting_date", "is_business_day", "n_postings", "amount_brl")
 
 
-def stream_source(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType,
+def stream_source(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                   files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over ``folder`` limited to files matching ``file_glob``."""
-    r = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """A file stream over a table of ``folder``: a single file or a folder of part files."""
+    r = spark.readStream.schema(schema)
     if files_per_trigger:
         r = r.option("maxFilesPerTrigger", files_per_trigger)
-    return r.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{table}")
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.getFileStatus(path).isDirectory():
+        return r.parquet(path.toString())
+    return r.option("pathGlobFilter", table).parquet(folder)

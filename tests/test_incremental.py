@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from calendula.jobs import streams
@@ -51,16 +52,16 @@ def test_latest_version_per_posting(spark):
 def test_any_split_into_batches_gives_the_same_table(spark):
     p = _postings(spark)
     expected = _as_set(current_postings(p))
-    for grain in ("yyyy", "yyyy-MM-dd"):
+    for days in (1, 2, 366):
         table = LatestTable(spark, _folder(spark, "split"))
-        apply_in_batches(table, p, F.date_format("ingested_at", grain))
+        apply_in_batches(table, p, days_per_commit=days)
         assert _as_set(table.current(SCHEMAS["postings"])) == expected
 
 
 def test_reapplying_a_batch_changes_nothing(spark):
     p = _postings(spark)
     table = LatestTable(spark, _folder(spark, "rerun"))
-    apply_in_batches(table, p, F.date_format("ingested_at", "yyyy-MM-dd"))
+    apply_in_batches(table, p)
     before = _as_set(table.current())
     table.apply("2024-01-02", p.where(F.to_date("ingested_at") == dt.date(2024, 1, 2)))
     assert _as_set(table.current()) == before
@@ -68,11 +69,39 @@ def test_reapplying_a_batch_changes_nothing(spark):
     assert _as_set(table.current()) == before
 
 
-def test_stop_and_resume_gives_one_uninterrupted_result(spark, sf001):
-    location = _folder(spark, "resume")
-    partial = streams.resume_posting_enrichment(spark, sf001, location, days_per_commit=400,
-                                                max_commits=2)
-    assert partial.count() > 0
+def test_rows_that_come_later_on_a_committed_day_are_kept(spark):
+    p = _postings(spark)
+    table = LatestTable(spark, _folder(spark, "same-day"))
+    noon = T0 + dt.timedelta(days=3, hours=-1)
+    apply_in_batches(table, p.where(F.col("ingested_at") < noon), days_per_commit=366)
+    late = [(9, "ENT-9", "R01", T0, None, 7.0, "BRL", "INV", "b", T0 + dt.timedelta(days=2, hours=1))]
+    more = p.unionByName(spark.createDataFrame(late, SCHEMAS["postings"]))
+    apply_in_batches(table, more, days_per_commit=366)
+    assert _as_set(table.current(SCHEMAS["postings"])) == _as_set(current_postings(more))
+
+
+def test_attempts_of_one_batch_add_up_also_after_a_compaction(spark):
+    p = _postings(spark)
+    table = LatestTable(spark, _folder(spark, "attempts"))
+    table.apply("2024-01-04", p.where("posting_id = 1"))
+    table.compact()
+    table.apply("2024-01-02", p.where("posting_id = 2"))
+    table.apply("2024-01-02", p.where("posting_id = 3"))
+    assert _as_set(table.current(SCHEMAS["postings"])) == _as_set(current_postings(p))
+
+
+def test_stop_and_resume_gives_one_uninterrupted_result(spark, sf001, monkeypatch):
+    location, apply, made = _folder(spark, "resume"), LatestTable.apply, []
+
+    def stops(self, *batch):
+        if len(made) == 2:
+            raise RuntimeError("stopped")
+        made.append(apply(self, *batch))
+
+    monkeypatch.setattr(LatestTable, "apply", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        streams.resume_posting_enrichment(spark, sf001, location, days_per_commit=400)
+    monkeypatch.setattr(LatestTable, "apply", apply)
     resumed = streams.resume_posting_enrichment(spark, sf001, location, days_per_commit=400)
     whole = streams.resume_posting_enrichment(spark, sf001, _folder(spark, "whole"),
                                               days_per_commit=400)

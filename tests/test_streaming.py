@@ -78,3 +78,19 @@ def test_merge_twice_changes_nothing(spark, sf001):
               .collect()}
     assert first == second
     assert {r[3] for r in first} == {"rules", "feed", "both"}
+
+
+def test_late_alerts_newest_first_from_a_folder_of_part_files(spark, sf001):
+    root = f"{work_root(spark)}/tests/parts-{uuid.uuid4().hex}"
+    p = read_input(spark, sf001, "postings")
+    cut = p.agg(F.percentile_approx(F.col("ingested_at").cast("timestamp"), [0.33, 0.66])).first()[0]
+    at = F.col("ingested_at").cast("timestamp")
+    for part in (p.where(at > cut[1]), p.where((at > cut[0]) & (at <= cut[1])).unionByName(
+            p.where(at > cut[1]).limit(200)), p.where(at <= cut[0])):
+        part.coalesce(1).write.mode("append").parquet(f"{root}/postings.parquet")
+    read_input(spark, sf001, "holiday_rules").write.parquet(f"{root}/holiday_rules.parquet")
+    whole = {tuple(r) for r in streams.stream_late_posting_alerts(spark, sf001).collect()}
+    parts = streams.stream_late_posting_alerts(spark, root).collect()
+    assert whole and {tuple(r) for r in parts} == whole and len(parts) == len(whole)
+    assert streams.stream_enrich_postings(spark, root).count() == spark.read.parquet(
+        f"{root}/postings.parquet").count()

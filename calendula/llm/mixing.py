@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from calendula.llm.storage import stored
 
@@ -111,7 +112,7 @@ def _dealt(keyed: DataFrame, plans: DataFrame, quotas: DataFrame, seed: int) ->
     return whole.unionByName(split.select(*columns))
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def word_count(text: pd.Series) -> pd.Series:
     """Runs of characters other than space and tab to carriage return; none in a null text."""
     return text.map(lambda t: len(t.encode("utf-8").split()) if t else 0).astype("int64")

@@ -249,7 +249,8 @@ def next_business_day_roll(spark: SparkSession, root: str) -> DataFrame:
     settle = F.col("s_date")
     return p.select("posting_id", "value_date", settle.alias("settlement_date"),
                     (settle != F.col("value_date")).alias("rolled"),
-                    F.when(settle.isNotNull(), F.greatest(target - F.col("p_bdi"), F.lit(0))).cast("int").alias(
+                    F.when(settle.isNotNull(), F.when(target < F.col("p_bdi"), 0).otherwise(
+                        target - F.col("p_bdi"))).cast("int").alias(
                         "lag_business_days"))
 
 

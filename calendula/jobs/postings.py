@@ -23,7 +23,6 @@ from calendula.jobs.common import (
 from calendula.operators.business_days import (
     join_day, join_index, nth_business_day_of_month, regional_business_days,
 )
-from calendula.operators.holidays import list_regions
 from calendula.operators.postings import dedupe_postings as dedupe_rows
 from calendula.plans.incremental import LatestTable, apply_in_batches
 from calendula.sources.tables import SCHEMAS, new_run_folder
@@ -179,7 +178,7 @@ def month_close_days(rules: DataFrame, nth: int = 3) -> DataFrame:
     """Per calendar month of 2015..2030 the day its books close: the ``nth`` national
     business day of the following month (the calendar runs one month past 2030)."""
     bdays = regional_business_days(rules, dt.date(2015, 1, 1), dt.date(2031, 1, 31),
-                                   list_regions(rules)).where(
+                                   regions=[]).where(
         F.col("region_code").isNull())
     n = nth_business_day_of_month(bdays).where(F.col("bd_of_month") == nth)
     prev_month = F.add_months(F.trunc("cal_date", "month"), -1)
@@ -413,14 +412,14 @@ SELECT entity_code, {Q.fiscal_label('d')} AS fiscal_year_label, {Q.fiscal_quarte
        count(*) FILTER (WHERE is_business_day = 1) AS n_business_day, sum(amount) AS amount_total
 FROM flags GROUP BY ALL"""
 
-_CLOSE = Q.with_ctes(Q.rule_ctes(2015, 2031), Q.business_days_ctes("2015-01-01", "2031-01-31")) + """
+CLOSE_DAYS_CTES = Q.with_ctes(Q.rule_ctes(2015, 2031), Q.business_days_ctes("2015-01-01", "2031-01-31")) + """
 , nb AS (SELECT cal_date, row_number() OVER (PARTITION BY year(cal_date), month(cal_date)
                                              ORDER BY cal_date) AS k
          FROM bdays WHERE region_code IS NULL AND is_business_day = 1),
 close AS (SELECT CAST(year(cal_date - INTERVAL 1 MONTH) * 100 + month(cal_date - INTERVAL 1 MONTH)
                       AS INTEGER) AS ym, cal_date AS close_date FROM nb WHERE k = 3)"""
 
-LATE_POSTINGS_BY_PERIOD_SQL = _CLOSE + f"""
+LATE_POSTINGS_BY_PERIOD_SQL = CLOSE_DAYS_CTES + f"""
 , dd AS (SELECT DISTINCT * FROM postings),
 fi AS (SELECT posting_id, min(ingested_at) AS first_in FROM dd GROUP BY posting_id),
 r AS (SELECT dd.*, CAST(posted_at AS DATE) AS d, fi.first_in
@@ -511,7 +510,7 @@ SELECT region, cal_date, n_postings,
                              ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS avg_20
 FROM days"""
 
-MONTH_CLOSE_CALENDAR_SQL = _CLOSE + f"""
+MONTH_CLOSE_CALENDAR_SQL = CLOSE_DAYS_CTES + f"""
 , m AS (SELECT ym, make_date(ym // 100, ym % 100, 1) AS first_day, close_date FROM close
         WHERE ym BETWEEN 201501 AND 203012)
 SELECT ym AS year_month_key, {Q.fiscal_label('first_day')} AS fiscal_year_label,

@@ -9,7 +9,7 @@ from calendula.jobs import sql_common as Q
 from calendula.jobs.attributes import _regional_enrich_sql, enrich
 from calendula.jobs.common import REPORT_SPEC, RegionalCalendar, read
 from calendula.jobs.feed import CLEAN_TABLE, LOAD_HOLIDAY_FEED_SQL
-from calendula.jobs.postings import _CLOSE, with_close_day
+from calendula.jobs.postings import CLOSE_DAYS_CTES, with_close_day
 from calendula.operators import feed as FD
 from calendula.operators.business_days import RANGE_END, RANGE_START
 from calendula.plans.incremental import LatestTable, apply_in_batches
@@ -146,7 +146,7 @@ FROM g LEFT JOIN bdays b
                                               THEN g.region END)
  AND b.cal_date = g.posting_date"""
 
-STREAM_LATE_POSTING_ALERTS_SQL = _CLOSE + """
+STREAM_LATE_POSTING_ALERTS_SQL = CLOSE_DAYS_CTES + """
 , r AS (SELECT DISTINCT posting_id, ingested_at, CAST(posted_at AS DATE) AS posting_date FROM postings
         WHERE CAST(posted_at AS DATE) BETWEEN DATE '2015-01-01' AND DATE '2030-12-31')
 SELECT r.posting_id, r.ingested_at, r.posting_date, c.close_date,

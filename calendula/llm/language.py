@@ -22,6 +22,7 @@ from calendula.llm.storage import stored
 
 BUCKETS = 1 << 15
 PER_LANGUAGE = 400
+SALTS = 16
 TRUST = 0.1
 SMOOTHING = 4.0
 _HIDDEN = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
@@ -39,8 +40,11 @@ def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> tuple[list[str],
 
     Uses at most ``per_language`` documents of each language, those of lowest hash.
     """
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ids = docs.where("lang is not null and doc_id is not null").select("lang", "doc_id").withColumn("place", place).where(F.col("place") <= per_language)
+    ids = docs.where("lang is not null and doc_id is not null").select("lang", "doc_id", F.pmod("doc_id", F.lit(SALTS)).alias("salt"))
+    # First within salted parts of a language, so the last step sees a fixed number of rows of each.
+    for keys in (["lang", "salt"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        ids = ids.withColumn("place", place).where(F.col("place") <= per_language)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}

@@ -1,7 +1,7 @@
 """Posting reports over current postings with their regional calendar.
 
-Aggregates are hash aggregates with map-side partial aggregation, so the hot entity
-(a tenth or more of all rows) is combined in every task before the shuffle.
+Aggregates are partial in every task, so the hot entity (a tenth or more of all rows) is
+combined before the shuffle.
 Windows only run over already aggregated rows (days, months, weekdays).
 """
 

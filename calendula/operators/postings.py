@@ -1,8 +1,9 @@
 """Ledger postings: exact-repeat removal, current versions and validation.
 
-Both dedupe and "latest version per posting" are hash aggregates with map-side
-partial aggregation, so a hot key is combined before the shuffle instead of
-being sorted into one task as a window would.
+Both dedupe and "latest version per posting" aggregate partially in every task, so a
+hot key is combined before the shuffle instead of being gathered in one task as a window
+would.  The latest version is a struct, for which Spark sorts rows by key on both sides
+of the shuffle; carry only the columns that a report needs.
 """
 
 from __future__ import annotations

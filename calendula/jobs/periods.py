@@ -5,6 +5,8 @@ Facts are first reduced to days, entities or versions; calendars join as small b
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from calendula.jobs.postings import CLOSE_DAYS_CTES, month_close_days
 from calendula.operators.business_days import (
     nth_business_day_of_month, regional_business_days, with_business_days_between,
 )
+from calendula.operators.holidays import default_rules
 
 
 def business_days_between(facts: DataFrame, rules: DataFrame, start_col: str, end_col: str,
@@ -160,6 +163,48 @@ def fiscal_month_restatements(spark: SparkSession, root: str, fs: int = FISCAL_S
         "n_at_close", "n_now", "amount_at_close", "amount_now", "n_added", "n_changed")
 
 
+def accrue_revenue_by_fiscal_month(spark: SparkSession, root: str, fs: int = FISCAL_START,
+                                   start: dt.date = dt.date(1995, 1, 1),
+                                   end: dt.date = dt.date(2003, 12, 31)) -> DataFrame:
+    """Line item revenue earned evenly over the business days from order to shipment.
+
+    Without such a day it is earned on the ship date; without an order, or with a date that
+    is missing or outside the calendar, it is reported under null labels.  Lines are summed
+    per pair of dates first, and a pair then gives each month its share of business days.
+    """
+    days = regional_business_days(default_rules(spark), start, end, regions=[]).where(
+        "region_code is null").select("cal_date", F.col("business_day_index").alias("upto"), (
+            F.col("business_day_index") - F.col("is_business_day")).alias("before"))
+    months = days.groupBy(F.trunc("cal_date", "month").alias("month")).agg(
+        F.min("before").alias("month_before"), F.max("upto").alias("month_upto"))
+    orders = read(spark, root, "orders").select("o_orderkey", F.to_date("o_orderdate").alias("ordered"))
+    revenue = F.col("l_extendedprice") * (1 - F.col("l_discount"))
+    lines = read(spark, root, "lineitem").select(
+        "l_orderkey", F.to_date("l_shipdate").alias("shipped"), revenue.alias("revenue")).where(
+        "revenue is not null")
+    pairs = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left").groupBy(
+        "ordered", "shipped").agg(F.count("*").alias("n"), F.sum("revenue").alias("revenue"))
+
+    # The calendar has one row per day of the range, whatever the size of the facts.
+    first = F.broadcast(days.select(F.col("cal_date").alias("ordered"), F.col("before").alias("lo")))
+    last = F.broadcast(days.select(F.col("cal_date").alias("shipped"), F.col("upto").alias("hi")))
+    pairs = pairs.join(first, "ordered", "left").join(last, "shipped", "left")
+    known = F.col("lo").isNotNull() & F.col("hi").isNotNull()
+    spread = known & (F.col("shipped") >= F.col("ordered")) & (F.col("hi") > F.col("lo"))
+    ship_month = F.trunc("shipped", "month")
+    from_month = F.when(spread, F.trunc("ordered", "month")).otherwise(ship_month)
+    earned_in = F.when(known, F.sequence(from_month, ship_month, F.expr("interval 1 month")))
+    rows = pairs.withColumn("spread", spread).withColumn("month", F.explode_outer(earned_in)).join(
+        F.broadcast(months), "month", "left")
+    in_month = F.least("hi", "month_upto") - F.greatest("lo", "month_before")
+    share = F.when(F.col("spread"), in_month / (F.col("hi") - F.col("lo"))).otherwise(F.lit(1.0))
+    rows = rows.withColumn("share", share).where("share > 0")
+    m = F.col("month")
+    return rows.groupBy(D.fiscal_year_label(m, fs).alias("fiscal_year_label"),
+                        D.fiscal_month_num(m, fs).alias("fiscal_month_num")).agg(
+        F.sum("n").alias("n_lines"), F.sum(F.col("revenue") * F.col("share")).alias("revenue"))
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 BOOKING_DELAY_SQL = Q.with_ctes(Q.rule_ctes(), Q.business_days_ctes()) + f"""
@@ -225,3 +270,25 @@ SELECT CAST(k.ym AS INTEGER) AS year_month_key, {Q.fiscal_label('f')} AS fiscal_
        count(*) FILTER (WHERE oid IS NULL) AS n_added,
        count(*) FILTER (WHERE oid IS NOT NULL AND nid IS NOT NULL AND oa IS DISTINCT FROM na) AS n_changed
 FROM k JOIN close c ON c.ym = k.ym GROUP BY ALL"""
+
+ACCRUE_REVENUE_BY_FISCAL_MONTH_SQL = "WITH " + Q.default_lookup_ctes(
+    "SELECT CAST(range AS INTEGER) AS y FROM range(1995, 2004)").strip() + f"""
+, bd AS (SELECT CAST(range AS DATE) AS d
+         FROM range(DATE '1995-01-01', DATE '2004-01-01', INTERVAL 1 DAY)
+         WHERE isodow(range) < 6 AND CAST(range AS DATE) NOT IN (SELECT cal_date FROM dlookup)),
+l AS MATERIALIZED (
+  SELECT row_number() OVER () AS id, l_extendedprice * (1 - l_discount) AS r,
+         CAST(o_orderdate AS DATE) AS o, CAST(l_shipdate AS DATE) AS s,
+         coalesce(o BETWEEN DATE '1995-01-01' AND DATE '2003-12-31'
+                  AND s BETWEEN DATE '1995-01-01' AND DATE '2003-12-31', false) AS known
+  FROM lineitem LEFT JOIN orders ON l_orderkey = o_orderkey
+  WHERE l_extendedprice * (1 - l_discount) IS NOT NULL),
+span AS (SELECT o, s, count(*) AS n FROM (SELECT DISTINCT o, s FROM l WHERE known) JOIN bd
+         ON d BETWEEN o AND s GROUP BY ALL),
+e AS (SELECT id, date_trunc('month', d) AS d, r / n AS part
+      FROM l JOIN span USING (o, s) JOIN bd ON d BETWEEN l.o AND l.s WHERE known
+      UNION ALL SELECT id, date_trunc('month', s), r FROM l LEFT JOIN span USING (o, s)
+                WHERE known AND n IS NULL
+      UNION ALL SELECT id, NULL, r FROM l WHERE NOT known)
+SELECT {Q.fiscal_label('d')} AS fiscal_year_label, {Q.fiscal_month('d')} AS fiscal_month_num,
+       count(DISTINCT id) AS n_lines, sum(part) AS revenue FROM e GROUP BY ALL"""

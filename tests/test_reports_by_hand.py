@@ -109,3 +109,15 @@ def test_due_dates_and_backlog(spark, folder):
     assert rows_of(tickets.ticket_backlog_by_business_day(spark, root), "cal_date") == [
         (dt.date(2024, 3, 4), "P2", 1, 0), (dt.date(2024, 3, 5), "P2", 1, 0),
         (dt.date(2024, 3, 6), "P2", 1, 0), (dt.date(2024, 3, 28), "P1", 1, 1)]
+
+
+def test_revenue_is_earned_from_order_to_shipment(spark, folder):
+    date = dt.datetime
+    root = folder(
+        orders=[{"o_orderkey": 1, "o_orderdate": date(1998, 3, 30)},
+                {"o_orderkey": 2, "o_orderdate": date(1998, 1, 31)}],  # a Saturday, shipped on Sunday
+        lineitem=[{"l_orderkey": key, "l_extendedprice": price, "l_discount": 0.5, "l_shipdate": shipped}
+                  for key, price, shipped in [(1, 160.0, date(1998, 4, 2)), (2, 20.0, date(1998, 2, 1)),
+                                              (1, 40.0, date(1998, 3, 2)), (9, 6.0, date(1998, 4, 2))]])
+    assert rows_of(periods.accrue_revenue_by_fiscal_month(spark, root), "fiscal_year_label", "fiscal_month_num") == [
+        (None, None, 1, 3.0), ("1997-1998", 11, 1, 10.0), ("1997-1998", 12, 2, 60.0), ("1998-1999", 1, 1, 40.0)]

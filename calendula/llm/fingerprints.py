@@ -80,7 +80,8 @@ def merged_fingerprints(prints: DataFrame, key: str, size: int = SIZE) -> DataFr
                 k = None if pd.isna(k) else k
                 new = [from_text(x) for x in group if x]
                 state[k] = merge([*new, *([state[k]] if k in state else [])], size)
-        yield pd.DataFrame({"merge_key": list(state), "fingerprint": [to_text(v) for v in state.values()]})
+        if state:
+            yield pd.DataFrame({"merge_key": list(state), "fingerprint": [to_text(v) for v in state.values()]})
 
     def last(frame: pd.DataFrame) -> pd.DataFrame:
         return next(combined(iter([frame])))

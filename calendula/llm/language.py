@@ -51,7 +51,8 @@ def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> tuple[list[str],
         for frame in frames:
             for lang, text in zip(frame["lang"], frame["text"]):
                 sums[lang] = sums.get(lang, 0) + trigrams(text or "")
-        yield pd.DataFrame({"lang": list(sums), "counts": list(sums.values())})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "counts": list(sums.values())})
 
     # At most per_language ids for each language, so the broadcast has a fixed bound.
     parts = docs.select("doc_id", "text", "lang").join(F.broadcast(ids.select("doc_id", "lang")), ["doc_id", "lang"]).mapInPandas(count, "lang string, counts array<long>").toPandas()

@@ -57,12 +57,12 @@ def repeated_chunks(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFram
                  .where("texts = 1 and documents > 1").drop("texts"))
 
 
-def without_repeats(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """``docs`` with repeated chunks removed from their text, and removed_chunks, their number.
+def without_repeats(docs: DataFrame, least_chars: int = LEAST_CHARS, removed: str = "removed_chunks") -> DataFrame:
+    """``docs`` with repeated chunks removed from their text, and their number in column ``removed``.
 
     Chunks under ``least_chars`` characters stay, since they also recur by chance.  Rows that share
     the smallest doc_id all keep the chunk; a null doc_id never keeps one that another document
-    has.  Null texts stay null; no row is dropped.
+    has.  Null texts stay null; no row is dropped.  An existing column ``removed`` is replaced.
     """
     place = F.coalesce("doc_id", F.lit(2 ** 63 - 1))
     rows = docs.withColumn("_place", place).withColumn("_text_hash", F.xxhash64("text"))
@@ -74,8 +74,8 @@ def without_repeats(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFram
     joined = rows.join(drop, (F.col("_place") == F.col("_p")) & (F.col("_text_hash") == F.col("_h")), "left")
     kept = F.filter(chunks(F.col("text")), lambda c: ~(_counted(c, least_chars) & F.array_contains("_drop", F.xxhash64(c))))
     text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
-                         F.coalesce(F.size("_drop"), F.lit(0)).alias("removed_chunks"))
+    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != removed],
+                         F.coalesce(F.size("_drop"), F.lit(0)).alias(removed))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

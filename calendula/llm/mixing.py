@@ -125,7 +125,7 @@ def sized_documents(docs: DataFrame) -> DataFrame:
 
 def mixed(docs: DataFrame, shards: int, seed: int = 0, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """The mix itself: rows of ``docs``, repeated or left out, shard by shard in random order."""
-    chosen = draws(sized_documents(docs), shards, seed, weights).groupBy("doc_id", "text_hash").agg(F.first("shards").alias("mix_shards"))
+    chosen = draws(sized_documents(docs), shards, seed, weights).groupBy("doc_id", "text_hash").agg(F.max("shards").alias("mix_shards"))
     rows = docs.alias("d").join(chosen.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.xxhash64("d.text") == F.col("c.text_hash")))
     taken = rows.select("d.*", F.posexplode("c.mix_shards").alias("mix_pass", "mix_shard"))
     return (taken.repartitionById(shards, F.col("mix_shard"))

@@ -195,7 +195,8 @@ def pseudonym(found: Column, key: str) -> Column:
 def pseudonymised(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with pseudonyms in its texts, and replaced, their number.
 
-    Other columns and all rows stay; a null text stays null.  ``key`` decides the permutations;
+    Other columns and all rows stay, but an existing column ``replaced`` is replaced; a null text
+    stays null.  ``key`` decides the permutations;
     whoever has it can undo those of numbers and dates.
     """
     found = F.regexp_extract_all(F.col(text), F.lit(FOUND), F.lit(0))
@@ -203,7 +204,7 @@ def pseudonymised(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     rows = docs.withColumn("_names", F.when(F.col(text).isNotNull(), made))
     joined = F.array_join(F.zip_with(F.split(F.col(text), FOUND, -1), F.col("_names.made"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = F.size(F.filter(F.zip_with("_names.found", "_names.made", lambda a, b: a != b), lambda x: x))
-    return rows.select(*[joined.alias(c) if c == text else F.col(c) for c in docs.columns], F.coalesce(changed, F.lit(0)).alias("replaced"))
+    return rows.select(*[joined.alias(c) if c == text else F.col(c) for c in docs.columns if c != "replaced"], F.coalesce(changed, F.lit(0)).alias("replaced"))
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "change me") -> DataFrame:

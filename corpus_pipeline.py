@@ -23,14 +23,21 @@ def keep_acceptable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages that an earlier document has; documents of which nothing is left go."""
-    rows = lines.without_repeats(docs).where("removed_chunks = 0 or length(trim(text)) > 0")
+    rows = lines.without_repeats(docs, removed="line_dedup_removed").where("line_dedup_removed = 0 or length(trim(text)) > 0")
     return rows.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    others = ngram_join.joined(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows that repeat an id and its text become one; a document without an id stays.  The ids that
+    need a decision are stored first, so Spark knows their size when it chooses the joins.
+    """
+    ids = ngram_join.joined(docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.count("*").alias("rows"), F.min(F.col("component_id") == F.col("doc_id")).alias("first"))
+    decided = stored(ids.where("rows > 1 or not first"), "near-duplicate-ids")
+    several = docs.join(decided.where("first"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(decided, "doc_id", "left_anti").unionByName(several).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

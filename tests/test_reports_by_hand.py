@@ -10,7 +10,7 @@ import datetime as dt
 
 import pytest
 
-from calendula.jobs import periods, postings, tickets
+from calendula.jobs import feed, periods, postings, tickets
 from calendula.sources.tables import SCHEMAS, table_path
 
 RULES = [
@@ -121,3 +121,13 @@ def test_revenue_is_earned_from_order_to_shipment(spark, folder):
                                               (1, 40.0, date(1998, 3, 2)), (9, 6.0, date(1998, 4, 2))]])
     assert rows_of(periods.accrue_revenue_by_fiscal_month(spark, root), "fiscal_year_label", "fiscal_month_num") == [
         (None, None, 1, 3.0), ("1997-1998", 11, 1, 10.0), ("1997-1998", 12, 2, 60.0), ("1998-1999", 1, 1, 40.0)]
+
+
+def test_rules_behind_delivered_holidays(spark, folder):
+    delivered = [("Good Friday", (2023, 4, 7)), (" good friday", (2024, 3, 29)), ("Fair", (2020, 3, 4)), ("FAIR ", (2024, 3, 4)),
+                 ("Fair", (2024, 3, 4)), ("Visit", (2024, 5, 6)), ("Mixed", (2023, 1, 2)), ("Mixed", (2024, 1, 1))]
+    root = folder(holiday_feed=[{"feed_row_id": i, "holiday_name": name, "holiday_ts": dt.datetime(*date), "region_code": " r01"}
+                                for i, (name, date) in enumerate(delivered)] + [{"feed_row_id": 99, "holiday_name": "No date"}])
+    assert rows_of(feed.infer_holiday_rules(spark, root), "holiday_name") == [
+        ("R01", "FAIR", "fixed", 3, 4, None, 2, 2020, 2024), ("R01", "GOOD FRIDAY", "easter", None, None, -2, 2, 2023, 2024),
+        ("R01", "MIXED", "none", None, None, None, 2, 2023, 2024), ("R01", "VISIT", "none", None, None, None, 1, 2024, 2024)]

@@ -1,10 +1,10 @@
-"""Removal of passages that repeat across documents, found by content-defined line chunks.
+"""Removal of passages that repeat across documents, found by short runs of lines.
 
-A text is cut into lines, at line breaks and after sentences.  A rolling hash over the last lines
-decides where a chunk ends, so chunks inside a shared passage are the same wherever it stands.
-Chunks are grouped by their text, hence compared byte by byte.  A chunk that several documents have
-stays in the one with the smallest doc_id and is removed from the others.  Only native functions
-are used.
+A text is cut into lines, at line breaks and after sentences.  From each line on, and back from each
+line, the shortest run of lines that reaches a least length is compared with those of all documents.
+Any shared passage of whole lines of that length consists of such runs, wherever it stands, so it is
+found from its first to its last line.  A run that several documents have stays in the one with the
+smallest doc_id; its lines are removed from the others.  Only native functions are used.
 """
 
 from __future__ import annotations
@@ -14,11 +14,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WINDOW = 2
-DIVISOR = 2
 LEAST_CHARS = 60
+FEW = 8
 LINE_END = r"(?<=\n)|(?<=[.!?] )"
-_MARK = "￿"
+_MARK = "\uffff"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -26,59 +25,98 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def chunks(text: Column, window: int = WINDOW, divisor: int = DIVISOR) -> Column:
-    """The chunks of a text, which joined give the text again; one in ``divisor`` lines ends one.
+def lines_of(text: Column) -> Column:
+    """The lines of a text, which joined give the text again.
 
-    A text with the noncharacter U+FFFF, which marks the ends meanwhile, is one chunk.
+    Marking the ends and cutting at the marks is much faster than the pattern, which serves texts
+    that hold the mark themselves.
     """
-    def marked(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(F.trim(line)))
-        return let(hashes, lambda h: F.transform(lines, lambda line, i: F.when(
-            F.pmod(F.xxhash64(*[F.get(h, i - k) for k in range(window)]), F.lit(divisor)) == 0, F.concat(line, F.lit(_MARK))).otherwise(line)))
+    marked = text
+    for end in ("\n", ". ", "! ", "? "):
+        marked = F.replace(marked, F.lit(end), F.lit(end + _MARK))
+    return F.when(F.contains(text, F.lit(_MARK)), F.split(text, LINE_END, -1)).otherwise(F.split(marked, _MARK, -1))
 
-    cut = F.split(F.array_join(let(F.split(text, LINE_END, -1), marked), ""), _MARK, -1)
-    return F.when(F.contains(text, F.lit(_MARK)), F.array(text)).otherwise(cut)
 
+def _run_length(sizes: Column, i: Column, step: int, least: int) -> Column:
+    """Lines of the shortest run longer than ``least`` from line ``i`` on (step 1) or back (-1); null if there is none.
 
-def _counted(chunk: Column, least: int) -> Column:
-    return F.length(F.trim(chunk)) >= least
+    Every size is 1 at least, which bounds the lines to look at.  Nearly all runs have few lines, and
+    trying the numbers one by one is faster for them than the walk over all lines within the bound.
+    """
+    size = lambda k: F.get(sizes, i + F.lit(step) * k if k else i)
+    found, total = F.when(size(0) > least, 1), size(0)
+    for k in range(1, FEW):
+        total = total + size(k)
+        found = found.when(total > least, k + 1)
+    unit = least + 2
+    capped = lambda k: F.least(F.coalesce(F.get(sizes, i + F.lit(step) * k), F.lit(0)), F.lit(unit))
+    walked = F.aggregate(F.sequence(F.lit(0), F.lit(least)), F.lit(0), lambda sum_and_count, k: F.when(
+        sum_and_count >= (least + 1) * unit, sum_and_count).otherwise(sum_and_count + capped(k) * unit + 1))
+    return found.when(size(FEW - 1).isNotNull(), let(walked, lambda f: F.when(f >= (least + 1) * unit, f % unit)))
+
+
+def runs(lines: Column, least: int = LEAST_CHARS, shape: Callable[[Column, Column, Column], Column] = lambda text, first, count: text) -> Column:
+    """``shape`` of text, first line and number of lines of each run to compare; blanks around lines don't count.
+
+    A text that is shorter than ``least`` is one run, so only a text equal to it has the same.
+    """
+    def of(bare: Column, sizes: Column) -> Column:
+        def run(first: Column, count: Column) -> Column:
+            text = F.when(count == 1, F.get(bare, first)).otherwise(F.array_join(F.slice(bare, first + 1, count), " "))
+            return F.when(count.isNotNull(), shape(text, first, count))
+
+        def back(size: Column, i: Column) -> Column:
+            # A run that is long enough without this line is new; any other is the shortest from its first line on.
+            new = lambda n: F.when(n == 2, F.get(sizes, i - 1) > least).otherwise(_run_length(sizes, i - 1, -1, least) == n - 1)
+            return F.when(size <= least, let(_run_length(sizes, i, -1, least), lambda n: F.when(new(n), run(i - n + 1, n))))
+
+        onward = F.transform(sizes, lambda _, i: let(_run_length(sizes, i, 1, least), lambda n: run(i, n)))
+        return let(F.array_compact(F.concat(onward, F.transform(sizes, back))), lambda f: F.when(F.size(f) > 0, f).otherwise(F.array(run(F.lit(0), F.size(bare)))))
 
+    bare = F.transform(lines, lambda line: F.trim(F.replace(line, F.lit("\n"), F.lit(" "))))
+    return let(bare, lambda b: let(F.transform(b, lambda line: F.length(line) + 1), lambda sizes: of(b, sizes)))
 
-def repeated_chunks(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """chunk_hash, keeper and documents of chunks that several documents have.
 
-    Grouping by the text itself compares bytes.  A hash that two different texts share is left out,
-    so it stands for one text only and later steps can do with the hash.
+def repeated_runs(found: DataFrame) -> DataFrame:
+    """run_hash and keeper, the smallest doc_id, of runs (doc_id, run) that several documents have.
+
+    A second hash of another kind tells different texts under one hash apart.  Such a hash is left
+    out, so it stands for one text only and later steps can do with it.
     """
-    found = docs.select("doc_id", F.explode(F.array_distinct(F.filter(chunks(F.col("text")), lambda c: _counted(c, least_chars)))).alias("chunk"))
-    texts = found.groupBy("chunk").agg(F.count("*").alias("documents"), F.min("doc_id").alias("keeper"))
-    return (texts.groupBy(F.xxhash64("chunk").alias("chunk_hash"))
-                 .agg(F.count("*").alias("texts"), F.max("documents").alias("documents"), F.max("keeper").alias("keeper"))
-                 .where("texts = 1 and documents > 1").drop("texts"))
+    return (found.groupBy(F.xxhash64("run").alias("run_hash"))
+                 .agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"), F.min(F.hash("run")).alias("low"), F.max(F.hash("run")).alias("high"))
+                 .where("keeper <> last and low = high").select("run_hash", "keeper"))
 
 
 def without_repeats(docs: DataFrame, least_chars: int = LEAST_CHARS, removed: str = "removed_chunks") -> DataFrame:
-    """``docs`` with repeated chunks removed from their text, and their number in column ``removed``.
+    """``docs`` without the lines of repeated passages, and the number of these lines in column ``removed``.
 
-    Chunks under ``least_chars`` characters stay, since they also recur by chance.  Rows that share
-    the smallest doc_id all keep the chunk; a null doc_id never keeps one that another document
-    has.  Null texts stay null; no row is dropped.  An existing column ``removed`` is replaced.
+    Passages under ``least_chars`` characters stay, since they also recur by chance, unless they are
+    all of a text.  Rows that share the smallest doc_id all keep the passage; a null doc_id never
+    keeps one that another document has.  Null texts stay null; no row is dropped.  An existing
+    column ``removed`` is replaced.
     """
-    place = F.coalesce("doc_id", F.lit(2 ** 63 - 1))
-    rows = docs.withColumn("_place", place).withColumn("_text_hash", F.xxhash64("text"))
-    repeats = repeated_chunks(docs.select(place.alias("doc_id"), "text"), least_chars)
-    hashes = F.array_distinct(F.transform(F.filter(chunks(F.col("text")), lambda c: _counted(c, least_chars)), lambda c: F.xxhash64(c)))
-    seen = rows.select("_place", "_text_hash", F.explode(hashes).alias("chunk_hash"))
-    drop = (seen.join(repeats, "chunk_hash").where("_place <> keeper")
-                .groupBy(F.col("_place").alias("_p"), F.col("_text_hash").alias("_h")).agg(F.collect_set("chunk_hash").alias("_drop")))
+    # Documents without an id share a place, so their text tells them apart.
+    rows = docs.withColumn("_place", F.coalesce("doc_id", F.lit(2 ** 63 - 1))).withColumn("_text_hash", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.lit(0)))
+    found = rows.select("_place", "_text_hash", F.explode(let(lines_of(F.col("text")), lambda lines: runs(lines, least_chars))).alias("run")).where("run <> ''")
+    repeats = repeated_runs(found.select(F.col("_place").alias("doc_id"), "run"))
+    drop = (found.select("_place", "_text_hash", F.xxhash64("run").alias("run_hash")).join(repeats, "run_hash").where("_place <> keeper")
+                 .groupBy(F.col("_place").alias("_p"), F.col("_text_hash").alias("_h")).agg(F.collect_set("run_hash").alias("_drop")))
     joined = rows.join(drop, (F.col("_place") == F.col("_p")) & (F.col("_text_hash") == F.col("_h")), "left")
-    kept = F.filter(chunks(F.col("text")), lambda c: ~(_counted(c, least_chars) & F.array_contains("_drop", F.xxhash64(c))))
-    text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != removed],
-                         F.coalesce(F.size("_drop"), F.lit(0)).alias(removed))
+
+    def rest(lines: Column) -> Column:
+        gone = runs(lines, least_chars, lambda text, first, count: F.when(F.array_contains("_drop", F.xxhash64(text)), F.sequence(first, first + count - 1)))
+        places = F.flatten(F.array_compact(gone))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return let(kept, lambda k: F.struct(F.array_join(F.transform(k, lambda i: F.get(lines, i)), "").alias("text"), (F.size(lines) - F.size(k)).alias("removed")))
+
+    done = joined.withColumn("_rest", F.when(F.col("_drop").isNotNull(), let(lines_of(F.col("text")), rest)))
+    text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.col("_rest.text"))
+    return done.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != removed],
+                       F.coalesce("_rest.removed", F.lit(0)).alias(removed))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with what remains of their text, and how many repeated chunks were removed."""
+    """All documents with what remains of their text, and how many lines of repeated passages were removed."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return without_repeats(docs.select("doc_id", "text")).select("doc_id", "text", "removed_chunks")

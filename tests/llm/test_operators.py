@@ -66,9 +66,18 @@ def test_repeated_passages_stay_in_one_document(spark):
     docs = table(spark, [f"Own start {i}. {shared} Own end {i}." for i in range(3)] + [None, "", shared[:30]])
     rows = {r.doc_id: r for r in lines.without_repeats(docs).collect()}
     assert rows[0].text.count("shared") == 12 and rows[0].removed_chunks == 0 and len(rows) == 6
-    assert all(rows[i].text.count("shared") < 12 and f"Own end {i}." in rows[i].text for i in (1, 2))
+    assert all(rows[i].text == f"Own start {i}. Own end {i}." and rows[i].removed_chunks == 12 for i in (1, 2))
     assert rows[3].text is None and rows[4].text == "" and rows[5].text == shared[:30]
-    assert spark.range(1).select(F.array_join(lines.chunks(F.lit(shared + "\n\n")), "")).first()[0] == shared + "\n\n"
+    assert spark.range(1).select(F.array_join(lines.lines_of(F.lit(shared + "\n\n")), "")).first()[0] == shared + "\n\n"
+
+
+def test_shared_passages_of_any_place_and_length_go_whole(spark):
+    passages = ["One single sentence of more than sixty characters that stands in two of the documents.",
+                "Short. " * 3 + "Then comes a sentence of more than sixty characters, which is followed by two. Of. Them.",
+                "A. B. C. D. E. F. G. H. I. J. K. L. M. N. O. P. Q. R. S. T. U. V. W. X."]
+    for passage in passages:
+        rows = {r.doc_id: r.text for r in lines.without_repeats(table(spark, [f"{passage} Mine.", f"Begin here. {passage} End there.", f"Other.\n{passage}"])).collect()}
+        assert rows == {0: f"{passage} Mine.", 1: "Begin here. End there.", 2: "Other.\n"}
 
 
 def test_pseudonyms_are_valid_linked_and_reversible_in_number(spark):

@@ -80,6 +80,12 @@ def test_shared_passages_of_any_place_and_length_go_whole(spark):
         assert rows == {0: f"{passage} Mine.", 1: "Begin here. End there.", 2: "Other.\n"}
 
 
+def test_full_copies_become_empty(spark):
+    texts = ["Yes.", "A first sentence that is longer than sixty characters stands at the beginning. No. Well.\n\nSo be it.", "Yes. But no."]
+    rows = {r.doc_id: r.text for r in lines.without_repeats(table(spark, texts + texts[:2])).collect()}
+    assert [rows[i] for i in range(5)] == texts + ["", ""]
+
+
 def test_pseudonyms_are_valid_linked_and_reversible_in_number(spark):
     docs = table(spark, ["Card 4111 1111 1111 1111.", "again 4111111111111111", "not 4111111111111112", "on 2021-02-30", "on 2021-02-28", None])
     rows = [r.text for r in sorted(pseudonyms.pseudonymised(docs, "key").collect(), key=lambda r: r.doc_id)]

@@ -86,6 +86,12 @@ def test_full_copies_become_empty(spark):
     assert [rows[i] for i in range(5)] == texts + ["", ""]
 
 
+def test_texts_with_a_noncharacter_are_cut_like_others(spark):
+    shared = " ".join(f"This is shared sentence number {i} of the passage." for i in range(4))
+    rows = {r.doc_id: r.text for r in lines.without_repeats(table(spark, [f"{shared} Mine.", f"Own \uffff start. {shared} Own end."])).collect()}
+    assert rows[1] == "Own \uffff start. Own end."
+
+
 def test_pseudonyms_are_valid_linked_and_reversible_in_number(spark):
     docs = table(spark, ["Card 4111 1111 1111 1111.", "again 4111111111111111", "not 4111111111111112", "on 2021-02-30", "on 2021-02-28", None])
     rows = [r.text for r in sorted(pseudonyms.pseudonymised(docs, "key").collect(), key=lambda r: r.doc_id)]

@@ -74,12 +74,12 @@ def _unpacked(batches: Iterator[pa.RecordBatch], *kinds: type) -> list[np.ndarra
 
 
 def document_sets(docs: DataFrame, width: int = 5) -> DataFrame:
-    """doc_id, n_shingles and set_id, which equal sets share; null for an empty set."""
+    """doc_id, text_hash, n_shingles and set_id, which equal sets share; null for an empty set."""
     def run(batches):
         for batch in batches:
             sets = [shingle_hashes(t, width) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_id(s) for s in sets], pa.int64())], ["doc_id", "n_shingles", "set_id"])
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long")
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_id(s) for s in sets], pa.int64())], ["doc_id", "text_hash", "n_shingles", "set_id"])
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(run, "doc_id long, text_hash long, n_shingles long, set_id long")
 
 
 def frequent_shingles(docs: DataFrame, parts: int, width: int = 5, most: int = MOST_FREQUENT) -> list[np.ndarray]:
@@ -293,7 +293,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def joined(docs: DataFrame, width: int = 5, percent: int = PERCENT) -> DataFrame:
-    """doc_id, n_shingles and component_id, the smallest doc_id reachable by links, for each row.
+    """doc_id, text_hash, n_shingles and component_id, the smallest doc_id reachable by links, for each row.
 
     A null or blank text has no shingles and links with nothing; its component is itself.  A text
     with fewer than ``width`` words has one shingle.  Rows that share a doc_id are joined as
@@ -312,9 +312,9 @@ def joined(docs: DataFrame, width: int = 5, percent: int = PERCENT) -> DataFrame
     labelled = sets.join(groups, sets["set_id"] == groups["node"], "left").withColumn("group", F.coalesce("component", "set_id")).drop("node", "component")
     least = labelled.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
     return (labelled.join(least, "group", "left")
-                    .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")))
+                    .select("doc_id", "text_hash", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near duplicates it belongs to."""
-    return joined(spark.read.parquet(f"{folder}/documents.parquet"))
+    return joined(spark.read.parquet(f"{folder}/documents.parquet")).drop("text_hash")

@@ -30,14 +30,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Rows that repeat an id and its text become one; a document without an id stays.  The ids that
-    need a decision are stored first, so Spark knows their size when it chooses the joins.
+    Rows that repeat an id and its text become one; a document without an id stays.  Rows with the
+    same id and different texts are decided each on its own.  What needs a decision is stored first,
+    so Spark knows its size when it chooses the joins.
     """
-    ids = ngram_join.joined(docs).where("doc_id is not null").groupBy("doc_id").agg(
+    ids = ngram_join.joined(docs).where("doc_id is not null").groupBy("doc_id", "text_hash").agg(
         F.count("*").alias("rows"), F.min(F.col("component_id") == F.col("doc_id")).alias("first"))
     decided = stored(ids.where("rows > 1 or not first"), "near-duplicate-ids")
-    several = docs.join(decided.where("first"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(decided, "doc_id", "left_anti").unionByName(several).select(*docs.columns)
+    same = (docs["doc_id"] == decided["doc_id"]) & (F.xxhash64(docs["text"]) == decided["text_hash"])
+    several = docs.join(decided.where("first"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(decided, same, "left_anti").unionByName(several).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -75,3 +75,9 @@ def test_stages_keep_columns_and_one_document_of_a_group(docs, spark):
     alone = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
     if docs.count():
         assert sorted(r.doc_id for r in alone.where("doc_id is not null").collect()) == [1, 2, 3, 5, 5, 6]
+
+
+def test_rows_with_one_id_are_decided_by_their_own_text(spark):
+    docs = spark.createDataFrame([(1, PROSE), (2, PROSE + " End."), (2, "a text that resembles nothing else in the table")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r.text for r in kept.collect()) == [PROSE, "a text that resembles nothing else in the table"]

@@ -58,8 +58,12 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """One hash per word, in text order.  Long texts are hashed in segments cut at white space."""
-    data = (text or "").encode("utf-8", "surrogatepass").lower()
+    """One hash per word, in text order, with A-Z lower-cased."""
+    return exact_word_hashes((text or "").encode("utf-8", "surrogatepass").lower())
+
+
+def exact_word_hashes(data: bytes) -> np.ndarray:
+    """One hash per word of unchanged bytes.  Long texts are hashed in segments cut at white space."""
     parts, start = [], 0
     while start < len(data):
         gap = _SPACE.search(data, start + _SEGMENT)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from calendula.llm.packing import packed, unpacked
 from calendula.llm.shingles import exact_word_hashes, mix
 
 WIDTH = 50
@@ -72,15 +73,6 @@ def _differs(main: np.ndarray, check: np.ndarray) -> np.ndarray:
     return new
 
 
-def packed(ascending: np.ndarray) -> bytes:
-    """Steps between ascending numbers, byte by byte: the high bytes are zeros, which compress well."""
-    return np.diff(ascending, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1), dtype=np.uint64)
-
-
 def slice_of(ids: Column, cuts: list[int]) -> Column:
     """The number of ``cuts`` (ascending) up to each id, by binary search."""
     steps = [1 << i for i in reversed(range(len(cuts).bit_length()))]

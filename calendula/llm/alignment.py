@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calendula.llm.packing import from_planes, packed, planes, unpacked
+from calendula.llm.shingles import mix
 from calendula.llm.storage import stored
 
 BATCH_CHARS = 2_000_000
@@ -58,6 +60,25 @@ def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
             for i, p in enumerate(pieces)]
 
 
+def alike(ids: list[np.ndarray], cuts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each kind of window, and the kind of every window.
+
+    Windows are compared by a hash of their ids and places, then id by id; should different ones ever
+    share a hash, each is a kind of its own.
+    """
+    lengths = [np.diff(c, append=len(side)) for side, c in zip(ids, cuts)]
+    total = np.zeros(len(cuts[0]), np.uint64)
+    for side, start, length in zip(ids, cuts, lengths):
+        place = np.arange(len(side)) - np.repeat(start, length)
+        total = mix(total) + np.add.reduceat(mix(side + (place.astype(np.uint64) << _WIDE) + np.uint64(1)), start)
+    _, first, kind = np.unique(total, return_index=True, return_inverse=True)
+    for side, start, length in zip(ids, cuts, lengths):
+        like = first[kind]
+        if (length[like] != length).any() or (side[np.arange(len(side)) + np.repeat(start[like] - start, length)] != side).any():
+            return np.arange(len(total)), np.arange(len(total))
+    return first, kind
+
+
 class Aligner:
     """Tokenises texts with both models and aligns them window by window."""
 
@@ -70,44 +91,40 @@ class Aligner:
         for token, i in ranks.items():
             tokens[i] = token
         self.length, self.marked = zip(*((np.array([len(t) for t in ts], np.int64), np.array([t[:1] == b" " for t in ts])) for ts in (tokens, self.bytes_b)))
+        self.sizes = [length.tolist() for length in self.length]
         self.forget()
 
     def forget(self) -> None:
+        """Windows by their ids; groups, number of groups, and end of the links of each in ``links``."""
         self.windows: dict[tuple[bytes, bytes], int] = {}
         self.groups: list[str] = []
-        self.sizes: list[int] = []
-        self.links: list[np.ndarray] = []
-        self.held = 0
-
-    def align(self, a: np.ndarray, b: np.ndarray) -> tuple[list[str], list[int]]:
-        """Groups as text, and linked pairs as numbers, of the tokens of one window."""
-        length_a, length_b, a, b = self.length[0][a].tolist(), self.length[1][b].tolist(), a.tolist(), b.tolist()
-        groups, links, i, j, first_a, first_b = [], [], 0, 0, 0, 0
-        end_a, end_b = length_a[0], length_b[0]
+        self.n_groups, self.ends, self.links = array("q"), array("q", [0]), array("Q")
+
+    def window(self, key: tuple[bytes, bytes]) -> int:
+        """Align the tokens of a window that was not seen before; returns its number."""
+        a, b = (memoryview(k).cast("I").tolist() for k in key)
+        size_a, size_b = self.sizes
+        groups, links, i, j, first_a, first_b = [], self.links, 0, 0, 0, 0
+        ahead = size_a[a[0]] - size_b[b[0]]
         while True:
             links.append(a[i] << 32 | b[j])
-            step = end_a - end_b
-            if step <= 0:
+            if ahead < 0:
                 i += 1
-            if step >= 0:
+                ahead += size_a[a[i]]
+            elif ahead:
                 j += 1
-            if not step:
-                groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-                first_a, first_b = i, j
+                ahead -= size_b[b[j]]
+            else:
+                i, j = i + 1, j + 1
+                groups.append(f"{a[first_a]}|{b[first_b]}" if i - first_a == j - first_b == 1 else
+                              ",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
                 if i == len(a):
-                    return groups, links
-            if step <= 0:
-                end_a += length_a[i]
-            if step >= 0:
-                end_b += length_b[j]
-
-    def window(self, key: tuple[bytes, bytes]) -> int:
-        """The number of a window that was not seen before."""
-        groups, links = self.align(*(np.frombuffer(k, np.uint32) for k in key))
+                    break
+                first_a, first_b = i, j
+                ahead = size_a[a[i]] - size_b[b[j]]
         self.groups.append(";".join(groups))
-        self.sizes.append(len(groups))
-        self.links.append(np.array(links, np.uint64))
-        self.held += len(links) + 20
+        self.n_groups.append(len(groups))
+        self.ends.append(len(links))
         self.windows[key] = number = len(self.windows)
         return number
 
@@ -126,7 +143,7 @@ class Aligner:
 
     def rows(self, texts: list[str]) -> list[tuple]:
         """n_a, n_b, n_groups, n_links, groups, distinct linked pairs and how often each occurs, of each text."""
-        if self.held > REMEMBERED_LINKS:
+        if len(self.links) > REMEMBERED_LINKS:
             self.forget()
         pairs = self.tokens(texts)
         known = [p for p in pairs if p]
@@ -143,25 +160,25 @@ class Aligner:
         for start, at in zip(starts, spaced):
             shared[start[at]] += 1
         cuts = [at[shared[start[at]] == 2] for start, at in zip(starts, spaced)]
+        once, which = alike(ids, cuts)
         data = [side.astype(np.uint32, copy=False).tobytes() for side in ids]
-        edges = [[*(4 * c).tolist(), len(d)] for c, d in zip(cuts, data)]
+        edges = [4 * np.append(c, len(side)) for c, side in zip(cuts, ids)]
         numbers, get = [], self.windows.get
-        (a, b), (at_a, at_b) = data, edges
-        for from_a, to_a, from_b, to_b in zip(at_a, at_a[1:], at_b, at_b[1:]):
-            key = a[from_a:to_a], b[from_b:to_b]
+        for from_a, to_a, from_b, to_b in zip(*(e[once + k].tolist() for e in edges for k in (0, 1))):
+            key = data[0][from_a:to_a], data[1][from_b:to_b]
             number = get(key)
             numbers.append(self.window(key) if number is None else number)
-        window = np.array(numbers)
         # Every text begins with a space in both, so each begins a window.
-        first = np.searchsorted(cuts[0], np.cumsum(counts[0]) - counts[0]).tolist() + [len(window)]
-        return self.collected(pairs, counts, numbers, window, first)
+        first = np.searchsorted(cuts[0], np.cumsum(counts[0]) - counts[0]).tolist() + [len(which)]
+        return self.collected(pairs, counts, np.array(numbers)[which], first)
 
-    def collected(self, pairs, counts, numbers: list[int], window: np.ndarray, first: list[int]) -> list[tuple]:
+    def collected(self, pairs, counts, window: np.ndarray, first: list[int]) -> list[tuple]:
         """Rows of each text from the numbers of its windows."""
+        ends = np.array(self.ends)
         used, place = np.unique(window, return_inverse=True)
-        links = [self.links[w] for w in used.tolist()]
-        many = np.array([len(x) for x in links])
-        codes, code = np.unique(np.concatenate(links), return_inverse=True)
+        many = (ends[used + 1] - ends[used])
+        held = np.array(self.links)[np.repeat(ends[used] - np.cumsum(many) + many, many) + np.arange(int(many.sum()))]
+        codes, code = np.unique(held, return_inverse=True)
         sizes = many[place]
         text = np.repeat(np.repeat(np.arange(len(first) - 1), np.diff(first)), sizes)
         at = np.arange(int(sizes.sum())) + np.repeat((np.cumsum(many) - many)[place] - np.cumsum(sizes) + sizes, sizes)
@@ -170,8 +187,8 @@ class Aligner:
         times = np.diff(new, append=len(keys)).astype(np.uint64)
         owner, linked = keys[new] >> _WIDE, codes[(keys[new] & np.uint64(2 ** 32 - 1)).astype(np.int64)]
         cut = np.searchsorted(owner, np.arange(len(first), dtype=np.uint64)).tolist()
-        n_groups = np.add.reduceat(np.array([self.sizes[w] for w in used.tolist()])[place], first[:-1]).tolist()
-        rows, k = [], 0
+        n_groups = np.add.reduceat(np.array(self.n_groups)[window], first[:-1]).tolist()
+        rows, k, numbers = [], 0, window.tolist()
         for pair in pairs:
             if pair is None:
                 rows.append((0, 0, 0, 0, "", b"", b""))

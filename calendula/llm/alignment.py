@@ -11,11 +11,12 @@ slice sends each distinct pair once to the bucket of its A id, which answers wit
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,8 +30,8 @@ from calendula.llm.packing import from_planes, packed, planes, unpacked
 from calendula.llm.shingles import mix
 from calendula.llm.storage import stored
 
-BATCH_CHARS = 2_000_000
-REMEMBERED_LINKS = 4_000_000
+BATCH_CHARS = 1_000_000
+REMEMBERED_LINKS = 1_500_000
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 _WIDE = np.uint64(32)
@@ -136,7 +137,7 @@ class Aligner:
             if text and b"".join(map(self.bytes_b.__getitem__, b)) == data:
                 a = self.a.encode_to_numpy(" " + text)
                 if self.length[0][a].sum() == len(data):
-                    found.append((a, np.array(b, np.uint32)))
+                    found.append((a, np.frombuffer(array("I", b), np.uint32)))
                     continue
             found.append(None)
         return found
@@ -205,12 +206,13 @@ def _aligner(definition: str, model: bytes) -> Aligner:
     return Aligner(definition, model)
 
 
-def aligned(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
+def aligned(docs: DataFrame, byte_level: str, pieces: str, kept_of_groups: Callable[[str], str] = str) -> DataFrame:
     """The alignment of each text: doc_id, n_a, n_b, n_groups, n_links, groups, pairs and times.
 
     ``byte_level`` and ``pieces`` are the files of tokenizers A and B.  A space is put before each
     text, as B does.  ``groups`` holds the ids of each group, A's before B's, as in
-    ``12,7|9;5|3,4``.  ``pairs`` are the distinct linked pairs (A id times 2 ** 32 plus B id) and
+    ``12,7|9;5|3,4``, several times as long as the text; ``kept_of_groups`` makes what to keep of it,
+    such as a digest.  ``pairs`` are the distinct linked pairs (A id times 2 ** 32 plus B id) and
     ``times`` how often each occurs, both packed.  A text that is null or empty, or that either
     tokenizer doesn't give back byte by byte, has no tokens: zeros and empty columns.  Special
     tokens' strings are plain text.  Every row gives one row; other columns are ignored.
@@ -230,7 +232,8 @@ def aligned(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
                 while end < len(texts) and chars + len(texts[end]) <= BATCH_CHARS:
                     chars += len(texts[end])
                     end += 1
-                made = [pa.array(c, t) for c, t in zip(zip(*aligner.rows(texts[start:end])), types)]
+                rows = [(*row[:4], kept_of_groups(row[4]), *row[5:]) for row in aligner.rows(texts[start:end])]
+                made = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), *made], ["doc_id", *names])
                 start = end
 
@@ -299,8 +302,7 @@ def aligned_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     """
     files = tokenizers or os.environ["TOKENIZER_DIR"]
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    found = aligned(docs, os.path.join(files, "byte_bpe_50k.json"), os.path.join(files, "piece_bpe_32k.model"))
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
-    digested = found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest.alias("groups_sha256"), "pairs", "times")
-    return with_pair_counts(stored(digested, "token-alignments")).select(
+    digest = lambda groups: groups and hashlib.sha256(groups.encode()).hexdigest()
+    found = aligned(docs, os.path.join(files, "byte_bpe_50k.json"), os.path.join(files, "piece_bpe_32k.model"), digest)
+    return with_pair_counts(stored(found, "token-alignments")).withColumnRenamed("groups", "groups_sha256").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

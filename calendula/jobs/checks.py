@@ -71,9 +71,11 @@ def quarantine_postings(spark: SparkSession, root: str, out: str | None = None,
     checked.write.mode("errorifexists").partitionBy("is_quarantined").parquet(folder)
     # One pass writes both tables: is_quarantined=false holds the clean rows and
     # is_quarantined=true the quarantined ones with their reasons.
-    register_table(spark, clean, f"{folder}/is_quarantined=false")
-    register_table(spark, quarantine, f"{folder}/is_quarantined=true")
-    stored = spark.read.parquet(folder)
+    # A side without rows has no files, hence the schemas.
+    rows = checked.drop("is_quarantined").schema
+    register_table(spark, clean, f"{folder}/is_quarantined=false", schema=rows)
+    register_table(spark, quarantine, f"{folder}/is_quarantined=true", schema=rows)
+    stored = spark.read.schema(checked.schema).parquet(folder)
     return stored.select("posting_id", "ingested_at", "currency_norm", "reasons",
                          F.col("is_quarantined").cast("boolean").alias("is_quarantined"))
 

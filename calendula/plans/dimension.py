@@ -8,6 +8,8 @@ before the single write.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,9 @@ from calendula.operators.holidays import (
     all_holidays, default_holiday_lookup, default_rules,
 )
 from calendula.sources.spine import date_spine
-from calendula.sources.tables import check_table_name, checkpointed, read_table, write_table
+from calendula.sources.tables import (
+    check_table_name, checkpointed, read_table, replace_managed_table, write_table,
+)
 from calendula.spec import CALENDAR_COLUMNS, CALENDAR_SCHEMA, FOLDERS, SORT_BY, CalendarSpec
 
 
@@ -97,6 +101,22 @@ def refresh(spark: SparkSession, spec: CalendarSpec, name: str, location: str,
     return chronological(read_table(spark, name))
 
 
+def migrate(spark: SparkSession, name: str, as_of: dt.date, fiscal_start_month: int = 4,
+            fmt: str = "parquet") -> DataFrame:
+    """Replace a published date table by a fresh build over the same days, under the same name.
+
+    Only the first and last date of the old table count; its gaps, repeated rows, other values and
+    schema don't.  A table without dates, a bad parameter or a failed write leaves it as it was.  A
+    managed table that was replaced stays in the catalog as ``<name>_replaced_<id>``.
+    """
+    span = read_table(spark, name).agg(F.min("cal_date"), F.max("cal_date")).first()
+    if span[0] is None:
+        raise ValueError(f"{name} has no date to build a calendar from")
+    spec = CalendarSpec(start=span[0], end_date=span[1], as_of=as_of, fiscal_start_month=fiscal_start_month).validate()
+    replace_managed_table(annotate(build_calendar(spark, spec)), name, fmt)
+    return chronological(read_table(spark, name))
+
+
 def chronological(df: DataFrame, date_col: str = "cal_date") -> DataFrame:
     """Ascending date order (null last); rows of one date ordered by holiday name."""
     keys = [F.col(date_col).asc_nulls_last()]

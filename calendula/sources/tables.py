@@ -111,25 +111,62 @@ def check_table_name(name: str | None) -> str:
     return name
 
 
-def _set_aside(spark: SparkSession, name: str) -> None:
-    """Make room for a new table called ``name`` without losing data.
+def _short(name: str) -> str:
+    """A table name without its catalog, as the target of a rename."""
+    return ".".join(name.split(".")[-2:])
+
+
+def rename_table(spark: SparkSession, old: str, new: str) -> None:
+    spark.sql(f"ALTER TABLE {old} RENAME TO {_short(new)}")
 
-    Dropping an external table leaves its files in place.  A managed table would lose
-    them, so it gets another name, ``<name>_replaced_<id>``, under which it stays.
-    """
-    if not spark.catalog.tableExists(name):
-        return
-    if spark.catalog.getTable(name).tableType == "MANAGED":
-        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_replaced_{uuid.uuid4().hex[:12]}")
-    else:
-        spark.sql(f"DROP TABLE {name}")
 
+def _take_over(spark: SparkSession, name: str, new: str) -> None:
+    """Give the finished table ``new`` the name ``name``, whose table steps aside first.
 
-def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
+    If the new table can't take the name, the old one gets it back.  No data is lost: an external
+    table's files stay where they are, and a managed table stays as ``<name>_replaced_<id>``.
+    """
+    aside = None
+    if spark.catalog.tableExists(name):
+        aside = f"{name}_replaced_{uuid.uuid4().hex[:12]}"
+        managed = spark.catalog.getTable(name).tableType == "MANAGED"
+        rename_table(spark, name, aside)
+    try:
+        rename_table(spark, new, name)
+    except Exception:
+        if aside:
+            rename_table(spark, aside, name)
+        raise
+    if aside and not managed:
+        spark.sql(f"DROP TABLE {aside}")
+
+
+def _new_name(name: str) -> str:
+    return f"{name}_new_{uuid.uuid4().hex[:12]}"
+
+
+def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
+                   schema: T.StructType | None = None) -> None:
     """Point catalog table ``name`` at existing files (an external table)."""
     name = check_table_name(name)
-    _set_aside(spark, name)
-    spark.catalog.createTable(name, path=path, source=fmt)
+    new = _new_name(name)
+    spark.catalog.createTable(new, path=path, source=fmt, schema=schema)
+    _take_over(spark, name, new)
+
+
+def replace_managed_table(df: DataFrame, name: str, fmt: str = "parquet", buckets: int = 0,
+                          key: str | None = None) -> None:
+    """Replace catalog table ``name``, data and schema, by a managed table in format ``fmt``.
+
+    The rows are written under another name first, so ``df`` may read the old table, and a failure
+    at any step leaves that table under its name.  With ``buckets`` the rows are bucketed and sorted
+    by ``key``.
+    """
+    name = check_table_name(name)
+    new = _new_name(name)
+    writer = df.write.format(fmt)
+    (writer.bucketBy(buckets, key).sortBy(key) if buckets else writer).saveAsTable(new)
+    _take_over(df.sparkSession, name, new)
 
 
 def write_table(df: DataFrame, name: str, location: str, fmt: str = "parquet") -> None:

@@ -15,11 +15,12 @@ from calendula.operators.business_days import (
 )
 from calendula.operators.holidays import known_region, list_regions, regional_holiday_lookup
 from calendula.operators.postings import current_postings
-from calendula.sources.tables import checkpointed, read_input
+from calendula.sources.tables import checkpointed, read_input, read_table
 from calendula.spec import CalendarSpec
 
 # Reporting parameters shared by the posting and ticket jobs.
 AS_OF = dt.date(2026, 8, 31)
+CURRENT_TABLE = "calendula.current_postings"
 FISCAL_START = 4
 RUN_DATE = dt.date(2027, 1, 10)
 REPORT_SPEC = CalendarSpec(start=RANGE_START, end_date=RANGE_END, as_of=AS_OF,
@@ -35,8 +36,14 @@ def current(spark: SparkSession, root: str, *columns: str) -> DataFrame:
 
     With ``columns`` only those (plus the key and arrival time) are carried through
     the aggregate; the winning delivery is the same, and wide columns such as the
-    multi-kilobyte memo are not shuffled when a report does not use them.
+    multi-kilobyte memo are not shuffled when a report does not use them.  If the session
+    setting ``calendula.current_postings`` names a table that ``store_current_postings``
+    made, its rows are read instead, and nothing is shuffled at all.
     """
+    table = spark.conf.get(CURRENT_TABLE, None)
+    if table:
+        stored = read_table(spark, table)
+        return stored.select("posting_id", "ingested_at", *[c for c in columns if c not in ("posting_id", "ingested_at")]) if columns else stored
     p = read(spark, root, "postings")
     if columns:
         keep = ["posting_id", "ingested_at"] + [c for c in columns

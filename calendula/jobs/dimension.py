@@ -182,8 +182,7 @@ def request_calendars(spark: SparkSession, root: str, run_date: dt.date = RUN_DA
         D.fiscal_month_num(d, fs).alias("fiscal_month_num"),
         D.fiscal_quarter_label(d, fs).alias("fiscal_quarter_label"),
         D.rel_day(d, F.col("as_of")).alias("rel_day"),
-        D.rel_month(d, F.col("as_of"), label=F.concat(month_abbr, F.lit("/"),
-                                                      F.date_format(d, "yy"))).alias("rel_month"))
+        D.rel_month(d, F.col("as_of")).alias("rel_month"))
     return v, valid, cal
 
 

@@ -8,6 +8,7 @@ Windows only run over already aggregated rows (days, months, weekdays).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,9 +24,10 @@ from calendula.jobs.common import (
 from calendula.operators.business_days import (
     join_day, join_index, nth_business_day_of_month, regional_business_days,
 )
+from calendula.operators.postings import current_postings
 from calendula.operators.postings import dedupe_postings as dedupe_rows
 from calendula.plans.incremental import LatestTable, apply_in_batches
-from calendula.sources.tables import SCHEMAS, new_run_folder
+from calendula.sources.tables import SCHEMAS, new_run_folder, read_table, replace_managed_table
 from calendula.spec import CURRENT_DAY, CURRENT_MONTH, CURRENT_QUARTER, CURRENT_WEEK, CURRENT_YEAR
 
 
@@ -66,6 +68,21 @@ def sort_labels_by_key(spark: SparkSession, root: str) -> DataFrame:
                          "year_month_key", "year_month_label", "n_postings")
 
 
+def store_current_postings(spark: SparkSession, root: str, name: str | None = None,
+                           buckets: int | None = None) -> DataFrame:
+    """Store the current postings as table ``name`` (by default a new one), bucketed and sorted by posting_id.
+
+    Postings are dealt to the buckets once, and the latest version is found within each.  Reports
+    read the table if the session setting ``calendula.current_postings`` names it, and then need no
+    shuffle by posting_id; joins on that key move the other side only.
+    """
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    latest = current_postings(read(spark, root, "postings").repartition(n, "posting_id"))
+    name = name or f"current_postings_{uuid.uuid4().hex[:12]}"
+    replace_managed_table(latest, name, buckets=n, key="posting_id")
+    return read_table(spark, name)
+
+
 def business_day_share_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Per region and month the postings on business days, weekends and holidays."""
     cal = RegionalCalendar(read(spark, root, "holiday_rules"))
@@ -307,7 +324,10 @@ def idle_business_days_by_entity(spark: SparkSession, root: str) -> DataFrame:
 def rolling_business_day_average(spark: SparkSession, root: str,
                                  start: dt.date = dt.date(2018, 1, 1), end: dt.date = AS_OF,
                                  window: int = 20) -> DataFrame:
-    """Per region a moving average of daily posting counts over business days."""
+    """Per region a moving average of daily posting counts over business days.
+
+    A region that postings name but no rule does has the national business days.
+    """
     cal = RegionalCalendar(read(spark, root, "holiday_rules"))
     bd = cal.business_days().where((F.col("is_business_day") == 1)
                                    & F.col("cal_date").between(F.lit(start), F.lit(end)))
@@ -315,6 +335,10 @@ def rolling_business_day_average(spark: SparkSession, root: str,
         F.col("posting_date").between(F.lit(start), F.lit(end)))
     daily = p.groupBy(region_of().alias("__r"), F.col("posting_date").alias("__d")).agg(
         F.count("*").alias("n_postings"))
+    national = bd.where("region_code is null").select(F.array_sort(F.collect_list("cal_date"))).scalar()
+    others = daily.select(F.col("__r").alias("region_code")).distinct().where(
+        F.col("region_code").isNotNull() & cal.calendar_region(F.col("region_code")).isNull())
+    bd = bd.select("region_code", "cal_date").unionByName(others.withColumn("cal_date", F.explode(national)))
     days = bd.select(F.col("region_code").alias("region"), "cal_date").join(
         daily, F.col("region").eqNullSafe(F.col("__r")) & (F.col("cal_date") == F.col("__d")),
         "left").select("region", "cal_date",
@@ -502,8 +526,11 @@ ROLLING_BUSINESS_DAY_AVERAGE_SQL = _BD + f"""
 daily AS (SELECT {Q.code('region_code')} AS region, CAST(posted_at AS DATE) AS d, count(*) AS n
           FROM cur WHERE CAST(posted_at AS DATE) BETWEEN DATE '2018-01-01' AND DATE '2026-08-31'
           GROUP BY ALL),
+worked AS (SELECT region_code, cal_date, is_business_day FROM bdays UNION ALL
+           SELECT o.region, b.cal_date, b.is_business_day FROM bdays b, (SELECT DISTINCT region FROM daily) o
+           WHERE b.region_code IS NULL AND o.region NOT IN (SELECT region FROM regions)),
 days AS (SELECT b.region_code AS region, b.cal_date, coalesce(d.n, 0) AS n_postings
-         FROM bdays b LEFT JOIN daily d ON d.region IS NOT DISTINCT FROM b.region_code AND d.d = b.cal_date
+         FROM worked b LEFT JOIN daily d ON d.region IS NOT DISTINCT FROM b.region_code AND d.d = b.cal_date
          WHERE b.is_business_day = 1 AND b.cal_date BETWEEN DATE '2018-01-01' AND DATE '2026-08-31')
 SELECT region, cal_date, n_postings,
        avg(n_postings) OVER (PARTITION BY region ORDER BY cal_date

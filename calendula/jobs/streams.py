@@ -72,6 +72,22 @@ def stream_late_posting_alerts(spark: SparkSession, root: str, folder: str | Non
     return spark.read.parquet(f"{folder}/out")
 
 
+def stream_silent_entity_alerts(spark: SparkSession, root: str, folder: str | None = None, n: int = 10,
+                                files_per_trigger: int | None = None) -> DataFrame:
+    """One alert per silence: an entity delivered nothing up to the n-th business day after a delivery.
+
+    ``postings`` comes in order of arrival; corrections and repeats count as deliveries too.
+    """
+    folder = folder or new_run_folder(spark, "stream_silence")
+    day = F.to_date("ingested_at")
+    source = SP.stream_source(spark, root, "postings.parquet", SCHEMAS["postings"], files_per_trigger)
+    delivered = source.where(day.between(F.lit(RANGE_START), F.lit(RANGE_END))).select("entity_code", F.unix_date(day).alias("day"))
+    work = RegionalCalendar(read(spark, root, "holiday_rules")).business_days().where("region_code is null and is_business_day = 1")
+    days = [r[0] for r in work.select(F.unix_date("cal_date").alias("d")).orderBy("d").collect()]  # bounded by the calendar
+    SP.run_to_end(_sink(SP.silence_alerts(delivered, days, n), folder))
+    return spark.read.parquet(f"{folder}/out")
+
+
 def stream_holiday_feed_upsert(spark: SparkSession, root: str, table: str = CLEAN_TABLE,
                                folder: str | None = None) -> DataFrame:
     """Apply feed deliveries per micro-batch to the clean holiday table.
@@ -154,4 +170,13 @@ SELECT r.posting_id, r.ingested_at, r.posting_date, c.close_date,
 FROM r JOIN close c ON c.ym = year(r.posting_date) * 100 + month(r.posting_date)
 WHERE CAST(r.ingested_at AS DATE) > c.close_date"""
 
+STREAM_SILENT_ENTITY_ALERTS_SQL = Q.with_ctes(Q.rule_ctes(), Q.business_days_ctes()) + """
+, w AS (SELECT cal_date, business_day_index AS i, is_business_day AS b FROM bdays WHERE region_code IS NULL),
+e AS (SELECT DISTINCT entity_code, CAST(ingested_at AS DATE) AS d FROM postings
+      WHERE CAST(ingested_at AS DATE) BETWEEN DATE '2015-01-01' AND DATE '2030-12-31'),
+n AS (SELECT entity_code, d, lead(d) OVER (PARTITION BY entity_code ORDER BY d) AS next FROM e)
+SELECT entity_code, d AS last_delivery_date, a.cal_date AS alert_date
+FROM n JOIN w ON w.cal_date = n.d JOIN w a ON a.b = 1 AND a.i = w.i + 10
+WHERE (next IS NULL OR next > a.cal_date) AND a.cal_date < (SELECT max(d) FROM e)"""
+
 STREAM_HOLIDAY_FEED_UPSERT_SQL = LOAD_HOLIDAY_FEED_SQL

@@ -5,8 +5,7 @@
 * daily totals keep one state per posting (its counted version) with
   ``applyInPandasWithState`` and emit +/- deltas, so a correction replaces the
   earlier contribution; totals are the sum of deltas per (region, day);
-* late alerts join the static month-close table and drop repeated deliveries with
-  a watermarked, state-bounded ``dropDuplicates``;
+* late alerts join the static month-close table and drop repeated deliveries;
 * feed upserts run per micro-batch through ``foreachBatch`` and the batch merge.
 
 Every query checkpoints to the shared folder, so a restart resumes from the last
@@ -18,6 +17,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -141,6 +141,51 @@ def with_business_day(totals: DataFrame, bdays: DataFrame, rules: DataFrame, row
     return t.select("region", "posting_date", "is_business_day", "n_postings", "amount_brl")
 
 
+# --- alerts on entities that fell silent --------------------------------------
+
+_DAY_MS = 86_400_000
+
+
+def silence_alerts(stream: DataFrame, business_days: list[int], n: int) -> DataFrame:
+    """An alert for every entity that delivered nothing until the ``n``-th business day after a delivery.
+
+    ``stream`` has entity_code and ``day``, the number of days from 1970-01-01, and comes in order of
+    ``day``; ``business_days`` are such numbers in order.  State holds the last delivery day of each
+    entity and whether its silence was told.  A timer stands at the end of the alert date, and the
+    deliveries of all entities move the watermark that sets it off.  So an alert doesn't wait for the
+    entity's next delivery, and comes once.
+    """
+    work = np.array(business_days)
+
+    def due(day: int) -> int | None:
+        at = int(np.searchsorted(work, day, "right")) + n - 1
+        return int(work[at]) if at < len(work) else None
+
+    def watch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        last, told = state.get if state.exists else (None, False)
+        if state.hasTimedOut:
+            silent, told = [last], True
+        else:
+            days = sorted({int(d) for frame in frames for d in frame["day"].unique()} | ({last} - {None}))
+            silent = [a for a, b in zip(days, days[1:]) if due(a) is not None and due(a) < b and not (a == last and told)]
+            last, told = days[-1], told and days[-1] == last
+        if not told and due(last) is not None:
+            end = (due(last) + 1) * _DAY_MS - 2
+            if end > state.getCurrentWatermarkMs():
+                state.setTimeoutTimestamp(end)
+            else:  # the delivery came so late that its silence is over already
+                silent, told = [*silent, last], True
+        state.update((last, told))
+        if silent:
+            yield pd.DataFrame({"entity_code": key[0], "last": silent, "due": [due(a) for a in silent]})
+
+    # The watermark stays a millisecond behind, or later rows of the newest day would count as late.
+    timed = stream.withColumn("at", F.timestamp_seconds(F.col("day") * 86_400)).withWatermark("at", "1 millisecond")
+    alerts = timed.groupBy("entity_code").applyInPandasWithState(
+        watch, "entity_code string, last int, due int", "last int, told boolean", "append", GroupStateTimeout.EventTimeTimeout)
+    return alerts.select("entity_code", F.date_from_unix_date("last").alias("last_delivery_date"), F.date_from_unix_date("due").alias("alert_date"))
+
+
 def stream_source(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                   files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over a table of ``folder``: a single file or a folder of part files."""

@@ -94,3 +94,24 @@ def test_late_alerts_newest_first_from_a_folder_of_part_files(spark, sf001):
     assert whole and {tuple(r) for r in parts} == whole and len(parts) == len(whole)
     assert streams.stream_enrich_postings(spark, root).count() == spark.read.parquet(
         f"{root}/postings.parquet").count()
+
+
+def test_silences_are_told_once_for_any_split(spark, sf001, tmp_path):
+    """The same postings in nine files, two per micro-batch, with a restart between the third and the rest."""
+    import os
+    import shutil
+
+    from calendula.jobs.streams import STREAM_SILENT_ENTITY_ALERTS_SQL, stream_silent_entity_alerts
+    from reference import assert_same_rows, duck
+
+    root, parts = tmp_path / "tables", tmp_path / "parts"
+    (root / "postings.parquet").mkdir(parents=True)
+    shutil.copy(f"{sf001}/holiday_rules.parquet", root / "holiday_rules.parquet")
+    spark.read.parquet(f"{sf001}/postings.parquet").repartitionByRange(9, "ingested_at").sortWithinPartitions("ingested_at").write.parquet(str(parts))
+    files = sorted(parts.glob("*.parquet"))
+    for i, part in enumerate(files):
+        copy = shutil.copy(part, root / "postings.parquet" / part.name)
+        os.utime(copy, (1e9 + i, 1e9 + i))  # files stream by age
+        if i == 2 or i == len(files) - 1:
+            found = stream_silent_entity_alerts(spark, str(root), str(tmp_path / "out"), files_per_trigger=2)
+    assert_same_rows(found, duck(sf001), STREAM_SILENT_ENTITY_ALERTS_SQL)

@@ -51,7 +51,7 @@ def restate_for_feed(table: PartitionedTable, feed: DataFrame, affected_at: str,
     spark = feed.sparkSession
     holidays = feed_holidays(feed, start, end)
     months = [r[0] for r in holidays.select((F.year("holiday_date") * 100 + F.month("holiday_date")).alias("m")).distinct().collect()]
-    touched = [m for m in months if m in table.paths()]
+    touched = sorted(table.paths().keys() & set(months))
     columns = ["posting_id", "ingested_at", "region", "posting_date", "new_holidays", "was_business_day", "year_month_key"]
     schema = "posting_id long, ingested_at timestamp_ntz, region string, posting_date date, new_holidays array<string>, was_business_day int, year_month_key int"
     if not touched:

@@ -42,7 +42,8 @@ class PartitionedTable:
         Other parts stay as they are, files included.  Without rows nothing changes.
         """
         folder = f"{self.location}/version={uuid.uuid4().hex}"
-        rows.withColumn("_part", F.col(self.part)).write.partitionBy("_part").parquet(folder)
+        # Rebalancing gathers small parts into one file each and splits large ones.
+        rows.withColumn("_part", F.col(self.part)).hint("rebalance", "_part").write.partitionBy("_part").parquet(folder)
         stored = self.spark.read.schema("_part int").parquet(folder)
         parts = [r[0] for r in stored.distinct().collect()]
         if parts:

@@ -1,10 +1,11 @@
-"""Removal of passages that repeat across documents, found by short runs of lines.
-
-A text is cut into lines, at line breaks and after sentences.  From each line on, and back from each
-line, the shortest run of lines that reaches a least length is compared with those of all documents.
-Any shared passage of whole lines of that length consists of such runs, wherever it stands, so it is
-found from its first to its last line.  A run that several documents have stays in the one with the
-smallest doc_id; its lines are removed from the others.  Only native functions are used.
+"""Removal of passages that repeat across documents, as chunks of lines whose ends the content sets.
+
+A text is cut into lines, at line breaks and after sentences, and each line is hashed once.  A hash
+over neighbouring line hashes rolls along the text: from each line on, and back from each short one,
+over the fewest lines that reach a least length.  Windows that several documents have are found by
+counting these hashes over all documents.  A chunk begins and ends where such windows do, so its
+boundaries move with the content, wherever the passage stands.  Before a chunk goes, the bytes of its
+windows are compared.  It stays in the document with the smallest doc_id.  Only native functions are used.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from calendula.llm.storage import stored
+
 LEAST_CHARS = 60
 FEW = 8
 LINE_END = r"(?<=\n)|(?<=[.!?] )"
@@ -55,37 +58,33 @@ def _run_length(sizes: Column, i: Column, step: int, least: int) -> Column:
     return found.when(size(FEW - 1).isNotNull(), let(walked, lambda f: F.when(f >= (least + 1) * unit, f % unit)))
 
 
-def runs(lines: Column, least: int = LEAST_CHARS, shape: Callable[[Column, Column, Column], Column] = lambda text, first, count: text) -> Column:
-    """``shape`` of text, first line and number of lines of each run to compare; blanks around lines don't count.
-
-    A text that is shorter than ``least`` is one run, so only a text equal to it has the same.
-    """
-    def of(bare: Column, sizes: Column) -> Column:
-        def run(first: Column, count: Column) -> Column:
-            text = F.when(count == 1, F.get(bare, first)).otherwise(F.array_join(F.slice(bare, first + 1, count), " "))
-            return F.when(count.isNotNull(), shape(text, first, count))
+def _bare(lines: Column) -> Column:
+    """Lines without blanks around them, which don't count."""
+    return F.transform(lines, lambda line: F.trim(line, F.lit(" \n")))
 
-        def back(size: Column, i: Column) -> Column:
-            # A run that is long enough without this line is new; any other is the shortest from its first line on.
-            new = lambda n: F.when(n == 2, F.get(sizes, i - 1) > least).otherwise(_run_length(sizes, i - 1, -1, least) == n - 1)
-            return F.when(size <= least, let(_run_length(sizes, i, -1, least), lambda n: F.when(new(n), run(i - n + 1, n))))
 
-        onward = F.transform(sizes, lambda _, i: let(_run_length(sizes, i, 1, least), lambda n: run(i, n)))
-        return let(F.array_compact(F.concat(onward, F.transform(sizes, back))), lambda f: F.when(F.size(f) > 0, f).otherwise(F.array(run(F.lit(0), F.size(bare)))))
-
-    bare = F.transform(lines, lambda line: F.trim(F.replace(line, F.lit("\n"), F.lit(" "))))
-    return let(bare, lambda b: let(F.transform(b, lambda line: F.length(line) + 1), lambda sizes: of(b, sizes)))
+def line_windows(rows: DataFrame, least: int = LEAST_CHARS) -> DataFrame:
+    """Column ``windows`` of each text: hash and place (first line times ``least + 2`` plus number of lines).
 
+    A text that is shorter than ``least`` is one window, so only a text equal to it has the same.
+    """
+    unit, h, n, on, back = least + 2, *map(F.col, ("_l.h", "_l.n", "_on", "_back"))
+    hashed = let(_bare(lines_of(F.col("text"))), lambda lines: F.struct(
+        F.transform(lines, lambda line: F.xxhash64(line)).alias("h"), F.transform(lines, lambda line: F.length(line) + 1).alias("n")))
 
-def repeated_runs(found: DataFrame) -> DataFrame:
-    """run_hash and keeper, the smallest doc_id, of runs (doc_id, run) that several documents have.
+    def window(first: Column, count: Column) -> Column:
+        return F.struct(F.when(count == 1, F.get(h, first)).otherwise(F.xxhash64(F.slice(h, first + 1, count))).alias("hash"),
+                        (first * unit + count).cast("long").alias("at"))
 
-    A second hash of another kind tells different texts under one hash apart.  Such a hash is left
-    out, so it stands for one text only and later steps can do with it.
-    """
-    return (found.groupBy(F.xxhash64("run").alias("run_hash"))
-                 .agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"), F.min(F.hash("run")).alias("low"), F.max(F.hash("run")).alias("high"))
-                 .where("keeper <> last and low = high").select("run_hash", "keeper"))
+    measured = rows.where(F.trim("text", F.lit(" \n")) != "").withColumn("_l", hashed).withColumns({
+        "_on": F.transform(n, lambda _, i: _run_length(n, i, 1, least)),
+        "_back": F.transform(n, lambda size, i: F.when(size <= least, _run_length(n, i, -1, least)))})
+    # A window that reaches back counts once, also if it is the shortest from its first line on.
+    found = F.array_compact(F.concat(
+        F.transform(on, lambda count, i: F.when(count.isNotNull(), window(i, count))),
+        F.transform(back, lambda count, i: F.when(~F.get(on, i - count + 1).eqNullSafe(count) & count.isNotNull(), window(i - count + 1, count)))))
+    whole = F.array(window(F.lit(0), F.size(h)))
+    return measured.withColumn("windows", let(found, lambda w: F.when(F.size(w) > 0, w).otherwise(whole))).drop("_l", "_on", "_back")
 
 
 def without_repeats(docs: DataFrame, least_chars: int = LEAST_CHARS, removed: str = "removed_chunks") -> DataFrame:
@@ -93,25 +92,40 @@ def without_repeats(docs: DataFrame, least_chars: int = LEAST_CHARS, removed: st
 
     Passages under ``least_chars`` characters stay, since they also recur by chance, unless they are
     all of a text.  Rows that share the smallest doc_id all keep the passage; a null doc_id never
-    keeps one that another document has.  Null texts stay null; no row is dropped.  An existing
+    keeps one that a document with an id has.  Null texts stay null; no row is dropped.  An existing
     column ``removed`` is replaced.
     """
-    # Documents without an id share a place, so their text tells them apart.
-    rows = docs.withColumn("_place", F.coalesce("doc_id", F.lit(2 ** 63 - 1))).withColumn("_text_hash", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.lit(0)))
-    found = rows.select("_place", "_text_hash", F.explode(let(lines_of(F.col("text")), lambda lines: runs(lines, least_chars))).alias("run")).where("run <> ''")
-    repeats = repeated_runs(found.select(F.col("_place").alias("doc_id"), "run"))
-    drop = (found.select("_place", "_text_hash", F.xxhash64("run").alias("run_hash")).join(repeats, "run_hash").where("_place <> keeper")
-                 .groupBy(F.col("_place").alias("_p"), F.col("_text_hash").alias("_h")).agg(F.collect_set("run_hash").alias("_drop")))
-    joined = rows.join(drop, (F.col("_place") == F.col("_p")) & (F.col("_text_hash") == F.col("_h")), "left")
+    unit = least_chars + 2
+    # Documents without an id come last, spread by their text.  Rows that share an id are told apart
+    # by a part of their text's hash, which stands above the place of each window.
+    text_hash = F.xxhash64("text")
+    rows = docs.withColumns({"_place": F.coalesce(F.col("doc_id").cast("long"), F.lit(2 ** 62) + F.shiftrightunsigned(text_hash, 2)),
+                             "_tag": F.shiftleft(F.shiftrightunsigned(text_hash, 34), 32)})
+    windows = stored(line_windows(rows.select("_place", "_tag", "text"), least_chars).select(
+        "_place", F.transform("windows", lambda w: F.struct(w["hash"].alias("hash"), (w["at"] + F.col("_tag")).alias("at"))).alias("windows")), "line-windows")
+    found = windows.select("_place", F.inline("windows"))
+    # Stored, so Spark knows its size, and splits the rows of a window that very many documents have.
+    repeats = stored(found.groupBy("hash").agg(F.min("_place").alias("keeper"), F.max("_place").alias("last")).where("keeper <> last").select("hash", "keeper"), "repeated-windows")
+    hits = found.join(repeats, "hash").groupBy(F.col("_place").alias("_p")).agg(F.collect_list(F.struct("hash", "at", "keeper")).alias("_hits"))
+    own = F.filter("_hits", lambda hit: F.shiftrightunsigned(hit["at"], 32) == F.shiftrightunsigned("_tag", 32))
+    joined = rows.join(hits, F.col("_place") == F.col("_p"), "left").withColumn("_hits", own)
+    at = lambda hit: hit["at"] - F.col("_tag")
+    first, count = lambda hit: F.floor(at(hit) / unit).cast("int"), lambda hit: (at(hit) % unit).cast("int")
+
+    # Byte comparison: windows with one hash but different text, next to none, stay where they are.
+    texts = joined.where("_hits is not null").withColumn("_lines", _bare(lines_of(F.col("text")))).select(F.inline(
+        F.transform("_hits", lambda hit: F.struct(hit["hash"].alias("hash"), F.array_join(F.slice("_lines", first(hit) + 1, count(hit)), " ").alias("bytes")))))
+    unlike = texts.groupBy("hash").agg(F.min("bytes").alias("low"), F.max("bytes").alias("high")).where("low <> high")
+    differ = unlike.select(F.collect_list("hash")).scalar()
 
     def rest(lines: Column) -> Column:
-        gone = runs(lines, least_chars, lambda text, first, count: F.when(F.array_contains("_drop", F.xxhash64(text)), F.sequence(first, first + count - 1)))
-        places = F.flatten(F.array_compact(gone))
+        places = F.flatten(F.transform("_gone", lambda hit: F.sequence(first(hit), first(hit) + count(hit) - 1)))
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
         return let(kept, lambda k: F.struct(F.array_join(F.transform(k, lambda i: F.get(lines, i)), "").alias("text"), (F.size(lines) - F.size(k)).alias("removed")))
 
-    done = joined.withColumn("_rest", F.when(F.col("_drop").isNotNull(), let(lines_of(F.col("text")), rest)))
-    text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.col("_rest.text"))
+    done = joined.withColumn("_differ", differ).withColumn("_gone", F.filter("_hits", lambda hit: (hit["keeper"] != F.col("_place")) & ~F.array_contains("_differ", hit["hash"])))
+    done = done.withColumn("_rest", F.when(F.size("_gone") > 0, let(lines_of(F.col("text")), rest)))
+    text = F.when(F.col("_rest").isNull(), F.col("text")).otherwise(F.col("_rest.text"))
     return done.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != removed],
                        F.coalesce("_rest.removed", F.lit(0)).alias(removed))
 

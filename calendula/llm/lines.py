@@ -1,26 +1,35 @@
 """Removal of passages that repeat across documents, as chunks of lines whose ends the content sets.
 
-A text is cut into lines, at line breaks and after sentences, and each line is hashed once.  A hash
-over neighbouring line hashes rolls along the text: from each line on, and back from each short one,
-over the fewest lines that reach a least length.  Windows that several documents have are found by
-counting these hashes over all documents.  A chunk begins and ends where such windows do, so its
-boundaries move with the content, wherever the passage stands.  Before a chunk goes, the bytes of its
-windows are compared.  It stays in the document with the smallest doc_id.  Only native functions are used.
+A text is cut into lines, at line breaks and after sentences, and each line is hashed.  A hash over
+these line hashes rolls along the text: from each line on, and back from each line, over the fewest
+lines that reach a least length.  Such windows are counted over all documents.  A chunk begins and
+ends where windows that other documents have do, so its boundaries move with the content, wherever a
+passage stands.  Before a chunk goes, the text of its windows is compared byte by byte with that of
+the earlier document.
+
+Documents are dealt to slices of ascending doc_id, and a slice sends each of its windows once, so a
+passage that a third of all documents share costs one row a slice.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calendula.llm.storage import stored
+from calendula.llm.packing import packed, unpacked
+from calendula.llm.shingles import mix
+from calendula.llm.windows import in_slices
 
 LEAST_CHARS = 60
-FEW = 8
-LINE_END = r"(?<=\n)|(?<=[.!?] )"
+_LINE_END = re.compile(r"(?<=\n)|(?<=[.!?] )")
 _MARK = "\uffff"
+_BASE = 0x9E3779B97F4A7C55
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -28,63 +37,55 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def lines_of(text: Column) -> Column:
+def lines_of(text: str) -> list[str]:
     """The lines of a text, which joined give the text again.
 
-    Marking the ends and cutting at the marks is much faster than the pattern, which serves texts
-    that hold the mark themselves.
+    Marking the ends and cutting at the marks is faster than the pattern, which serves texts that
+    hold the mark themselves.
     """
-    marked = text
+    if _MARK in text:
+        return _LINE_END.split(text)
     for end in ("\n", ". ", "! ", "? "):
-        marked = F.replace(marked, F.lit(end), F.lit(end + _MARK))
-    return F.when(F.contains(text, F.lit(_MARK)), F.split(text, LINE_END, -1)).otherwise(F.split(marked, _MARK, -1))
+        text = text.replace(end, end + _MARK)
+    return text.split(_MARK)
 
 
-def _run_length(sizes: Column, i: Column, step: int, least: int) -> Column:
-    """Lines of the shortest run longer than ``least`` from line ``i`` on (step 1) or back (-1); null if there is none.
-
-    Every size is 1 at least, which bounds the lines to look at.  Nearly all runs have few lines, and
-    trying the numbers one by one is faster for them than the walk over all lines within the bound.
-    """
-    size = lambda k: F.get(sizes, i + F.lit(step) * k if k else i)
-    found, total = F.when(size(0) > least, 1), size(0)
-    for k in range(1, FEW):
-        total = total + size(k)
-        found = found.when(total > least, k + 1)
-    unit = least + 2
-    capped = lambda k: F.least(F.coalesce(F.get(sizes, i + F.lit(step) * k), F.lit(0)), F.lit(unit))
-    walked = F.aggregate(F.sequence(F.lit(0), F.lit(least)), F.lit(0), lambda sum_and_count, k: F.when(
-        sum_and_count >= (least + 1) * unit, sum_and_count).otherwise(sum_and_count + capped(k) * unit + 1))
-    return found.when(size(FEW - 1).isNotNull(), let(walked, lambda f: F.when(f >= (least + 1) * unit, f % unit)))
-
-
-def _bare(lines: Column) -> Column:
-    """Lines without blanks around them, which don't count."""
-    return F.transform(lines, lambda line: F.trim(line, F.lit(" \n")))
-
-
-def line_windows(rows: DataFrame, least: int = LEAST_CHARS) -> DataFrame:
-    """Column ``windows`` of each text: hash and place (first line times ``least + 2`` plus number of lines).
+class LineWindows:
+    """The lines of a slice's texts and the windows to compare, in the order of their texts.
 
     A text that is shorter than ``least`` is one window, so only a text equal to it has the same.
     """
-    unit, h, n, on, back = least + 2, *map(F.col, ("_l.h", "_l.n", "_on", "_back"))
-    hashed = let(_bare(lines_of(F.col("text"))), lambda lines: F.struct(
-        F.transform(lines, lambda line: F.xxhash64(line)).alias("h"), F.transform(lines, lambda line: F.length(line) + 1).alias("n")))
-
-    def window(first: Column, count: Column) -> Column:
-        return F.struct(F.when(count == 1, F.get(h, first)).otherwise(F.xxhash64(F.slice(h, first + 1, count))).alias("hash"),
-                        (first * unit + count).cast("long").alias("at"))
 
-    measured = rows.where(F.trim("text", F.lit(" \n")) != "").withColumn("_l", hashed).withColumns({
-        "_on": F.transform(n, lambda _, i: _run_length(n, i, 1, least)),
-        "_back": F.transform(n, lambda size, i: F.when(size <= least, _run_length(n, i, -1, least)))})
-    # A window that reaches back counts once, also if it is the shortest from its first line on.
-    found = F.array_compact(F.concat(
-        F.transform(on, lambda count, i: F.when(count.isNotNull(), window(i, count))),
-        F.transform(back, lambda count, i: F.when(~F.get(on, i - count + 1).eqNullSafe(count) & count.isNotNull(), window(i - count + 1, count)))))
-    whole = F.array(window(F.lit(0), F.size(h)))
-    return measured.withColumn("windows", let(found, lambda w: F.when(F.size(w) > 0, w).otherwise(whole))).drop("_l", "_on", "_back")
+    def __init__(self, texts: list[str | None], least: int):
+        cut = [lines_of(t) if t else [] for t in texts]
+        self.lines = [line for lines in cut for line in lines]
+        self.bare = [line.strip(" \n") for line in self.lines]
+        self.ends = np.cumsum([len(lines) for lines in cut])
+        counts = np.diff(self.ends, prepend=0)
+        text = np.repeat(np.arange(len(texts)), counts)
+        at = np.arange(len(text))
+        begin, end = (self.ends - counts)[text], self.ends[text]
+        chars = np.concatenate([[0], np.cumsum([len(line) + 1 for line in self.bare], dtype=np.int64)])
+        onward = np.searchsorted(chars, chars[:-1] + least, "right")
+        back = np.searchsorted(chars, chars[1:] - least, "left") - 1
+        on, off = onward <= end, back >= begin
+        short = np.flatnonzero((chars[self.ends] - chars[self.ends - counts] <= least) & (chars[self.ends] - chars[self.ends - counts] > counts))
+        first, last, text = (np.concatenate(parts) for parts in (
+            [at[on], back[off], (self.ends - counts)[short]], [onward[on], at[off] + 1, self.ends[short]], [text[on], text[off], short]))
+        order = np.argsort(text, kind="stable")
+        self.first, self.last, self.text = first[order], last[order], text[order]
+        self.hash = mix(self._rolling(self.first, self.last))
+
+    def _rolling(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Line hashes of each window as digits of one number, from running sums, modulo 2 ** 64."""
+        hashes = np.array([xxhash.xxh3_64_intdigest(line) for line in self.bare], np.uint64)
+        power, inverse = (np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(hashes), np.uint64(b))])) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes * power[:-1], dtype=np.uint64)])
+        return (sums[last] - sums[first]) * inverse[first]
+
+    def content(self, window: int) -> str:
+        """What is compared: the window's lines without the blanks around them."""
+        return " ".join(self.bare[self.first[window]:self.last[window]])
 
 
 def without_repeats(docs: DataFrame, least_chars: int = LEAST_CHARS, removed: str = "removed_chunks") -> DataFrame:
@@ -92,42 +93,85 @@ def without_repeats(docs: DataFrame, least_chars: int = LEAST_CHARS, removed: st
 
     Passages under ``least_chars`` characters stay, since they also recur by chance, unless they are
     all of a text.  Rows that share the smallest doc_id all keep the passage; a null doc_id never
-    keeps one that a document with an id has.  Null texts stay null; no row is dropped.  An existing
+    keeps one that another document has.  Null texts stay null; no row is dropped.  An existing
     column ``removed`` is replaced.
     """
-    unit = least_chars + 2
-    # Documents without an id come last, spread by their text.  Rows that share an id are told apart
-    # by a part of their text's hash, which stands above the place of each window.
-    text_hash = F.xxhash64("text")
-    rows = docs.withColumns({"_place": F.coalesce(F.col("doc_id").cast("long"), F.lit(2 ** 62) + F.shiftrightunsigned(text_hash, 2)),
-                             "_tag": F.shiftleft(F.shiftrightunsigned(text_hash, 34), 32)})
-    windows = stored(line_windows(rows.select("_place", "_tag", "text"), least_chars).select(
-        "_place", F.transform("windows", lambda w: F.struct(w["hash"].alias("hash"), (w["at"] + F.col("_tag")).alias("at"))).alias("windows")), "line-windows")
-    found = windows.select("_place", F.inline("windows"))
-    # Stored, so Spark knows its size, and splits the rows of a window that very many documents have.
-    repeats = stored(found.groupBy("hash").agg(F.min("_place").alias("keeper"), F.max("_place").alias("last")).where("keeper <> last").select("hash", "keeper"), "repeated-windows")
-    hits = found.join(repeats, "hash").groupBy(F.col("_place").alias("_p")).agg(F.collect_list(F.struct("hash", "at", "keeper")).alias("_hits"))
-    own = F.filter("_hits", lambda hit: F.shiftrightunsigned(hit["at"], 32) == F.shiftrightunsigned("_tag", 32))
-    joined = rows.join(hits, F.col("_place") == F.col("_p"), "left").withColumn("_hits", own)
-    at = lambda hit: hit["at"] - F.col("_tag")
-    first, count = lambda hit: F.floor(at(hit) / unit).cast("int"), lambda hit: (at(hit) % unit).cast("int")
-
-    # Byte comparison: windows with one hash but different text, next to none, stay where they are.
-    texts = joined.where("_hits is not null").withColumn("_lines", _bare(lines_of(F.col("text")))).select(F.inline(
-        F.transform("_hits", lambda hit: F.struct(hit["hash"].alias("hash"), F.array_join(F.slice("_lines", first(hit) + 1, count(hit)), " ").alias("bytes")))))
-    unlike = texts.groupBy("hash").agg(F.min("bytes").alias("low"), F.max("bytes").alias("high")).where("low <> high")
-    differ = unlike.select(F.collect_list("hash")).scalar()
-
-    def rest(lines: Column) -> Column:
-        places = F.flatten(F.transform("_gone", lambda hit: F.sequence(first(hit), first(hit) + count(hit) - 1)))
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
-        return let(kept, lambda k: F.struct(F.array_join(F.transform(k, lambda i: F.get(lines, i)), "").alias("text"), (F.size(lines) - F.size(k)).alias("removed")))
-
-    done = joined.withColumn("_differ", differ).withColumn("_gone", F.filter("_hits", lambda hit: (hit["keeper"] != F.col("_place")) & ~F.array_contains("_differ", hit["hash"])))
-    done = done.withColumn("_rest", F.when(F.size("_gone") > 0, let(lines_of(F.col("text")), rest)))
-    text = F.when(F.col("_rest").isNull(), F.col("text")).otherwise(F.col("_rest.text"))
-    return done.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != removed],
-                       F.coalesce("_rest.removed", F.lit(0)).alias(removed))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = in_slices(docs.drop(removed), 2 * parts).groupBy("_slice")
+
+    def windows_of(table: pa.Table) -> tuple[np.ndarray, LineWindows]:
+        """The rows of a slice in order of place, and their windows."""
+        order = np.argsort(table["_place"].to_numpy(), kind="stable")
+        return order, LineWindows(table["text"].take(pa.array(order)).to_pylist(), least_chars)
+
+    def dealt(table: pa.Table, hashes: np.ndarray, **texts: list) -> pa.Table:
+        """One row per bucket of ascending hashes, with the texts that go with them."""
+        cuts = np.searchsorted(hashes, np.array([(b << 64) // parts for b in range(1, parts)], np.uint64))
+        edges = [0, *cuts.tolist(), len(hashes)]
+        spans = [(b, slice(a, z)) for b, (a, z) in enumerate(zip(edges, edges[1:])) if z > a]
+        return pa.table({"bucket": pa.array([b for b, _ in spans], pa.int32()), "slice": pa.array([table["_slice"][0].as_py()] * len(spans), pa.int32()),
+                         "hashes": pa.array([packed(hashes[s]) for _, s in spans], pa.binary()),
+                         **{name: pa.array([values[s] for _, s in spans], pa.list_(pa.string())) for name, values in texts.items()}})
+
+    def told(answers: pa.Table) -> np.ndarray:
+        found = [unpacked(h) for h in answers["hashes"].to_pylist()]
+        return np.sort(np.concatenate(found)) if found else np.empty(0, np.uint64)
+
+    def count(table: pa.Table) -> pa.Table:
+        return dealt(table, np.unique(windows_of(table)[1].hash))
+
+    def shared(table: pa.Table) -> pa.Table:
+        """Of each slice's hashes those that another slice has too."""
+        sent = [unpacked(h) for h in table["hashes"].to_pylist()]
+        found, times = np.unique(np.concatenate(sent), return_counts=True)
+        several = found[times > 1]
+        return pa.table({"slice": table["slice"], "hashes": pa.array([packed(np.intersect1d(h, several, assume_unique=True)) for h in sent], pa.binary())})
+
+    def show(table: pa.Table, answers: pa.Table) -> pa.Table:
+        """The text of each shared window, as the slice's first document has it."""
+        if not len(table):
+            return dealt(pa.table({"_slice": [0]}), np.empty(0, np.uint64), texts=[])
+        found = windows_of(table)[1]
+        hashes, first = np.unique(found.hash, return_index=True)
+        asked = np.isin(hashes, told(answers), assume_unique=True)
+        return dealt(table, hashes[asked], texts=[found.content(w) for w in first[asked].tolist()])
+
+    def compare(table: pa.Table) -> pa.Table:
+        """Of each slice's windows those whose text the first slice with this hash has byte by byte."""
+        table, known, same = table.sort_by("slice"), {}, []
+        for hashes, texts in zip(table["hashes"].to_pylist(), table["texts"].to_pylist()):
+            hashes = unpacked(hashes)
+            equal = [h in known and known[h] == text for h, text in zip(hashes.tolist(), texts)]
+            for h, text in zip(hashes.tolist(), texts):
+                known.setdefault(h, text)
+            same.append(packed(hashes[np.array(equal, bool)]))
+        return pa.table({"slice": table["slice"], "hashes": pa.array(same, pa.binary())})
+
+    def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
+        order, found = windows_of(table)
+        place = table["_place"].to_numpy()[order]
+        _, first, group = np.unique(found.hash, return_index=True, return_inverse=True)
+        earlier = np.isin(found.hash, told(answers))
+        within = np.flatnonzero(~earlier & (place[found.text[first[group]]] < place[found.text]))
+        earlier[[w for w in within.tolist() if found.content(w) == found.content(first[group[w]])]] = True
+        steps = np.zeros(len(found.lines) + 1, np.int64)
+        np.add.at(steps, found.first[earlier], 1)
+        np.add.at(steps, found.last[earlier], -1)
+        gone = np.cumsum(steps[:-1]) > 0
+        texts, lost = table["text"].take(pa.array(order)).to_pylist(), np.zeros(len(order), np.int64)
+        for i in np.unique(found.text[earlier]).tolist():
+            span = range(found.ends[i - 1] if i else 0, found.ends[i])
+            texts[i] = "".join([found.lines[k] for k in span if not gone[k]])
+            lost[i] = gone[span.start:span.stop].sum()
+        rows = table.take(pa.array(order)).drop_columns(["_place", "_slice"])
+        rows = rows.set_column(rows.column_names.index("text"), "text", pa.array(texts, rows.schema.field("text").type))
+        return rows.append_column(removed, pa.array(lost, pa.int32()))
+
+    schema = docs.drop(removed).withColumn(removed, F.lit(0)).schema
+    asked = sliced.applyInArrow(count, "bucket int, slice int, hashes binary").groupBy("bucket").applyInArrow(shared, "slice int, hashes binary")
+    shown = sliced.cogroup(asked.groupBy("slice")).applyInArrow(show, "bucket int, slice int, hashes binary, texts array<string>")
+    same = shown.groupBy("bucket").applyInArrow(compare, "slice int, hashes binary")
+    return sliced.cogroup(same.groupBy("slice")).applyInArrow(remove, schema)
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

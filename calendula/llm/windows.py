@@ -84,11 +84,11 @@ def slice_of(ids: Column, cuts: list[int]) -> Column:
 
 
 def in_slices(docs: DataFrame, slices: int) -> DataFrame:
-    """place (the doc_id; a null one comes last), doc_id, text and slice, about as many documents in each."""
-    rows = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("place"), "doc_id", "text")
+    """``docs`` with ``_place`` (the doc_id; a null one comes last) and ``_slice``, about as many documents in each."""
+    rows = docs.withColumn("_place", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)))
     parts = [i / slices for i in range(1, slices)] or [0.5]
-    cuts = rows.agg(F.percentile_approx("place", parts, 10 * slices)).first()[0] or []
-    return rows.withColumn("slice", slice_of(F.col("place"), sorted(set(cuts))))
+    cuts = rows.agg(F.percentile_approx("_place", parts, 10 * slices)).first()[0] or []
+    return rows.withColumn("_slice", slice_of(F.col("_place"), sorted(set(cuts))))
 
 
 def without_repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -102,10 +102,10 @@ def without_repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     columns are ignored.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = in_slices(docs, 2 * parts).groupBy("slice")
+    sliced = in_slices(docs.select("doc_id", "text"), 2 * parts).groupBy("_slice")
 
     def texts_in_order(table: pa.Table) -> tuple[pa.Table, SliceWindows]:
-        table = table.take(pa.array(np.argsort(table["place"].to_numpy(), kind="stable")))
+        table = table.take(pa.array(np.argsort(table["_place"].to_numpy(), kind="stable")))
         return table, SliceWindows(table["text"].cast(pa.large_binary()).to_pylist(), width)
 
     def ask(table: pa.Table) -> pa.Table:
@@ -113,7 +113,7 @@ def without_repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         edges = found.buckets(parts)
         full = np.flatnonzero(np.diff(edges))
         spans = [slice(edges[b], edges[b + 1]) for b in full]
-        return pa.table({"bucket": pa.array(full, pa.int32()), "slice": pa.array(np.full(len(full), table["slice"][0].as_py()), pa.int32()),
+        return pa.table({"bucket": pa.array(full, pa.int32()), "slice": pa.array(np.full(len(full), table["_slice"][0].as_py()), pa.int32()),
                          "hashes": pa.array([packed(found.main[s]) for s in spans], pa.binary()),
                          "checks": pa.array([found.check[s].tobytes() for s in spans], pa.binary())})
 
@@ -137,7 +137,7 @@ def without_repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
             span = slice(edges[bucket], edges[bucket + 1])
             earlier[span] = np.unpackbits(np.frombuffer(bits, np.uint8), count=span.stop - span.start)
         group = np.cumsum(found.new) - 1
-        place = table["place"].to_numpy()[found.text[found.order]]
+        place = table["_place"].to_numpy()[found.text[found.order]]
         gone = found.start[found.order[earlier[group] | (place[np.flatnonzero(found.new)][group] < place)]]
         ends = np.cumsum(found.counts)
         cover = np.zeros(int(ends[-1]) + 1, np.int32)

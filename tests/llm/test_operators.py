@@ -68,7 +68,7 @@ def test_repeated_passages_stay_in_one_document(spark):
     assert rows[0].text.count("shared") == 12 and rows[0].removed_chunks == 0 and len(rows) == 6
     assert all(rows[i].text == f"Own start {i}. Own end {i}." and rows[i].removed_chunks == 12 for i in (1, 2))
     assert rows[3].text is None and rows[4].text == "" and rows[5].text == shared[:30]
-    assert spark.range(1).select(F.array_join(lines.lines_of(F.lit(shared + "\n\n")), "")).first()[0] == shared + "\n\n"
+    assert "".join(lines.lines_of(shared + "\n\n")) == shared + "\n\n"
 
 
 def test_shared_passages_of_any_place_and_length_go_whole(spark):

@@ -79,11 +79,17 @@ def draws(sized: DataFrame, shards: int, seed: int = 0, weights: tuple[float, ..
         for i, n in enumerate(words):
             if 0 < n <= left:
                 last[i], left = n, left - n
+        # A small source has few documents to fill the rest with, so those that fit are taken again.
+        again = np.zeros(len(frame), int)
+        for _ in range(MOST_PASSES - 1 - passes):
+            for i in np.argsort(-words, kind="stable"):
+                if 0 < words[i] <= left and last[i]:
+                    again[i], left = again[i] + 1, left - words[i]
         beyond = np.flatnonzero((words > left) & (last == 0))
         if left > 0 and len(beyond):
             last[beyond[words[beyond].argmin()]] = left
         return frame[["source", "block", "source_size", "target"]].assign(
-            passes=passes, rest=last, part=(last > 0) & (last < words), draws=passes + (last > 0), turn=range(len(frame)))
+            passes=passes, rest=last, part=(last > 0) & (last < words), draws=passes + (last > 0) + again, turn=range(len(frame)))
 
     plans = stored(plans.groupBy("source").applyInPandas(
         turns, "source string, block int, source_size long, target double, passes int, rest double, part boolean, draws int, turn int"), "mix-plan")
@@ -124,13 +130,17 @@ def sized_documents(docs: DataFrame) -> DataFrame:
 
 
 def mixed(docs: DataFrame, shards: int, seed: int = 0, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
-    """The mix itself: rows of ``docs``, repeated or left out, shard by shard in random order."""
+    """The mix itself: rows of ``docs``, repeated or left out, shard by shard in random order.
+
+    A null text or one without words is taken with its block; rows that repeat an id and its text are
+    taken alike.  An empty table gives an empty mix.
+    """
     chosen = draws(sized_documents(docs), shards, seed, weights).groupBy("doc_id", "text_hash").agg(F.max("shards").alias("mix_shards"))
     rows = docs.alias("d").join(chosen.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.xxhash64("d.text") == F.col("c.text_hash")))
-    taken = rows.select("d.*", F.posexplode("c.mix_shards").alias("mix_pass", "mix_shard"))
+    taken = rows.select(F.struct("d.*").alias("row"), F.posexplode("c.mix_shards").alias("mix_pass", "mix_shard"))
     return (taken.repartitionById(shards, F.col("mix_shard"))
-                 .sortWithinPartitions(F.xxhash64(F.lit(seed), "doc_id", "mix_pass"))
-                 .drop("mix_pass", "mix_shard"))
+                 .sortWithinPartitions(F.xxhash64(F.lit(seed), "row.doc_id", "mix_pass"))
+                 .select("row.*"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 One classifier sees a text's content (character and word statistics, hashed words), the other the
 page's metadata (source, language, length).  Both start from labelled documents; in each round they
-hand the other the unlabelled documents they are surest of.  A logistic combination, calibrated on
+score all unlabelled documents and teach the other some of those they are sure of.  A logistic combination, calibrated on
 labelled documents that neither was trained on, then scores every document.  A document is
 acceptable when it is labelled as of good quality and not as toxic.
 """
@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calendula.llm.shingles import word_hashes
+from calendula.llm.storage import stored
 
 WORD_BITS = 18
 META_BITS = 12
 LABELLED = 10_000
 POOL = 3_000
+SURE = 4.0
 _NO_MARKS = str.maketrans({c: " " for c in string.punctuation})
 
 
@@ -120,51 +122,89 @@ def _calibrated(a: np.ndarray, b: np.ndarray, target: np.ndarray) -> tuple[float
     return tuple(map(float, w))
 
 
+def _views(frame: pd.DataFrame) -> tuple[list, list]:
+    """Both views of rows with text, source and lang."""
+    plain = lambda v: v if isinstance(v, str) else None
+    return ([content_view(t) for t in frame["text"]],
+            [metadata_view(plain(s), plain(l), len(t or "")) for s, l, t in zip(frame["source"], frame["lang"], frame["text"])])
+
+
+_VIEWS = "target int, numbers array<double>, marks array<int>, meta_numbers array<double>, meta_marks array<int>"
+
+
+def _as_columns(content: list, metadata: list) -> dict:
+    return {"numbers": [v[0] for v in content], "marks": [v[1].astype(np.int32) for v in content],
+            "meta_numbers": [v[0] for v in metadata], "meta_marks": [v[1].astype(np.int32) for v in metadata]}
+
+
+def _from_columns(rows: pd.DataFrame) -> tuple[list, list]:
+    pairs = lambda n, m: [(np.asarray(x), np.asarray(y, np.int64)) for x, y in zip(rows[n], rows[m])]
+    return pairs("numbers", "marks"), pairs("meta_numbers", "meta_marks")
+
+
+def surest(docs: DataFrame, known: DataFrame, both: tuple[View, View], most: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Unlabelled documents on which each view is sure, ``most`` of lowest hash for each.
+
+    Both views score every document of the table.  A task hands on at most ``2 * most`` rows a view.
+    """
+    held = docs.sparkSession.sparkContext.broadcast(both)
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = [None, None]
+        for frame in frames:
+            made = _views(frame)
+            for k, (view, rows) in enumerate(zip(held.value, made)):
+                score = np.array([view.score(r) for r in rows])
+                sure = np.flatnonzero(np.abs(score) > SURE)
+                if not len(sure):
+                    continue
+                part = frame.iloc[sure][["doc_id", "place"]].assign(
+                    view=k, target=(score[sure] > 0).astype(int), **_as_columns(*([side[i] for i in sure] for side in made)))
+                kept[k] = pd.concat([kept[k], part] if kept[k] is not None else [part]).nsmallest(2 * most, "place")
+        yield from (part for part in kept if part is not None)
+
+    rows = docs.where("doc_id is not null").select("doc_id", F.xxhash64("doc_id").alias("place"), "text", "source", "lang").mapInPandas(
+        run, f"doc_id long, place long, view int, {_VIEWS}")
+    stored_rows = stored(rows, "sure-documents")
+    chosen = [stored_rows.where(F.col("view") == k).select("doc_id", "place").join(known, "doc_id", "left_anti").orderBy("place", "doc_id").limit(most) for k in (0, 1)]
+    # At most ``most`` ids each, so their broadcast has a fixed bound.
+    return tuple(stored_rows.where(F.col("view") == k).join(F.broadcast(ids.select("doc_id").distinct()), "doc_id").drop("place", "view")
+                 .toPandas().sort_values("doc_id").drop_duplicates("doc_id") for k, ids in enumerate(chosen))
+
+
 def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, pool: int = POOL, rounds: int = 3) -> Model:
-    """Co-train on at most ``labelled`` labelled and ``pool`` other documents, those of lowest hash.
+    """Co-train on at most ``labelled`` labelled documents, those of lowest hash.
 
-    A document with several labels counts as acceptable only if all say so.  With fewer than 20
-    labelled documents, or only one class, the model accepts everything.
+    After each round but the last, both views score all other documents, and each learns from
+    ``pool`` of those on which the other is sure.  A document with several labels counts as acceptable
+    only if all say so.  With fewer than 20 labelled documents, or only one class, the model accepts
+    everything.
     """
     good = F.min(((F.coalesce("quality", F.lit(1)) == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int"))
     known = labels.where("doc_id is not null and (quality is not null or toxic is not null)").groupBy("doc_id").agg(good.alias("target"))
-    order = F.xxhash64("doc_id"), F.col("doc_id")
-    with_label = docs.select("doc_id").join(known, "doc_id").orderBy(*order).limit(labelled)
-    others = docs.where("doc_id is not null").select("doc_id").join(known, "doc_id", "left_anti").orderBy(*order).limit(pool)
-    chosen = with_label.unionByName(others.withColumn("target", F.lit(None).cast("int"))).dropDuplicates(["doc_id"])
+    chosen = docs.select("doc_id").distinct().join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled)
 
     def views(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            made = [content_view(t) for t in frame["text"]]
-            yield frame[["doc_id", "source", "lang", "target"]].assign(
-                chars=frame["text"].map(lambda t: len(t or "")), numbers=[m[0] for m in made], marks=[m[1].astype(np.int32) for m in made])
+            yield frame[["doc_id", "target"]].assign(**_as_columns(*_views(frame)))
 
-    # The chosen ids are at most labelled + pool rows, so their broadcast has a fixed bound.
+    # The chosen ids are at most ``labelled`` rows, so their broadcast has a fixed bound.
     rows = (docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
-                .mapInPandas(views, "doc_id long, source string, lang string, target int, chars long, numbers array<double>, marks array<int>")
-                .toPandas().sort_values("doc_id").reset_index(drop=True))
+                .mapInPandas(views, f"doc_id long, {_VIEWS}").toPandas().sort_values("doc_id").reset_index(drop=True))
     target = rows["target"].to_numpy(float)
-    has = ~np.isnan(target)
-    if has.sum() < 20 or len(np.unique(target[has])) < 2:
+    if len(rows) < 20 or len(np.unique(target)) < 2:
         return Model(None, None, (1.0, 0.0, 0.0))
-    content = [(np.asarray(n), np.asarray(m, np.int64)) for n, m in zip(rows["numbers"], rows["marks"])]
-    text_or_none = lambda v: v if isinstance(v, str) else None
-    metadata = [metadata_view(text_or_none(s), text_or_none(l), c) for s, l, c in zip(rows["source"], rows["lang"], rows["chars"])]
-    held = has & (np.arange(len(rows)) % 5 == 0)
-    seen = [np.where(has & ~held, target, np.nan) for _ in range(2)]
-    both = View(WORD_BITS), View(META_BITS)
+    labelled_views, held = _from_columns(rows), np.arange(len(rows)) % 5 == 0
+    use, both = np.flatnonzero(~held), (View(WORD_BITS), View(META_BITS))
+    lessons = [([], np.empty(0)), ([], np.empty(0))]
     for turn in range(rounds):
-        for view, data, own in zip(both, (content, metadata), seen):
-            use = np.flatnonzero(~np.isnan(own))
-            view.fit([data[i] for i in use], own[use])
+        for view, data, (more, told) in zip(both, labelled_views, lessons):
+            view.fit([*(data[i] for i in use), *more], np.concatenate([target[use], told]))
         if turn + 1 < rounds:
-            for view, data, other in ((both[0], content, seen[1]), (both[1], metadata, seen[0])):
-                free = np.flatnonzero(~has & np.isnan(other))
-                score = np.array([view.score(data[i]) for i in free])
-                sure = free[np.abs(score) > 4] if len(free) else free
-                other[sure] = (score[np.abs(score) > 4] > 0) if len(free) else 0
+            by_content, by_metadata = surest(docs, known, both, pool)
+            lessons = [(_from_columns(by_metadata)[0], by_metadata["target"].to_numpy(float)), (_from_columns(by_content)[1], by_content["target"].to_numpy(float))]
     test = np.flatnonzero(held)
-    scores = [np.array([v.score(d[i]) for i in test]) for v, d in zip(both, (content, metadata))]
+    scores = [np.array([v.score(d[i]) for i in test]) for v, d in zip(both, labelled_views)]
     return Model(*both, _calibrated(*scores, target[test]))
 
 

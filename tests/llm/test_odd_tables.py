@@ -81,3 +81,23 @@ def test_rows_with_one_id_are_decided_by_their_own_text(spark):
     docs = spark.createDataFrame([(1, PROSE), (2, PROSE + " End."), (2, "a text that resembles nothing else in the table")], "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert sorted(r.text for r in kept.collect()) == [PROSE, "a text that resembles nothing else in the table"]
+
+
+def test_of_near_copies_one_document_stays_whole(spark):
+    """Forty sentences each; copies differ in one, and the stages leave no part of them."""
+    sentences = [f"Sentence number {i} tells of thing {i * i} and of a place called {i * 7}." for i in range(40)]
+    copies = [" ".join([*sentences[:i], f"This one was written anew for copy {i}, with words of its own that no other has.", *sentences[i + 1:]]) for i in (5, 20, 39)]
+    texts = [" ".join(sentences), *copies, "A document of its own, which resembles none of the others in the table."]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_duplicates):
+        docs = stored(stage(spark, docs, ""), "near-copies")
+    assert sorted((r.doc_id, r.text) for r in docs.collect()) == [(0, texts[0]), (4, texts[4])]
+
+
+def test_small_sources_come_near_their_targets(spark):
+    """Ten documents a source; targets worked out from the weights 5, 2, 1."""
+    sizes = {s: [40 + 13 * ((i * 7 + k) % 10) for i in range(10)] for k, s in enumerate("abc")}
+    docs = spark.createDataFrame([(100 * k + i, "w " * n, s) for k, (s, ns) in enumerate(sizes.items()) for i, n in enumerate(ns)], "doc_id long, text string, source string")
+    total = sum(map(sum, sizes.values()))
+    rows = mixing.draws(mixing.sized_documents(docs), 3).groupBy("source").agg(F.sum(F.col("size") * F.size("shards")).alias("taken")).collect()
+    assert all(abs(r.taken / (total * {"a": 5, "b": 2, "c": 1}[r.source] / 8) - 1) < 0.04 for r in rows) and len(rows) == 3

@@ -15,15 +15,28 @@ from pyspark.sql import functions as F
 from calendula.llm import bpe, lines, mixing, ngram_join, quality
 from calendula.llm.storage import stored
 
+# A near copy shares 80% of its five-word runs, so at most about a quarter of its lines differ.
+LEAST_LEFT = 0.25
+
 
 def keep_acceptable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the classifier, trained on the folder's labels, rejects."""
+    """Drop documents that the classifier, trained on the folder's labels, rejects.
+
+    Null and empty texts are judged like others, repeated rows alike; without labels all are kept.
+    """
     return quality.accepted(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove passages that an earlier document has; documents of which nothing is left go."""
-    rows = lines.without_repeats(docs, removed="line_dedup_removed").where("line_dedup_removed = 0 or length(trim(text)) > 0")
+    """Remove passages that an earlier document has.
+
+    Documents of which less than ``LEAST_LEFT`` of the text is left go as a whole: full copies, and
+    near copies, whose few changed lines are no documents of their own.  A text without anything to
+    remove stays as it is, null and empty ones included.
+    """
+    left, removed = "line_dedup_least", "line_dedup_removed"
+    sized = docs.withColumn(left, F.length(F.trim("text")) * LEAST_LEFT)
+    rows = lines.without_repeats(sized, removed=removed).where((F.col(removed) == 0) | (F.length(F.trim("text")) > F.col(left)))
     return rows.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -43,12 +56,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat and leave out documents so that sources reach their target weights."""
+    """Repeat and leave out documents so that sources reach their target weights.
+
+    A null source is a source of its own; texts without words may stay or go.
+    """
     return mixing.mixed(docs, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """doc_id, number of tokens and packed token ids of each document of the mix."""
+    """doc_id, number of tokens and packed token ids of each row of the mix; a null or empty text has none."""
     coded = bpe.encode_texts(docs.select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return coded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
 

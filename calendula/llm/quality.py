@@ -12,6 +12,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -44,11 +45,15 @@ def content_view(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.sqrt(np.array(numbers)), np.unique(distinct & np.uint64((1 << WORD_BITS) - 1)).astype(np.int64)
 
 
+@lru_cache(maxsize=100_000)
+def _metadata_marks(source: str | None, lang: str | None, length: int) -> np.ndarray:
+    fields = [f"source {source}", f"lang {lang}", f"both {source} {lang}", f"length {length}"]
+    return np.unique([int(word_hashes(f.replace(" ", "\u00a0"))[0]) & ((1 << META_BITS) - 1) for f in fields])
+
+
 def metadata_view(source: str | None, lang: str | None, chars: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashed source, language and length class; a null source or language is a value of its own."""
-    fields = [f"source {source}", f"lang {lang}", f"both {source} {lang}", f"length {int(np.log2(chars + 1))}"]
-    marks = [int(word_hashes(f.replace(" ", " "))[0]) & ((1 << META_BITS) - 1) for f in fields]
-    return np.array([np.log1p(chars) / 10]), np.unique(marks)
+    return np.array([np.log1p(chars) / 10]), _metadata_marks(source, lang, int(np.log2(chars + 1)))
 
 
 @dataclass
@@ -145,8 +150,10 @@ def _from_columns(rows: pd.DataFrame) -> tuple[list, list]:
 def surest(docs: DataFrame, known: DataFrame, both: tuple[View, View], most: int) -> tuple[pd.DataFrame, pd.DataFrame]:
     """Unlabelled documents on which each view is sure, ``most`` of lowest hash for each.
 
-    Both views score every document of the table.  A task hands on at most ``2 * most`` rows a view.
+    Both views score every document of the table.  A task hands on at most a quarter of ``most`` rows
+    a view, those of lowest hash.
     """
+    quota = max(1, most // 4)
     held = docs.sparkSession.sparkContext.broadcast(both)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,11 +163,11 @@ def surest(docs: DataFrame, known: DataFrame, both: tuple[View, View], most: int
             for k, (view, rows) in enumerate(zip(held.value, made)):
                 score = np.array([view.score(r) for r in rows])
                 sure = np.flatnonzero(np.abs(score) > SURE)
-                if not len(sure):
-                    continue
-                part = frame.iloc[sure][["doc_id", "place"]].assign(
-                    view=k, target=(score[sure] > 0).astype(int), **_as_columns(*([side[i] for i in sure] for side in made)))
-                kept[k] = pd.concat([kept[k], part] if kept[k] is not None else [part]).nsmallest(2 * most, "place")
+                sure = sure[np.argsort(frame["place"].to_numpy()[sure])[:quota]]
+                if len(sure):
+                    part = frame.iloc[sure][["doc_id", "place"]].assign(
+                        view=k, target=(score[sure] > 0).astype(int), **_as_columns(*([side[i] for i in sure] for side in made)))
+                    kept[k] = pd.concat([kept[k], part] if kept[k] is not None else [part]).nsmallest(quota, "place")
         yield from (part for part in kept if part is not None)
 
     rows = docs.where("doc_id is not null").select("doc_id", F.xxhash64("doc_id").alias("place"), "text", "source", "lang").mapInPandas(

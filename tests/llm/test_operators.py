@@ -155,3 +155,8 @@ def test_quality_and_language_on_held_out_labels(spark, sf01):
     pages = docs.where("doc_id % 4 = 0 and length(text) > 200").select(F.col("doc_id").alias("page_id"), F.lit(None).cast("string").alias("url"), F.col("text").alias("html"), "lang")
     found = language.identify(pages, *language.train(docs.where("doc_id % 4 <> 0"))).join(pages.select("page_id", "lang"), "page_id").toPandas()
     assert (found["language"] == found["lang"]).mean() > 0.95
+
+
+def test_metadata_tells_sources_apart():
+    marks = [set(quality.metadata_view(source, lang, 100)[1].tolist()) for source, lang in (("web", "en"), ("books", "en"), (None, None))]
+    assert len(marks[0]) == 4 and len(marks[0] & marks[1]) == 2 and len(marks[0] & marks[2]) == 1

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_CHARS = 2_000_000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
+CACHED_PAIRS = 500_000
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
@@ -70,7 +71,7 @@ class WordTrieEncoder:
     def may_follow(self, left: str, right: str) -> bool:
         """Whether encoding the text of both tokens gives exactly these two."""
         if (known := self.beside.get((left, right))) is None:
-            if len(self.beside) > 2_000_000:
+            if len(self.beside) > CACHED_PAIRS:
                 self.beside.clear()
             body = right.removesuffix(self.end)
             tail = [*body[:-1], body[-1] + right[len(body):]]
@@ -166,6 +167,8 @@ def _appended(df: DataFrame, source: str, name: str, kind: str, of_texts) -> Dat
     arrow = pa.large_binary() if kind == "binary" else pa.large_string()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker that served other jobs before may still hold their memory.
+        pa.default_memory_pool().release_unused()
         for batch in batches:
             start = 0
             values = batch.column(at).to_pylist()

@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,15 +58,17 @@ class LineWindows:
     """
 
     def __init__(self, texts: list[str | None], least: int):
-        cut = [lines_of(t) if t else [] for t in texts]
-        self.lines = [line for lines in cut for line in lines]
-        self.bare = [line.strip(" \n") for line in self.lines]
-        self.ends = np.cumsum([len(lines) for lines in cut])
+        self.lines, ends = [], []
+        for text in texts:
+            self.lines += lines_of(text) if text else []
+            ends.append(len(self.lines))
+        self.ends = np.array(ends)
         counts = np.diff(self.ends, prepend=0)
         text = np.repeat(np.arange(len(texts)), counts)
         at = np.arange(len(text))
         begin, end = (self.ends - counts)[text], self.ends[text]
-        chars = np.concatenate([[0], np.cumsum([len(line) + 1 for line in self.bare], dtype=np.int64)])
+        sizes = np.fromiter((len(line.strip(" \n")) + 1 for line in self.lines), np.int64, len(self.lines))
+        chars = np.concatenate([[0], np.cumsum(sizes)])
         onward = np.searchsorted(chars, chars[:-1] + least, "right")
         back = np.searchsorted(chars, chars[1:] - least, "left") - 1
         on, off = onward <= end, back >= begin
@@ -78,14 +81,14 @@ class LineWindows:
 
     def _rolling(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Line hashes of each window as digits of one number, from running sums, modulo 2 ** 64."""
-        hashes = np.array([xxhash.xxh3_64_intdigest(line) for line in self.bare], np.uint64)
+        hashes = np.fromiter((xxhash.xxh3_64_intdigest(line.strip(" \n")) for line in self.lines), np.uint64, len(self.lines))
         power, inverse = (np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(hashes), np.uint64(b))])) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
         sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes * power[:-1], dtype=np.uint64)])
         return (sums[last] - sums[first]) * inverse[first]
 
     def content(self, window: int) -> str:
         """What is compared: the window's lines without the blanks around them."""
-        return " ".join(self.bare[self.first[window]:self.last[window]])
+        return " ".join([line.strip(" \n") for line in self.lines[self.first[window]:self.last[window]]])
 
 
 def without_repeats(docs: DataFrame, least_chars: int = LEAST_CHARS, removed: str = "removed_chunks") -> DataFrame:
@@ -97,10 +100,12 @@ def without_repeats(docs: DataFrame, least_chars: int = LEAST_CHARS, removed: st
     column ``removed`` is replaced.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = in_slices(docs.drop(removed), 2 * parts).groupBy("_slice")
+    # Small slices, since a task holds all lines of one.
+    sliced = in_slices(docs.drop(removed), 4 * parts).groupBy("_slice")
 
     def windows_of(table: pa.Table) -> tuple[np.ndarray, LineWindows]:
         """The rows of a slice in order of place, and their windows."""
+        pa.default_memory_pool().release_unused()
         order = np.argsort(table["_place"].to_numpy(), kind="stable")
         return order, LineWindows(table["text"].take(pa.array(order)).to_pylist(), least_chars)
 
@@ -158,13 +163,15 @@ def without_repeats(docs: DataFrame, least_chars: int = LEAST_CHARS, removed: st
         np.add.at(steps, found.first[earlier], 1)
         np.add.at(steps, found.last[earlier], -1)
         gone = np.cumsum(steps[:-1]) > 0
-        texts, lost = table["text"].take(pa.array(order)).to_pylist(), np.zeros(len(order), np.int64)
-        for i in np.unique(found.text[earlier]).tolist():
+        touched, texts, lost = np.unique(found.text[earlier]), [], np.zeros(len(order), np.int64)
+        for i in touched.tolist():
             span = range(found.ends[i - 1] if i else 0, found.ends[i])
-            texts[i] = "".join([found.lines[k] for k in span if not gone[k]])
+            texts.append("".join([found.lines[k] for k in span if not gone[k]]))
             lost[i] = gone[span.start:span.stop].sum()
         rows = table.take(pa.array(order)).drop_columns(["_place", "_slice"])
-        rows = rows.set_column(rows.column_names.index("text"), "text", pa.array(texts, rows.schema.field("text").type))
+        old = rows["text"].combine_chunks()
+        new = pc.replace_with_mask(old, pa.array(lost > 0), pa.array(texts, old.type))
+        rows = rows.set_column(rows.column_names.index("text"), "text", new)
         return rows.append_column(removed, pa.array(lost, pa.int32()))
 
     schema = docs.drop(removed).withColumn(removed, F.lit(0)).schema

@@ -4,13 +4,14 @@ Archives hold one gzip member per record, so they can be read from any member.
 out byte ranges: a task looks for gzip magic from the start of its range, takes a candidate for a
 record if it inflates to a valid record header, then follows the members one by one and stops at
 the first that starts beyond its range.  Each record thus belongs to the range it starts in,
-however far it reaches.  Paths may be in any storage that ``pyarrow.fs`` opens.
+however far it reaches.  Members that aren't records are passed over.  Paths may be in any storage
+that ``pyarrow.fs`` opens; one without a scheme is in the session's default file system, as for Spark.
 """
 
 from __future__ import annotations
 
 import base64
-import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from calendula.llm.storage import stored
 from calendula.sources.tables import new_run_folder
 
 MAGIC = b"\x1f\x8b\x08"
@@ -27,8 +29,15 @@ BLOCK = 1 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def _storage(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
+def default_storage(spark: SparkSession) -> str:
+    """Address of the file system in which Spark looks for paths without a scheme."""
+    return spark._jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(spark._jsc.hadoopConfiguration()).toString()
+
+
+def open_storage(path: str, default: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``path`` and the path within it."""
+    address = path if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", path) else default.rstrip("/") + path
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))
 
 
 def _line(value: str | None) -> str:
@@ -65,20 +74,19 @@ def with_references(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     """``pages`` with payload_bytes, payload_digest and refers_to.
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the largest page_id
-    stands for the others, whose refers_to names it.  Only digests are grouped and only groups of
-    several pages are joined, on page_id, so neither payloads nor large groups gather in a task.
+    stands for the others, whose refers_to names it.  A null html is an empty payload.  A null
+    page_id stands for no other page; repeated rows of a page that stands for others all keep
+    their payload.  Only page numbers and digests are grouped by digest.  What they refer to then
+    joins the payloads by page and digest, so many copies of one page don't gather in a task.
     """
     sized = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     sized = sized.select("*", F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
-    large = F.col("payload_bytes") >= least_bytes
-    shown = (sized.where(large).groupBy("payload_digest", "payload_bytes")
-                  .agg(F.max("page_id").alias("kept"), F.count("*").alias("copies"))
-                  .where("copies > 1").select(F.col("payload_digest").alias("digest"), "kept"))
-    joined = sized.join(shown, large & (F.col("payload_digest") == F.col("digest")), "left")
-    other = ~F.col("page_id").eqNullSafe(F.col("kept")) & F.col("kept").isNotNull()
-    return joined.select("page_id", "url", "payload_bytes", "payload_digest",
-                         F.when(other, F.col("kept")).alias("refers_to"),
-                         F.when(~other, F.col("payload")).alias("payload"))
+    large = stored(sized.where(F.col("payload_bytes") >= least_bytes).select(F.col("page_id").alias("page"), F.col("payload_digest").alias("digest")), "page-digests")
+    shown = large.groupBy("digest").agg(F.max("page").alias("kept"), F.count("*").alias("copies")).where("copies > 1 and kept is not null").drop("copies")
+    others = large.join(shown, "digest").where("not page <=> kept").distinct()
+    joined = sized.join(others, F.col("page_id").eqNullSafe(F.col("page")) & (F.col("payload_digest") == F.col("digest")), "left")
+    return joined.select("page_id", "url", "payload_bytes", "payload_digest", F.col("kept").alias("refers_to"),
+                         F.when(F.col("kept").isNull(), F.col("payload")).alias("payload"))
 
 
 def write_archives(pages: DataFrame, folder: str, level: int = 6, most_bytes: int = 1 << 30) -> DataFrame:
@@ -88,9 +96,10 @@ def write_archives(pages: DataFrame, folder: str, level: int = 6, most_bytes: in
     the task that wrote them, so files of lost or repeated attempts are never read.
     """
     columns = ["page_id", "url", "payload", "payload_digest", "payload_bytes", "refers_to"]
+    default = default_storage(pages.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _storage(folder)
+        store, root = open_storage(folder, default)
         out, path, size, count, done = None, "", 0, 0, []
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -117,8 +126,8 @@ def write_archives(pages: DataFrame, folder: str, level: int = 6, most_bytes: in
     return pages.sparkSession.read.parquet(f"{folder}/files.parquet")
 
 
-def _members(file, size: int, start: int, end: int) -> Iterator[bytes]:
-    """Inflated members that start in [start, end), the first found by its magic."""
+def _members(file, size: int, start: int, end: int) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and blocks of records that start in [start, end), the first found by its magic."""
     at, found = start, False
     while at < end:
         if not found:
@@ -142,9 +151,11 @@ def _members(file, size: int, start: int, end: int) -> Iterator[bytes]:
             if not found and not b"".join(data[:1]).startswith(b"WARC/"[:len(data[0])]):
                 sound = False
                 break
-        whole = b"".join(data)
-        if sound and inflate.eof and (found or parse(whole)):
-            yield whole
+        sound = sound and inflate.eof
+        held = parse(b"".join(data)) if sound else None
+        if held:
+            yield held
+        if held or sound and found:
             at, found = at + used - len(inflate.unused_data), True
         elif found:
             found, at = False, at + 1
@@ -152,34 +163,50 @@ def _members(file, size: int, start: int, end: int) -> Iterator[bytes]:
             at += 1
 
 
+def _number(value: str | None) -> int | None:
+    return int(value) if re.fullmatch(r"-?[0-9]{1,18}", value or "") else None
+
+
+def _digest(value: str) -> str | None:
+    """A SHA-1 in lower-case hexadecimal digits, from these or base 32; None for other digests."""
+    kind, _, code = value.rpartition(":")
+    if kind.lower() not in ("", "sha1"):
+        return None
+    if re.fullmatch("[A-Za-z2-7]{32}", code):
+        return base64.b32decode(code.upper()).hex()
+    return code.lower() if re.fullmatch("[0-9A-Fa-f]{40}", code) else None
+
+
+def _row(fields: dict[str, str], block: bytes) -> tuple:
+    """A record as ``read_archives`` returns it; headers that say nothing usable are null."""
+    body, stated = block, None
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, body = block.partition(b"\r\n\r\n")
+        stated = next((_number(x[15:].strip().decode("latin-1")) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")), None)
+    return (fields["warc-type"], _number(fields.get("warc-page-id")), fields.get("warc-target-uri"), _number(fields.get("warc-refers-to-page-id")),
+            _digest(fields.get("warc-payload-digest", "")), len(body) if stated is None else stated, None if fields["warc-type"] == "revisit" else body)
+
+
 def read_archives(files: DataFrame, range_bytes: int = 32 << 20) -> DataFrame:
     """All records of the listed archives (path, size), one row each, in ranges dealt over tasks.
 
-    Damaged stretches are passed over up to the next sound record.  Columns: record_type, page_id,
-    url, refers_to, payload_digest and payload_bytes as the headers state them, and payload (null
-    for revisits).
+    Damaged stretches are passed over up to the next sound record, and so are gzip members that
+    hold something else.  Columns: record_type, page_id, url, refers_to, payload_digest and
+    payload_bytes as the headers state them, and payload (null for revisits).
     """
     names = ["record_type", "page_id", "url", "refers_to", "payload_digest", "payload_bytes", "payload"]
     kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
-
-    def row(data: bytes):
-        fields, block = parse(data)
-        http, _, body = block.partition(b"\r\n\r\n")
-        stated = next((int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")), len(body))
-        number = lambda name: int(fields[name]) if fields.get(name) else None
-        digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-        return (fields["warc-type"], number("warc-page-id"), fields.get("warc-target-uri"), number("warc-refers-to-page-id"),
-                base64.b32decode(digest).hex() if digest else None, stated, None if fields["warc-type"] == "revisit" else body)
+    default = default_storage(files.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, size, start in zip(*(c.to_pylist() for c in batch.columns)):
-                store, name = _storage(path)
+                store, name = open_storage(path, default)
                 rows, held = [], 0
                 with store.open_input_file(name) as file:
-                    for data in _members(file, size, start, min(size, start + range_bytes)):
-                        rows.append(row(data))
-                        held += len(data)
+                    for fields, block in _members(file, size, start, min(size, start + range_bytes)):
+                        rows.append(_row(fields, block))
+                        held += len(block)
                         if held > 8 << 20:
                             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
                             rows, held = [], 0

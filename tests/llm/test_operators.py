@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import uuid
@@ -121,6 +122,39 @@ def test_archives_round_trip_over_small_ranges(spark):
                      (3, "response", 1400, None), (4, "response", 1, None), (5, "response", 1, None)]
 
 
+def test_foreign_members_and_damage_are_passed_over(spark, tmp_path):
+    """An archive with members made up for the test: text, other record types, odd headers, stray bytes."""
+    other = b"WARC/1.0\r\nWARC-Type: %s\r\nWARC-Record-ID: <urn:x>\r\n%sContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    page = lambda i: warc.record(i, "http://x", b"body", hashlib.sha1(b"body").hexdigest(), 4, None)
+    pack = lambda data: gzip.compress(data)
+    parts = [pack(page(1)), pack(b"not a record"), pack(page(2)), pack(other % (b"warcinfo", b"")), pack(b""), b"\x1f\x8b\x08stray",
+             pack(other % (b"resource", b"WARC-Page-ID: x7\r\nWARC-Payload-Digest: md5:00\r\n")), pack(page(3))[:-9], pack(page(4))]
+    path = tmp_path / "foreign.warc.gz"
+    path.write_bytes(b"".join(parts))
+    for step in (40, 1 << 20):
+        rows = warc.read_archives(spark.createDataFrame([(str(path), path.stat().st_size)], "path string, size long"), step).collect()
+        assert sorted((r.record_type, r.page_id or 0, bytes(r.payload)) for r in rows) == [
+            ("resource", 0, b"abc"), ("response", 1, b"body"), ("response", 2, b"body"), ("response", 4, b"body"), ("warcinfo", 0, b"abc")]
+
+
+def test_archives_lie_where_spark_looks_for_their_path(spark):
+    assert warc.open_storage("/a/b", "mock://")[0].type_name == "mock"
+    assert warc.open_storage("/a/b", warc.default_storage(spark)) == warc.open_storage("file:/a/b", "mock://")
+
+
+def test_copies_refer_to_the_largest_page(spark):
+    """Against a loop over the rows, with repeated and missing page numbers."""
+    rows = [(i % 37 if i % 11 else None, "u", "x" * (990 + i % 23) if i % 5 else None) for i in range(200)]
+    found = warc.with_references(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    largest = {}
+    for page, _, text in rows:
+        if text and len(text) >= 1000 and page is not None:
+            largest[text] = max(page, largest.get(text, page))
+    expected = [(page, len(text or ""), None if largest.get(text, page) == page else largest[text]) for page, _, text in rows]
+    assert sorted(map(str, expected)) == sorted(str((r.page_id, r.payload_bytes, r.refers_to)) for r in found)
+    assert all((r.payload is None) == (r.refers_to is not None) for r in found)
+
+
 def test_mix_meets_targets_and_quotas_are_exact(spark):
     docs = table(spark, ["word " * (1 + i % 7) for i in range(600)] + [None])
     rows = mixing.draws(mixing.sized_documents(docs), 4).withColumn("taken", F.col("size") * F.size("shards"))

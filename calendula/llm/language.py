@@ -38,7 +38,8 @@ def trigrams(text: str) -> np.ndarray:
 def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
     """Languages and their log trigram probabilities from labelled documents.
 
-    Uses at most ``per_language`` documents of each language, those of lowest hash.
+    Uses at most ``per_language`` documents of each language, those of lowest hash.  A language
+    whose documents hold no trigram is left out.  The driver gets at most ``BUCKETS`` sums a language.
     """
     ids = docs.where("lang is not null and doc_id is not null").select("lang", "doc_id", F.pmod("doc_id", F.lit(SALTS)).alias("salt"))
     # First within salted parts of a language, so the last step sees a fixed number of rows of each.
@@ -51,14 +52,17 @@ def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> tuple[list[str],
         for frame in frames:
             for lang, text in zip(frame["lang"], frame["text"]):
                 sums[lang] = sums.get(lang, 0) + trigrams(text or "")
-        if sums:
-            yield pd.DataFrame({"lang": list(sums), "counts": list(sums.values())})
+        for lang, seen in sums.items():
+            used = np.flatnonzero(seen)
+            yield pd.DataFrame({"lang": lang, "bucket": used, "n": seen[used]})
 
     # At most per_language ids for each language, so the broadcast has a fixed bound.
-    parts = docs.select("doc_id", "text", "lang").join(F.broadcast(ids.select("doc_id", "lang")), ["doc_id", "lang"]).mapInPandas(count, "lang string, counts array<long>").toPandas()
-    names = sorted(set(parts["lang"]))
-    sums = np.stack([np.sum(np.stack(parts.loc[parts["lang"] == n, "counts"]), 0) for n in names]) if names else np.zeros((0, BUCKETS))
-    return names, np.log((sums + 0.5) / (sums + 0.5).sum(1, keepdims=True)).astype(np.float32)
+    chosen = docs.select("doc_id", "text", "lang").join(F.broadcast(ids.select("doc_id", "lang")), ["doc_id", "lang"])
+    found = chosen.mapInPandas(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    names = sorted(set(found["lang"]))
+    sums = np.full((len(names), BUCKETS), 0.5)
+    sums[np.searchsorted(names, found["lang"]) if names else [], found["bucket"]] += found["n"]
+    return names, np.log(sums / sums.sum(1, keepdims=True)).astype(np.float32)
 
 
 def text_evidence(pages: DataFrame, names: list[str], table: np.ndarray, trust: float = TRUST) -> DataFrame:
@@ -94,39 +98,30 @@ def identify(pages: DataFrame, names: list[str], table: np.ndarray) -> DataFrame
     if not names:
         return pages.select("page_id", F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("confidence"))
     size = len(names)
-    each = lambda f: F.array(*[f(i) for i in range(size)])
+    total = lambda array: F.aggregate(array, F.lit(0.0), lambda a, x: a + x)
     rows = stored(text_evidence(pages, names, table), "page-language")
-    odds = F.transform("text_log", lambda x: F.exp(x))
-    rows = rows.withColumn("odds", odds).withColumn("total", F.aggregate("odds", F.lit(0.0), lambda a, x: a + x))
+    rows = rows.withColumn("odds", F.transform("text_log", lambda x: F.exp(x))).withColumn("total", total("odds"))
     rows = rows.withColumn("share", F.transform("odds", lambda x: x / F.col("total"))).drop("odds", "total")
-    sums = [F.sum(F.col("share")[i]).alias(f"n{i}") for i in range(size)]
-
-    whole = rows.agg(*sums).first()
-    count = max(1e-9, sum(x or 0 for x in whole))
-    overall = [((x or 0) + 1) / (count + size) for x in whole]
+    sums = F.array(*[F.sum(F.col("share")[i]) for i in range(size)])
 
-    def grouped(key: str) -> DataFrame:
-        return rows.groupBy(key).agg(*sums).select(key, each(lambda i: F.col(f"n{i}")).alias(f"{key}_sums"))
+    whole = [x or 0 for x in rows.agg(sums.alias("sums")).first().sums]
+    overall = F.array(*[F.lit((x + 1) / (sum(whole) + size)) for x in whole])
 
+    # What the other pages with the same value suggest: one sum a language, and their total.
     for key in ("declared", "suffix", "domain", "host"):
-        rows = rows.join(grouped(key), key)
-
-    def others(key: str, i: int) -> Column:
-        return F.greatest(F.lit(0.0), F.col(f"{key}_sums")[i] - F.col("share")[i])
-
-    def smoothed(key: str, prior) -> Column:
-        total = sum((others(key, i) for i in range(size)), F.lit(0.0))
-        return each(lambda i: (others(key, i) + SMOOTHING * prior(i)) / (total + SMOOTHING))
-
-    rows = rows.withColumn("domain_prior", smoothed("domain", lambda i: F.lit(overall[i])))
-    rows = rows.withColumn("host_prior", smoothed("host", lambda i: F.col("domain_prior")[i]))
-
-    def given(key: str, i: int) -> Column:
-        """How much likelier the page's value is in language i than overall."""
-        seen = sum((others(key, j) for j in range(size)), F.lit(0.0))
-        return F.when(F.col(key) == "", F.lit(0.0)).otherwise(F.log((others(key, i) + SMOOTHING * overall[i]) / (seen + SMOOTHING) / overall[i]))
-
-    rows = rows.withColumn("fused", each(lambda i: F.col("text_log")[i] + F.log(F.col("host_prior")[i]) + given("declared", i) + given("suffix", i)))
+        rows = rows.join(rows.groupBy(key).agg(sums.alias("sums")), key)
+        rows = rows.withColumn(f"{key}_sums", F.zip_with("sums", "share", lambda n, own: F.greatest(F.lit(0.0), n - own))).drop("sums")
+        rows = rows.withColumn(f"{key}_total", total(f"{key}_sums"))
+
+    def smoothed(key: str, prior: Column) -> Column:
+        return F.zip_with(f"{key}_sums", prior, lambda n, p: (n + SMOOTHING * p) / (F.col(f"{key}_total") + SMOOTHING))
+
+    rows = rows.withColumn("domain_prior", smoothed("domain", overall))
+    rows = rows.withColumn("fused", F.zip_with("text_log", smoothed("host", F.col("domain_prior")), lambda a, p: a + F.log(p)))
+    for key in ("declared", "suffix"):
+        # How much likelier the page's value is in each language than overall.
+        given = F.zip_with(smoothed(key, overall), overall, lambda n, p: F.log(n / p))
+        rows = rows.withColumn("fused", F.when(F.col(key) == "", F.col("fused")).otherwise(F.zip_with("fused", given, lambda a, x: a + x)))
     rows = rows.withColumn("best", F.array_max("fused"))
     weight = F.aggregate("fused", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("best")))
     at = F.array_position("fused", F.col("best")).cast("int")

@@ -191,6 +191,18 @@ def test_quality_and_language_on_held_out_labels(spark, sf01):
     assert (found["language"] == found["lang"]).mean() > 0.95
 
 
+def test_a_hundred_languages(spark):
+    """Languages made up for the test, each with syllables of its own."""
+    rng = np.random.default_rng(3)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    syllables = [["".join(rng.choice(letters, 4)) for _ in range(12)] for _ in range(100)]
+    text = lambda i: " ".join(rng.choice(syllables[i % 100], 60))
+    docs = spark.createDataFrame([(i, text(i), f"l{i % 100:02}") for i in range(300)], "doc_id long, text string, lang string")
+    pages = spark.createDataFrame([(i, f"http://host{i % 100}.test/", text(i)) for i in range(200)], "page_id long, url string, html string")
+    found = language.identify(pages, *language.train(docs)).collect()
+    assert len(found) == 200 and all(r.language == f"l{r.page_id % 100:02}" and r.confidence > 0.5 for r in found)
+
+
 def test_metadata_tells_sources_apart():
     marks = [set(quality.metadata_view(source, lang, 100)[1].tolist()) for source, lang in (("web", "en"), ("books", "en"), (None, None))]
     assert len(marks[0]) == 4 and len(marks[0] & marks[1]) == 2 and len(marks[0] & marks[2]) == 1

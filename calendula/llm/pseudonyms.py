@@ -207,7 +207,12 @@ def pseudonymised(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     return rows.select(*[joined.alias(c) if c == text else F.col(c) for c in docs.columns if c != "replaced"], F.coalesce(changed, F.lit(0)).alias("replaced"))
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "change me") -> DataFrame:
-    """All documents with pseudonyms for the personal data in their texts."""
+def pseudonymised_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """All documents with pseudonyms for the personal data in their texts.
+
+    Without ``key``, the session's setting ``calendula.pseudonym_key`` decides.  The default of that
+    is for tests only: it is public, so anyone could undo the pseudonyms.
+    """
+    key = key or spark.conf.get("calendula.pseudonym_key", "change me")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return pseudonymised(docs.select("doc_id", "text"), key)

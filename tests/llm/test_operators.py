@@ -102,6 +102,18 @@ def test_pseudonyms_are_valid_linked_and_reversible_in_number(spark):
     assert spark.range(17 * 43).select(pseudonyms.permuted(F.col("id"), 17, 43, "key", "test")).distinct().count() == 17 * 43
 
 
+def test_the_session_names_the_key_of_pseudonyms(spark):
+    folder = f"{work_root(spark)}/tests/key-{uuid.uuid4().hex}"
+    table(spark, ["on 2021-02-28, card 4111111111111111"]).write.parquet(f"{folder}/documents.parquet")
+    text = lambda *key: pseudonyms.pseudonymised_documents(spark, folder, *key).first().text
+    public = text()
+    spark.conf.set("calendula.pseudonym_key", "made up for the test")
+    try:
+        assert text() == text("made up for the test") != public
+    finally:
+        spark.conf.unset("calendula.pseudonym_key")
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -10,7 +10,8 @@ column) of every key, a partial aggregate.  Consequences:
   rerun of the batch writes a fresh attempt and commits it;
 * re-applying a batch changes nothing, because its rows are the same versions;
 * several attempts of one batch add up, so rows that arrive late on a day are kept;
-* ``compact`` writes the current view as a new base that covers every attempt so far.
+* ``compact`` writes the current view as a new base and logs which attempts it covers.
+  Clocks play no part in that, so those of several drivers may differ.
 
 Nothing is ever deleted; covered attempts stay in place for audit.
 """
@@ -32,6 +33,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("batch", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("covers", T.ArrayType(T.StringType())),
 ])
 
 
@@ -57,16 +59,9 @@ class LatestTable:
                 return None
             raise
 
-    def _commit(self, kind: str, batch: str, path: str,
-                covered: dt.datetime | None = None) -> None:
-        def q(v: str) -> str:
-            return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-        now = (covered or dt.datetime.now()).isoformat(sep=" ")
-        row = self.spark.sql(
-            f"SELECT {q(kind)} AS kind, {q(batch)} AS batch, {q(path)} AS path, "
-            f"TIMESTAMP_NTZ {q(now)} AS committed_at")
-        row.write.mode("append").parquet(self._log)
+    def _commit(self, kind: str, batch: str, path: str, covers: list[str] | None = None) -> None:
+        row = self.spark.createDataFrame([(kind, batch, path, dt.datetime.now(), covers)], _LOG_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self._log)
 
     def last_batch(self) -> str | None:
         """Greatest committed batch key (batch keys sort in application order)."""
@@ -82,15 +77,15 @@ class LatestTable:
         self._commit("batch", batch_key, path)
 
     def _paths(self) -> list[str]:
-        """The newest base and every attempt committed after what that base covers."""
+        """The base that covers most and every attempt it doesn't cover."""
         log = self.commits()
         if log is None:
             return []
         entries = log.collect()  # one row per commit: bounded by the number of batches
-        base = max((e for e in entries if e.kind == "base"), key=lambda b: b.committed_at,
+        base = max((e for e in entries if e.kind == "base"), key=lambda b: len(b.covers or []),
                    default=None)
-        attempts = [e.path for e in entries if e.kind == "batch"
-                    and (base is None or e.committed_at > base.committed_at)]
+        covered = set(base.covers or []) if base else set()
+        attempts = [e.path for e in entries if e.kind == "batch" and e.path not in covered]
         return ([base.path] if base else []) + attempts
 
     def read_versions(self, schema: T.StructType | None = None) -> DataFrame | None:
@@ -109,16 +104,15 @@ class LatestTable:
     def compact(self) -> None:
         """Write the current view as a base covering every attempt committed so far.
 
-        The base is logged with the time of the last attempt it covers, so one that is
-        committed meanwhile still counts.
+        An attempt that is committed meanwhile isn't covered and still counts.
         """
         log = self.commits()
         if log is None:
             return
-        last, covered = log.select(F.max("batch"), F.max("committed_at")).first()
+        entries = log.where("kind = 'batch'").select("batch", "path").collect()
         path = f"{self.location}/base/attempt={uuid.uuid4().hex}"
         self.current().write.mode("errorifexists").parquet(path)
-        self._commit("base", last, path, covered)
+        self._commit("base", max(e.batch for e in entries), path, [e.path for e in entries])
 
 
 def arrival_days(rows: DataFrame, arrived: str) -> list[dt.date]:

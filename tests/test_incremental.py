@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from calendula.jobs import streams
 from calendula.operators.postings import current_postings, dedupe_postings
+from calendula.plans import incremental
 from calendula.plans.incremental import LatestTable, apply_in_batches
 from calendula.sources.tables import SCHEMAS, work_root
 
@@ -90,6 +92,21 @@ def test_attempts_of_one_batch_add_up_also_after_a_compaction(spark):
     assert _as_set(table.current(SCHEMAS["postings"])) == _as_set(current_postings(p))
 
 
+def test_a_clock_that_is_behind_loses_no_rows(spark, monkeypatch):
+    behind = SimpleNamespace(datetime=SimpleNamespace(now=lambda: dt.datetime(2001, 1, 1)))
+    p = _postings(spark)
+    table = LatestTable(spark, _folder(spark, "clock"))
+    table.apply("2024-01-04", p.where("posting_id = 1"))
+    table.compact()
+    monkeypatch.setattr(incremental, "dt", behind)
+    table.apply("2024-01-05", p.where("posting_id > 1"))
+    monkeypatch.undo()
+    assert _as_set(table.current(SCHEMAS["postings"])) == _as_set(current_postings(p))
+    table.compact()
+    assert len(table._paths()) == 1 and table.last_batch() == "2024-01-05"
+    assert _as_set(table.current(SCHEMAS["postings"])) == _as_set(current_postings(p))
+
+
 def test_stop_and_resume_gives_one_uninterrupted_result(spark, sf001, monkeypatch):
     location, apply, made = _folder(spark, "resume"), LatestTable.apply, []
 

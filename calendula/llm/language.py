@@ -108,8 +108,9 @@ def identify(pages: DataFrame, names: list[str], table: np.ndarray) -> DataFrame
     overall = F.array(*[F.lit((x + 1) / (sum(whole) + size)) for x in whole])
 
     # What the other pages with the same value suggest: one sum a language, and their total.
+    pages = rows
     for key in ("declared", "suffix", "domain", "host"):
-        rows = rows.join(rows.groupBy(key).agg(sums.alias("sums")), key)
+        rows = rows.join(pages.groupBy(key).agg(sums.alias("sums")), key)
         rows = rows.withColumn(f"{key}_sums", F.zip_with("sums", "share", lambda n, own: F.greatest(F.lit(0.0), n - own))).drop("sums")
         rows = rows.withColumn(f"{key}_total", total(f"{key}_sums"))
 

@@ -2,9 +2,9 @@
 
 * enrichment is a stateless stream-static join with the bounded holiday lookup,
   written by the exactly-once file sink;
-* daily totals keep one state per posting (its counted version) with
-  ``applyInPandasWithState`` and emit +/- deltas, so a correction replaces the
-  earlier contribution; totals are the sum of deltas per (region, day);
+* daily totals keep the counted version of each posting, in one state per group of
+  postings, with ``applyInPandasWithState`` and emit +/- deltas, so a correction replaces
+  the earlier contribution; totals are the sum of deltas per (region, day);
 * late alerts join the static month-close table and drop repeated deliveries;
 * feed upserts run per micro-batch through ``foreachBatch`` and the batch merge.
 
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,52 +71,57 @@ DELTA_SCHEMA = T.StructType([
     T.StructField("d_brl_rows", T.LongType()),
 ])
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("ingested_at", T.TimestampNTZType()),
-    T.StructField("region", T.StringType()),
-    T.StructField("posting_date", T.DateType()),
-    T.StructField("counted", T.BooleanType()),
-    T.StructField("amount_brl", T.DoubleType()),
-    T.StructField("brl_rows", T.LongType()),
-])
+# Postings share one state and one Python call per group, as the cost of a call is far above that of a
+# posting.  A micro-batch reads and writes the groups that its postings fall into.  The number belongs to a
+# checkpoint: with another one, a restart wouldn't find the states.
+POSTING_GROUPS = 4_096
+
+# The counted version of a posting; ``day`` is null if its date is outside the range.
+_VERSION = pa.schema([("posting_id", pa.int64()), ("ingested_at", pa.timestamp("us")), ("region", pa.string()),
+                      ("day", pa.int32()), ("amount_brl", pa.float64())])
 
 
 def _contribution_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
                          ) -> Iterator[pd.DataFrame]:
-    """Per posting: replace the counted version by the latest delivery, as deltas."""
-    parts = list(batches)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    latest = pdf.iloc[int(pdf["ingested_at"].to_numpy().argmax())]
-    rows = []
+    """Per posting of a group: replace the counted version by the latest delivery, as deltas."""
+    names = _VERSION.names
+    before = None
     if state.exists:
-        ing, region, day, counted, amount, brl = state.get
-        if pd.Timestamp(latest["ingested_at"]) <= pd.Timestamp(ing):
-            return  # an older or repeated delivery: nothing changes
-        if counted:
-            rows.append((region, day, -1, None if amount is None else -amount, -brl))
-    counted = bool(latest["in_range"])
-    amount = None if pd.isna(latest["amount_brl"]) else float(latest["amount_brl"])
-    brl = 0 if amount is None else 1
-    if counted:
-        rows.append((latest["region"], latest["posting_date"], 1, amount, brl))
-    region = None if pd.isna(latest["region"]) else latest["region"]
-    day = None if pd.isna(latest["posting_date"]) else latest["posting_date"]
-    state.update((latest["ingested_at"].to_pydatetime(), region, day, counted, amount, brl))
-    if rows:
-        yield pd.DataFrame(rows, columns=[f.name for f in DELTA_SCHEMA.fields])
+        before = pa.ipc.read_record_batch(pa.py_buffer(state.get[0]), _VERSION).to_pandas().assign(arrived=False)
+    latest = before
+    for part in batches:
+        part = part[names].assign(arrived=True)
+        # The sort is stable and the known version comes first, so a repeated delivery changes nothing.
+        known = part if latest is None else pd.concat([latest, part], ignore_index=True)
+        latest = known.sort_values("ingested_at", ascending=False, kind="stable").drop_duplicates("posting_id")
+    added = latest[latest["arrived"]]
+    if added.empty:
+        return
+    state.update((pa.RecordBatch.from_pandas(latest[names], _VERSION, preserve_index=False).serialize().to_pybytes(),))
+    changes = [(added, 1)]
+    if before is not None:
+        changes.append((before[before["posting_id"].isin(added["posting_id"])], -1))
+    for rows, sign in changes:
+        rows = rows[rows["day"].notna()]
+        if len(rows):
+            yield pd.DataFrame({"region": rows["region"], "day": rows["day"], "d_postings": sign,
+                                "d_amount_brl": sign * rows["amount_brl"],
+                                "d_brl_rows": sign * rows["amount_brl"].notna().astype("int64")})
 
 
 def posting_deltas(stream: DataFrame, start, end) -> DataFrame:
-    """Stream of (region, day, +/-1, +/-amount) deltas keyed by posting."""
+    """Stream of (region, day, +/-1, +/-amount) deltas, with the counted version of each posting as state."""
     d = F.to_date("posted_at")
     prepared = stream.select(
+        F.pmod(F.xxhash64("posting_id"), F.lit(POSTING_GROUPS)).alias("group"),
         "posting_id", "ingested_at", upper_code(F.col("region_code")).alias("region"),
-        d.alias("posting_date"),
-        F.coalesce(d.between(F.lit(start), F.lit(end)), F.lit(False)).alias("in_range"),
+        F.when(d.between(F.lit(start), F.lit(end)), F.unix_date(d)).alias("day"),
         F.when(upper_code(F.col("currency")) == "BRL", F.col("amount")).alias("amount_brl"))
-    return prepared.groupBy("posting_id").applyInPandasWithState(
-        _contribution_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
+    deltas = prepared.groupBy("group").applyInPandasWithState(
+        _contribution_deltas, "region string, day int, d_postings long, d_amount_brl double, d_brl_rows long",
+        "versions binary", "append", GroupStateTimeout.NoTimeout)
+    return deltas.select("region", F.date_from_unix_date("day").alias("posting_date"), "d_postings", "d_amount_brl",
+                         "d_brl_rows")
 
 
 def totals_from_deltas(deltas: DataFrame) -> DataFrame:

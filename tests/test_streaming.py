@@ -46,6 +46,30 @@ def test_running_totals_equal_batch_totals(spark, sf001, split_postings):
     assert got_map == want_map
 
 
+def test_running_totals_share_states_among_postings(spark, tmp_path):
+    """Made-up postings, then corrections after a restart: states don't grow in number with the postings."""
+    n = 3 * SP.POSTING_GROUPS
+    first = spark.range(n).selectExpr(
+        "id as posting_id", "'r01 ' as region_code", "timestamp_ntz'2024-03-01 10:00:00' as posted_at", "2D as amount",
+        "'brl' as currency", "timestamp_ntz'2024-03-02 10:00:00' as ingested_at")
+    later = F.expr("timestamp_ntz'2024-03-09 10:00:00'")
+    moved = first.where("posting_id < 10").withColumns({"ingested_at": later, "region_code": F.lit(None).cast("string")})
+    gone = first.where("posting_id = 10").withColumns({"ingested_at": later, "posted_at": F.expr("timestamp_ntz'1999-01-01 00:00:00'")})
+    foreign = first.where("posting_id = 11").withColumns({"ingested_at": later, "currency": F.lit("USD")})
+    older = first.where("posting_id = 12").withColumns({"ingested_at": F.expr("timestamp_ntz'2024-03-01 11:00:00'"), "amount": F.lit(9.0)})
+    repeated = first.where("posting_id between 13 and 20")
+    for part in (first, moved.union(moved).union(gone).union(foreign).union(older).union(repeated)):
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        deltas = SP.posting_deltas(spark.readStream.schema(SCHEMAS["postings"]).parquet(f"{tmp_path}/in"), RANGE_START, RANGE_END)
+        q = (deltas.writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/cp")
+             .option("path", f"{tmp_path}/out").trigger(availableNow=True).start())
+        SP.run_to_end(q)
+        assert 0 < q.lastProgress["stateOperators"][0]["numRowsTotal"] <= SP.POSTING_GROUPS
+    totals = SP.totals_from_deltas(spark.read.schema(SP.DELTA_SCHEMA).parquet(f"{tmp_path}/out"))
+    assert {(r.region, r.n_postings, r.amount_brl) for r in totals.collect()} == {
+        ("R01", n - 11, 2.0 * (n - 12)), (None, 10, 20.0)}
+
+
 def test_stream_enrichment_writes_each_row_once(spark, sf001, split_postings):
     out = f"{split_postings}/enrich-{uuid.uuid4().hex}"
     rules = read_input(spark, sf001, "holiday_rules")

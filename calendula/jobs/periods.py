@@ -130,31 +130,34 @@ def fiscal_month_restatements(spark: SparkSession, root: str, fs: int = FISCAL_S
     """Each month's totals when its books closed beside today's, per currency.
 
     A version stands at the close of its month if it had arrived by then and the posting's
-    next version had not; it stands today if there is no next version.
+    next version had not; it stands today if there is no next version.  Of exact repeats only
+    the last can stand, as each other one is followed at once.  A posting has one version at the
+    close of a month, which is compared with the posting's last version; so versions are summed
+    as they come, in one sort by posting.
     """
+    day = posting_day()
     versions = read(spark, root, "postings").select(
-        "posting_id", "ingested_at", posting_day().alias("day"),
-        upper_code(F.col("currency")).alias("currency"), "amount").distinct()
-    following = F.lead("ingested_at").over(Window.partitionBy("posting_id").orderBy("ingested_at"))
-    versions = versions.withColumn("following", following).where(in_report_range(F.col("day")))
+        "posting_id", "ingested_at", day.alias("day"), D.year_month_key(day).alias("__ym"),
+        upper_code(F.col("currency")).alias("currency"), "amount")
+    arrivals = Window.partitionBy("posting_id").orderBy("ingested_at")
+    whole = arrivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    versions = versions.withColumns({
+        "following": F.lead("ingested_at").over(arrivals),
+        "last": F.last(F.struct("__ym", "currency", "amount")).over(whole)}).where(in_report_range(F.col("day")))
     close = F.broadcast(month_close_days(read(spark, root, "holiday_rules")))  # a row per month
-    v = versions.join(close, D.year_month_key(F.col("day")) == F.col("__ym"))
     closed = F.col("close_date")
-    v = v.withColumns({
+    v = versions.join(close, "__ym").withColumns({
         "then": (F.to_date("ingested_at") <= closed)
         & (F.col("following").isNull() | (F.to_date("following") > closed)),
         "now": F.col("following").isNull()}).where("then or now")
-    pairs = v.groupBy("__ym", "close_date", "currency", "posting_id").agg(
-        F.max("then").alias("then"), F.max("now").alias("now"),
-        F.max(F.when(F.col("then"), F.col("amount"))).alias("amount_then"),
-        F.max(F.when(F.col("now"), F.col("amount"))).alias("amount_now"))
-    changed = ~F.col("amount_then").eqNullSafe(F.col("amount_now"))
-    out = pairs.groupBy("__ym", "close_date", "currency").agg(
+    both = F.col("then") & (F.col("last.__ym") == F.col("__ym")) & F.col("last.currency").eqNullSafe(F.col("currency"))
+    changed = ~F.col("last.amount").eqNullSafe(F.col("amount"))
+    out = v.groupBy("__ym", "close_date", "currency").agg(
         F.count_if("then").alias("n_at_close"), F.count_if("now").alias("n_now"),
-        F.coalesce(F.sum("amount_then"), F.lit(0.0)).alias("amount_at_close"),
-        F.coalesce(F.sum("amount_now"), F.lit(0.0)).alias("amount_now"),
-        F.count_if(F.expr("now and not then")).alias("n_added"),
-        F.count_if(F.expr("now and then") & changed).alias("n_changed"))
+        F.coalesce(F.sum(F.when(F.col("then"), F.col("amount"))), F.lit(0.0)).alias("amount_at_close"),
+        F.coalesce(F.sum(F.when(F.col("now"), F.col("amount"))), F.lit(0.0)).alias("amount_now"),
+        (F.count_if("now") - F.count_if(both)).alias("n_added"),
+        F.count_if(both & changed).alias("n_changed"))
     first = F.to_date(F.concat(F.col("__ym").cast("string"), F.lit("01")), "yyyyMMdd")
     return out.select(
         F.col("__ym").cast("int").alias("year_month_key"),

@@ -7,6 +7,7 @@ one of region R01 alone.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -75,6 +76,17 @@ def test_late_deliveries_and_restated_months(spark, folder):
         (202404, dt.date(2024, 5, 3), 1, 1, 7.0, 7.0, 0, 0)]
 
 
+def test_restatements_hold_no_table_of_postings_in_memory(spark, folder):
+    moved = posting(1, day(3, 8), day(4, 5), amount=10.0, currency="usd ")
+    root = folder(postings=[posting(1, day(3, 8), amount=10.0), posting(1, day(3, 8), amount=10.0), moved, moved,
+                            posting(2, day(3, 8), amount=None), posting(2, day(3, 8), day(4, 8), amount=2.0)])
+    restated = periods.fiscal_month_restatements(spark, root)
+    assert rows_of(restated.select("currency", "n_at_close", "n_now", "amount_at_close", "amount_now", "n_added", "n_changed"), "currency") == [
+        ("BRL", 2, 1, 10.0, 2.0, 0, 1), ("USD", 0, 1, 0.0, 10.0, 1, 0)]
+    plan = restated._jdf.queryExecution().executedPlan().toString()
+    assert "posting_id" in plan and not re.search(r"Aggregate\(keys=\[[^\]]*posting_id", plan)
+
+
 def test_months_compare_at_the_same_business_day(spark, folder):
     root = folder(postings=[
         posting(1, day(2, 29), amount=3.0), posting(2, day(3, 2), amount=5.0),

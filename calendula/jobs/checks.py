@@ -68,14 +68,15 @@ def quarantine_postings(spark: SparkSession, root: str, out: str | None = None,
     """Reasons per posting row; clean and quarantined rows go to the tables so named."""
     checked = quarantine_reasons(read(spark, root, "postings"), RANGE_START, RANGE_END)
     folder = out or new_run_folder(spark, "posting_quarantine")
-    checked.write.mode("errorifexists").partitionBy("is_quarantined").parquet(folder)
-    # One pass writes both tables: is_quarantined=false holds the clean rows and
-    # is_quarantined=true the quarantined ones with their reasons.
-    # A side without rows has no files, hence the schemas.
-    rows = checked.drop("is_quarantined").schema
-    register_table(spark, clean, f"{folder}/is_quarantined=false", schema=rows)
-    register_table(spark, quarantine, f"{folder}/is_quarantined=true", schema=rows)
-    stored = spark.read.schema(checked.schema).parquet(folder)
+    # One write per table: a single write partitioned by is_quarantined would first sort
+    # all rows, memos included, in the memory of its tasks.
+    paths = {clean: f"{folder}/is_quarantined=false", quarantine: f"{folder}/is_quarantined=true"}
+    rows = checked.drop("is_quarantined")
+    checked.where("not is_quarantined").select(rows.columns).write.mode("errorifexists").parquet(paths[clean])
+    checked.where("is_quarantined").select(rows.columns).write.mode("errorifexists").parquet(paths[quarantine])
+    for name, path in paths.items():
+        register_table(spark, name, path, schema=rows.schema)
+    stored = spark.read.schema(checked.schema).option("basePath", folder).parquet(*paths.values())
     return stored.select("posting_id", "ingested_at", "currency_norm", "reasons",
                          F.col("is_quarantined").cast("boolean").alias("is_quarantined"))
 

@@ -10,8 +10,9 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from calendula.jobs import feed, periods, postings, tickets
+from calendula.jobs import checks, feed, periods, postings, tickets
 from calendula.sources.tables import SCHEMAS, table_path
 
 RULES = [
@@ -87,6 +88,19 @@ def test_restatements_hold_no_table_of_postings_in_memory(spark, folder):
     assert "posting_id" in plan and not re.search(r"Aggregate\(keys=\[[^\]]*posting_id", plan)
 
 
+def test_quarantine_writes_both_tables_without_a_sort(spark, folder, monkeypatch):
+    def sorts(*_):
+        raise AssertionError("a partitioned write sorts all rows of a task in memory")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", sorts)
+    root = folder(postings=[posting(1, day(3, 1)), posting(1, day(3, 1)), posting(2, day(3, 1), amount=None, currency="GBP")])
+    found = checks.quarantine_postings(spark, root, clean="by_hand_clean", quarantine="by_hand_quarantine")
+    assert rows_of(found.select("posting_id", "reasons", "is_quarantined"), "posting_id") == [
+        (1, [], False), (1, [], False), (2, ["bad_currency", "no_amount"], True)]
+    assert rows_of(spark.table("by_hand_clean").select("posting_id", "reasons"), "posting_id") == [(1, []), (1, [])]
+    assert rows_of(spark.table("by_hand_quarantine").select("posting_id", "reasons"), "posting_id") == [(2, ["bad_currency", "no_amount"])]
+
+
 def test_months_compare_at_the_same_business_day(spark, folder):
     root = folder(postings=[
         posting(1, day(2, 29), amount=3.0), posting(2, day(3, 2), amount=5.0),

@@ -5,10 +5,7 @@ these line hashes rolls along the text: from each line on, and back from each li
 lines that reach a least length.  Such windows are counted over all documents.  A chunk begins and
 ends where windows that other documents have do, so its boundaries move with the content, wherever a
 passage stands.  Before a chunk goes, the text of its windows is compared byte by byte with that of
-the earlier document.
-
-Documents are dealt to slices of ascending doc_id, and a slice sends each of its windows once, so a
-passage that a third of all documents share costs one row a slice.
+the other documents.
 """
 
 from __future__ import annotations
@@ -16,21 +13,14 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from calendula.llm.packing import packed, unpacked
-from calendula.llm.shingles import mix
-from calendula.llm.windows import in_slices
+from calendula.llm.storage import stored
 
 LEAST_CHARS = 60
-_LINE_END = re.compile(r"(?<=\n)|(?<=[.!?] )")
-_MARK = "\uffff"
-_BASE = 0x9E3779B97F4A7C55
+LINE_END = r"(?<=\n)|(?<=[.!?] )"
+_LAST = 2 ** 63 - 1
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -39,56 +29,38 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def lines_of(text: str) -> list[str]:
-    """The lines of a text, which joined give the text again.
+    """The lines of a text at hand, which joined give the text again."""
+    return re.split(LINE_END, text)
 
-    Marking the ends and cutting at the marks is faster than the pattern, which serves texts that
-    hold the mark themselves.
-    """
-    if _MARK in text:
-        return _LINE_END.split(text)
-    for end in ("\n", ". ", "! ", "? "):
-        text = text.replace(end, end + _MARK)
-    return text.split(_MARK)
 
+def bare_lines_of(text: Column) -> Column:
+    """The lines of a column's texts without the blanks around them, which don't count."""
+    return F.transform(F.split(text, r"\n| (?<=[.!?] )", -1), lambda line: F.trim(line))
 
-class LineWindows:
-    """The lines of a slice's texts and the windows to compare, in the order of their texts.
+
+def line_windows(rows: DataFrame, least: int) -> DataFrame:
+    """The windows of each text: hash, first line and number of lines, beside the other columns.
 
     A text that is shorter than ``least`` is one window, so only a text equal to it has the same.
     """
-
-    def __init__(self, texts: list[str | None], least: int):
-        self.lines, ends = [], []
-        for text in texts:
-            self.lines += lines_of(text) if text else []
-            ends.append(len(self.lines))
-        self.ends = np.array(ends)
-        counts = np.diff(self.ends, prepend=0)
-        text = np.repeat(np.arange(len(texts)), counts)
-        at = np.arange(len(text))
-        begin, end = (self.ends - counts)[text], self.ends[text]
-        sizes = np.fromiter((len(line.strip(" \n")) + 1 for line in self.lines), np.int64, len(self.lines))
-        chars = np.concatenate([[0], np.cumsum(sizes)])
-        onward = np.searchsorted(chars, chars[:-1] + least, "right")
-        back = np.searchsorted(chars, chars[1:] - least, "left") - 1
-        on, off = onward <= end, back >= begin
-        short = np.flatnonzero((chars[self.ends] - chars[self.ends - counts] <= least) & (chars[self.ends] - chars[self.ends - counts] > counts))
-        first, last, text = (np.concatenate(parts) for parts in (
-            [at[on], back[off], (self.ends - counts)[short]], [onward[on], at[off] + 1, self.ends[short]], [text[on], text[off], short]))
-        order = np.argsort(text, kind="stable")
-        self.first, self.last, self.text = first[order], last[order], text[order]
-        self.hash = mix(self._rolling(self.first, self.last))
-
-    def _rolling(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """Line hashes of each window as digits of one number, from running sums, modulo 2 ** 64."""
-        hashes = np.fromiter((xxhash.xxh3_64_intdigest(line.strip(" \n")) for line in self.lines), np.uint64, len(self.lines))
-        power, inverse = (np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(hashes), np.uint64(b))])) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes * power[:-1], dtype=np.uint64)])
-        return (sums[last] - sums[first]) * inverse[first]
-
-    def content(self, window: int) -> str:
-        """What is compared: the window's lines without the blanks around them."""
-        return " ".join([line.strip(" \n") for line in self.lines[self.first[window]:self.last[window]]])
+    keys = [c for c in rows.columns if c != "text"]
+    # At each line in turn: the least length and what is left of the line where it ends.
+    window = F.lit(f"(?s)(?=(.{{{least}}}[^\n]*))[^\n]*\n?")
+    counts = lambda text: F.transform(F.regexp_extract_all(text, window, 1), lambda found: F.size(F.split(found, "\n", -1)))
+
+    def measured(lines: Column) -> Column:
+        return let(F.array_join(lines, "\n"), lambda text: F.struct(
+            F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"), counts(text).alias("onward"),
+            counts(F.reverse(text)).alias("back"), text.rlike("[^\n]").alias("full")))
+
+    texts = rows.where("text <> ''").select(*keys, F.inline(F.array(let(bare_lines_of(F.col("text")), measured))))
+    whole = F.when(F.col("full"), F.array(F.size("hashes")))
+    number, onward, count, first = F.col("number"), F.size("onward"), F.col("count"), F.col("first")
+    found = texts.select(*keys, "hashes", "onward", F.posexplode(F.when(onward > 0, F.concat("onward", "back")).otherwise(whole)).alias("number", "count"))
+    placed = found.withColumn("first", F.when((number < onward) | (onward == 0), number).otherwise(F.size("hashes") + onward - number - count))
+    # A window that reaches back counts once, also if it is the shortest from its first line on.
+    once = placed.where((number < onward) | ~F.get("onward", first).eqNullSafe(count))
+    return once.select(*keys, F.when(count == 1, F.get("hashes", first)).otherwise(F.xxhash64(F.slice("hashes", first + 1, count))).alias("hash"), "first", "count")
 
 
 def without_repeats(docs: DataFrame, least_chars: int = LEAST_CHARS, removed: str = "removed_chunks") -> DataFrame:
@@ -99,86 +71,29 @@ def without_repeats(docs: DataFrame, least_chars: int = LEAST_CHARS, removed: st
     keeps one that another document has.  Null texts stay null; no row is dropped.  An existing
     column ``removed`` is replaced.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Small slices, since a task holds all lines of one.
-    sliced = in_slices(docs.drop(removed), 4 * parts).groupBy("_slice")
-
-    def windows_of(table: pa.Table) -> tuple[np.ndarray, LineWindows]:
-        """The rows of a slice in order of place, and their windows."""
-        pa.default_memory_pool().release_unused()
-        order = np.argsort(table["_place"].to_numpy(), kind="stable")
-        return order, LineWindows(table["text"].take(pa.array(order)).to_pylist(), least_chars)
-
-    def dealt(table: pa.Table, hashes: np.ndarray, **texts: list) -> pa.Table:
-        """One row per bucket of ascending hashes, with the texts that go with them."""
-        cuts = np.searchsorted(hashes, np.array([(b << 64) // parts for b in range(1, parts)], np.uint64))
-        edges = [0, *cuts.tolist(), len(hashes)]
-        spans = [(b, slice(a, z)) for b, (a, z) in enumerate(zip(edges, edges[1:])) if z > a]
-        return pa.table({"bucket": pa.array([b for b, _ in spans], pa.int32()), "slice": pa.array([table["_slice"][0].as_py()] * len(spans), pa.int32()),
-                         "hashes": pa.array([packed(hashes[s]) for _, s in spans], pa.binary()),
-                         **{name: pa.array([values[s] for _, s in spans], pa.list_(pa.string())) for name, values in texts.items()}})
-
-    def told(answers: pa.Table) -> np.ndarray:
-        found = [unpacked(h) for h in answers["hashes"].to_pylist()]
-        return np.sort(np.concatenate(found)) if found else np.empty(0, np.uint64)
-
-    def count(table: pa.Table) -> pa.Table:
-        return dealt(table, np.unique(windows_of(table)[1].hash))
-
-    def shared(table: pa.Table) -> pa.Table:
-        """Of each slice's hashes those that another slice has too."""
-        sent = [unpacked(h) for h in table["hashes"].to_pylist()]
-        found, times = np.unique(np.concatenate(sent), return_counts=True)
-        several = found[times > 1]
-        return pa.table({"slice": table["slice"], "hashes": pa.array([packed(np.intersect1d(h, several, assume_unique=True)) for h in sent], pa.binary())})
-
-    def show(table: pa.Table, answers: pa.Table) -> pa.Table:
-        """The text of each shared window, as the slice's first document has it."""
-        if not len(table):
-            return dealt(pa.table({"_slice": [0]}), np.empty(0, np.uint64), texts=[])
-        found = windows_of(table)[1]
-        hashes, first = np.unique(found.hash, return_index=True)
-        asked = np.isin(hashes, told(answers), assume_unique=True)
-        return dealt(table, hashes[asked], texts=[found.content(w) for w in first[asked].tolist()])
-
-    def compare(table: pa.Table) -> pa.Table:
-        """Of each slice's windows those whose text the first slice with this hash has byte by byte."""
-        table, known, same = table.sort_by("slice"), {}, []
-        for hashes, texts in zip(table["hashes"].to_pylist(), table["texts"].to_pylist()):
-            hashes = unpacked(hashes)
-            equal = [h in known and known[h] == text for h, text in zip(hashes.tolist(), texts)]
-            for h, text in zip(hashes.tolist(), texts):
-                known.setdefault(h, text)
-            same.append(packed(hashes[np.array(equal, bool)]))
-        return pa.table({"slice": table["slice"], "hashes": pa.array(same, pa.binary())})
-
-    def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
-        order, found = windows_of(table)
-        place = table["_place"].to_numpy()[order]
-        _, first, group = np.unique(found.hash, return_index=True, return_inverse=True)
-        earlier = np.isin(found.hash, told(answers))
-        within = np.flatnonzero(~earlier & (place[found.text[first[group]]] < place[found.text]))
-        earlier[[w for w in within.tolist() if found.content(w) == found.content(first[group[w]])]] = True
-        steps = np.zeros(len(found.lines) + 1, np.int64)
-        np.add.at(steps, found.first[earlier], 1)
-        np.add.at(steps, found.last[earlier], -1)
-        gone = np.cumsum(steps[:-1]) > 0
-        touched, texts, lost = np.unique(found.text[earlier]), [], np.zeros(len(order), np.int64)
-        for i in touched.tolist():
-            span = range(found.ends[i - 1] if i else 0, found.ends[i])
-            texts.append("".join([found.lines[k] for k in span if not gone[k]]))
-            lost[i] = gone[span.start:span.stop].sum()
-        rows = table.take(pa.array(order)).drop_columns(["_place", "_slice"])
-        old = rows["text"].combine_chunks()
-        new = pc.replace_with_mask(old, pa.array(lost > 0), pa.array(texts, old.type))
-        rows = rows.set_column(rows.column_names.index("text"), "text", new)
-        return rows.append_column(removed, pa.array(lost, pa.int32()))
-
-    schema = docs.drop(removed).withColumn(removed, F.lit(0)).schema
-    asked = sliced.applyInArrow(count, "bucket int, slice int, hashes binary").groupBy("bucket").applyInArrow(shared, "slice int, hashes binary")
-    shown = sliced.cogroup(asked.groupBy("slice")).applyInArrow(show, "bucket int, slice int, hashes binary, texts array<string>")
-    same = shown.groupBy("bucket").applyInArrow(compare, "slice int, hashes binary")
-    return sliced.cogroup(same.groupBy("slice")).applyInArrow(remove, schema)
+    # Rows with one doc_id and one text lose the same lines, so these two tell rows apart.
+    rows = docs.drop(removed).withColumn("_text_hash", F.xxhash64("text"))
+    place, same = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)), Window.partitionBy("hash")
+    windows = line_windows(rows.select("doc_id", "_text_hash", "text"), least_chars).withColumns({"keeper": F.min(place).over(same), "last": F.max(place).over(same)})
+    hit = F.struct("hash", "first", "count", (place > F.col("keeper")).alias("later"))
+    hits = stored(windows.where("keeper < last").groupBy(F.col("doc_id").alias("_id"), F.col("_text_hash").alias("_of")).agg(
+        F.collect_list(hit).alias("_hits")), "repeated-windows")
+    found = rows.join(hits.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_of")), "left")
+
+    # Windows with one hash but different text, next to none, stay where they are.
+    content = lambda lines: F.transform("_hits", lambda w: F.struct(w["hash"].alias("hash"), F.array_join(F.slice(lines, w["first"] + 1, w["count"]), " ").alias("content")))
+    contents = found.where("_hits is not null").select(F.inline(let(bare_lines_of(F.col("text")), content))).distinct()
+    unlike = contents.groupBy("hash").count().where("count > 1").select(F.collect_list("hash")).scalar()
+
+    def rest(lines: Column) -> Column:
+        gone = F.flatten(F.transform("_gone", lambda w: F.sequence(w["first"], w["first"] + w["count"] - 1)))
+        return let(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda kept: F.struct(
+            F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "").alias("text"), (F.size(lines) - F.size(kept)).alias("removed")))
+
+    judged = found.withColumn("_unlike", unlike).withColumn("_gone", F.filter("_hits", lambda w: w["later"] & ~F.array_contains("_unlike", w["hash"])))
+    whole = F.struct("text", F.lit(0).alias("removed"))
+    left = judged.withColumn("_left", F.explode(F.array(F.when(F.size("_gone") > 0, let(F.split("text", LINE_END, -1), rest)).otherwise(whole))))
+    return left.select(*[F.col("_left.text") if c == "text" else F.col(c) for c in docs.columns if c != removed], F.col("_left.removed").alias(removed))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,6 +93,35 @@ def test_texts_with_a_noncharacter_are_cut_like_others(spark):
     assert rows[1] == "Own \uffff start. Own end."
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    """Texts of short and long lines drawn anew from a few, so that windows of one to many lines recur."""
+    drawn = np.random.default_rng(7)
+    pool = ["A.", "Bé!", "", " Who?", "Six words stand in this line.", "This line alone has more than sixty characters, as it goes on and on.", "\U0001f600 smiles."]
+    texts = ["".join(pool[k] + drawn.choice([" ", "\n"]) for k in drawn.integers(0, len(pool), drawn.integers(1, 30))) for _ in range(60)]
+    cut = [lines.lines_of(t) for t in texts]
+    bare = [tuple(line.strip(" \n") for line in c) for c in cut]
+
+    def windows(b):
+        long = lambda a, z: len(" ".join(b[a:z])) >= 60
+        spans = [(a, z) for a in range(len(b)) for z in range(a + 1, len(b) + 1) if long(a, z) and (z == a + 1 or not (long(a, z - 1) and long(a + 1, z)))]
+        return spans or [(0, len(b))] * any(b)
+
+    seen, expected = set(), {}
+    for i, b in enumerate(bare):
+        gone = {k for a, z in windows(b) if b[a:z] in seen for k in range(a, z)}
+        expected[i] = ("".join(line for k, line in enumerate(cut[i]) if k not in gone), len(gone))
+        seen |= {b[a:z] for a, z in windows(b)}
+    assert {r.doc_id: (r.text, r.removed_chunks) for r in lines.without_repeats(table(spark, texts)).collect()} == expected
+
+
+def test_repeated_passages_are_removed_by_spark_alone(spark, capsys):
+    docs = table(spark, ["One line of a text.", "Another line of a text."])
+    lines.line_windows(docs.select("doc_id", "text"), 60).explain()
+    lines.without_repeats(docs).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 2 and not any(step in plans for step in ("InArrow", "InPandas", "EvalPython"))
+
+
 def test_pseudonyms_are_valid_linked_and_reversible_in_number(spark):
     docs = table(spark, ["Card 4111 1111 1111 1111.", "again 4111111111111111", "not 4111111111111112", "on 2021-02-30", "on 2021-02-28", None])
     rows = [r.text for r in sorted(pseudonyms.pseudonymised(docs, "key").collect(), key=lambda r: r.doc_id)]

@@ -94,6 +94,12 @@ def test_of_near_copies_one_document_stays_whole(spark):
     assert sorted((r.doc_id, r.text) for r in docs.collect()) == [(0, texts[0]), (4, texts[4])]
 
 
+def test_the_corpus_loses_repeated_lines_by_spark_alone(spark, capsys):
+    corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame(ROWS, SCHEMA), "").explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and not any(step in plan for step in ("InArrow", "InPandas", "EvalPython"))
+
+
 def test_small_sources_come_near_their_targets(spark):
     """Ten documents a source; targets worked out from the weights 5, 2, 1."""
     sizes = {s: [40 + 13 * ((i * 7 + k) % 10) for i in range(10)] for k, s in enumerate("abc")}
